@@ -115,7 +115,7 @@ def spatial_join(
         raise ValueError("how must be 'left' or 'inner'")
     index = area_index(areas, code_col, rings_col)
     matches = point_areas(points, lon, lat, index, rule, cell_size, broadcast_rows)
-    matches, _ = broadcast_if_small(matches, broadcast_rows)
+    matches, _ = broadcast_if_small(matches, broadcast_rows, materialize=True)
     cond = (F.col(lon) == F.col("_lon")) & (F.col(lat) == F.col("_lat"))
     joined = points.join(matches, cond, how)
     return joined.drop("_lon", "_lat").withColumnRenamed("_code", out_col or code_col)

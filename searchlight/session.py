@@ -47,14 +47,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       materialize: bool = False) -> tuple[DataFrame, bool]:
     """Return ``(broadcast(df), True)`` when ``df`` has at most ``max_rows`` rows.
 
-    The side is checkpointed first so the count and the join read the same
-    materialised rows. Larger sides are returned unchanged for a shuffled
-    join, where adaptive execution can still split skewed partitions.
+    The size is counted, not guessed. With ``materialize`` the side is
+    checkpointed first so the count and the join read the same rows (use it
+    when the side is expensive to recompute). Larger sides are returned
+    unchanged for a shuffled join, where adaptive execution can still split
+    skewed partitions.
     """
-    df = cut_lineage(df)
+    if materialize:
+        df = cut_lineage(df)
     if df.count() <= max_rows:
         return F.broadcast(df), True
     return df, False
