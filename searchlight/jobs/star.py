@@ -7,12 +7,18 @@ folder (``spark.checkpoint.dir``), in a fresh folder per run.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from searchlight.operators.quality import run_suite
+from searchlight.operators.spatial import spatial_join as join_points
 from searchlight.plans import loads, marts, staging
 from searchlight.session import cut_lineage, fresh_dir
 from searchlight.sources.tables import RawTables
 
+log = logging.getLogger(__name__)
+
 
 class StarInputs:
     """Staged inputs of one source folder, each built once per instance."""
@@ -137,3 +143,58 @@ def fact_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_imd(spark: SparkSession, source_dir: str) -> DataFrame:
     """Area deprivation rank and decile."""
     return StarInputs(spark, source_dir).fact_imd()
+
+
+# --- spatial matching ----------------------------------------------------------
+
+def _spatial(spark: SparkSession, source_dir: str, rule: str) -> DataFrame:
+    inputs = StarInputs(spark, source_dir)
+    stops = inputs.stg_stop_search().select("force_name", "search_date", "street_id", "lon", "lat")
+    return join_points(stops, "lon", "lat", inputs.areas(), "lsoa_code", "lsoa_polygon", how="left", rule=rule)
+
+
+def spatial_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every staged stop with each area strictly containing it (every ring a shell); unmatched stops kept."""
+    return _spatial(spark, source_dir, "shells")
+
+
+def spatial_join_even_odd(spark: SparkSession, source_dir: str) -> DataFrame:
+    """As ``spatial_join``, with nested rings of an area cutting holes (even-odd rule)."""
+    return _spatial(spark, source_dir, "even_odd")
+
+
+# --- full build ------------------------------------------------------------------
+
+MART_ORDER = [
+    "forces_dim", "legislation_dim", "ode_dim", "outcome_dim", "search_object_dim", "sde_dim_ss",
+    "sde_dim_demo", "fact_stop_search", "fact_demographics", "fact_imd", "fact_lsoa",
+]
+
+
+def build_star_schema(inputs: StarInputs, warehouse: str) -> tuple[DataFrame, DataFrame]:
+    """Build staging views, dimensions and facts in dependency order and write the marts.
+
+    Dimensions and facts are rebuilt together in every run, so fact keys
+    always match the dimension ids. Returns ``(model row counts, check
+    results)``; the data tests run over the written marts.
+    """
+    spark = inputs.spark
+    counts = []
+    for name in ("stg_stop_search", "stg_lsoa", "stg_demographics", "stg_imd"):
+        counts.append((name, getattr(inputs, name)().count()))
+    built = inputs.marts()
+    written: dict[str, DataFrame] = {}
+    for name in MART_ORDER:
+        written[name] = loads.replace_table(built[name], f"{warehouse}/{name}")
+        counts.append((name, written[name].count()))
+    checks = cut_lineage(run_suite(written))
+    summary = spark.createDataFrame(counts, "model string, rows bigint")
+    return summary, checks
+
+
+def star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and write the eleven marts, run the data tests, and return each model's row count."""
+    summary, checks = build_star_schema(StarInputs(spark, source_dir), fresh_dir(spark, "warehouse"))
+    for row in checks.where("failures > 0").collect():
+        log.warning("data test failed: %s", row.asDict())
+    return summary

@@ -33,6 +33,18 @@ def month_range(start: str, as_of: str | dt.date) -> Column:
         .otherwise(F.array().cast("array<string>"))
 
 
+def shift_month(month: str, delta: int) -> str:
+    """``yyyy-MM`` moved by ``delta`` months."""
+    y, m = (int(p) for p in month.split("-"))
+    i = y * 12 + (m - 1) + delta
+    return f"{i // 12:04d}-{i % 12 + 1:02d}"
+
+
+def month_after(month: str) -> str:
+    """First day of the month after ``month``: the as-of date whose last full month is ``month``."""
+    return f"{shift_month(month, 1)}-01"
+
+
 def month_spine(spark: SparkSession, start: str, as_of: str | dt.date) -> DataFrame:
     """The months of the load range as rows of ``month``."""
     return spark.range(1).select(F.explode(month_range(start, as_of)).alias("month"))

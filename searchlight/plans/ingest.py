@@ -15,6 +15,7 @@ The ledger works the same way: the base ledger plus appended rows.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,10 +76,14 @@ class RawStopStore:
             cols += [c for c in delta.columns if c not in cols and c != TOMBSTONE]
         return cols
 
-    def ledger(self) -> DataFrame:
+    def ledger(self, exclude_runs_like: str | None = None) -> DataFrame:
+        """Base ledger plus appended rows; ``exclude_runs_like`` drops appended runs matching a LIKE pattern."""
         parts = [d for d in (self.base_ledger,) if d is not None]
         if self._exists(self.ledger_path):
-            parts.append(self.spark.read.parquet(self.ledger_path))
+            appended = self.spark.read.parquet(self.ledger_path)
+            if exclude_runs_like:
+                appended = appended.where(~F.col("run").cast("string").like(exclude_runs_like))
+            parts.append(appended)
         if not parts:
             return self.spark.createDataFrame([], "month string, force string, endpoint string, timestamp timestamp_ntz")
         out = parts[0].select(*inc.LEDGER_COLUMNS)
@@ -102,8 +107,10 @@ class RawStopStore:
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*PAIR).parquet(self.delta_path))
 
-    def append_ledger(self, rows: DataFrame) -> None:
-        rows.select(*inc.LEDGER_COLUMNS).write.mode("append").parquet(self.ledger_path)
+    def append_ledger(self, rows: DataFrame, run: str | None = None) -> None:
+        """Append ledger rows as one run; rewriting the same ``run`` replaces it (idempotent replay)."""
+        run = run or f"load-{uuid.uuid4().hex[:12]}"
+        rows.select(*inc.LEDGER_COLUMNS).write.mode("overwrite").parquet(f"{self.ledger_path}/run={run}")
 
 
 def column_mapping(keys: list[str], existing: list[str]) -> dict[str, str]:
