@@ -1,8 +1,9 @@
 """Scalar extraction from JSON text columns.
 
-The text is parsed once into a VARIANT and then read by path. Paths are
-case-sensitive, quoted numbers are read as numbers, and a missing path or a
-JSON null gives NULL. Malformed text fails the job.
+Objects are parsed once per row with an explicit schema whose leaves are
+text; leaves are then cast to their types. Quoted and bare numbers are both
+read (a bare number keeps its JSON text), a missing path or JSON null gives
+NULL, and malformed text fails the job (``FAILFAST``).
 """
 
 from __future__ import annotations
@@ -10,14 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+STRICT = {"mode": "FAILFAST"}
 
-def parse(col: str | Column) -> Column:
-    """Parse JSON text into a VARIANT; NULL text gives NULL."""
+
+def parse(col: str | Column, schema: str) -> Column:
+    """Parse JSON text with ``schema``; NULL text gives NULL, malformed text raises."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.parse_json(c)
+    return F.from_json(c, schema, STRICT)
 
 
-def path(variant: str | Column, json_path: str, type_name: str) -> Column:
-    """Read ``json_path`` (``$.a.b``) of a VARIANT column as ``type_name``."""
-    v = F.col(variant) if isinstance(variant, str) else variant
-    return F.variant_get(v, json_path, type_name)
+def path(parsed: str | Column, json_path: str, type_name: str) -> Column:
+    """Field ``a.b`` of a parsed struct, cast to ``type_name`` (strictly, under ANSI mode)."""
+    v = F.col(parsed) if isinstance(parsed, str) else parsed
+    for part in json_path.split("."):
+        v = v[part]
+    return v.cast(type_name)

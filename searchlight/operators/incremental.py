@@ -97,3 +97,37 @@ def ledger_audit(raw: DataFrame, ledger: DataFrame, endpoint: str = "stop_search
     )
     return both.select("force", "month", F.col("raw_rows").cast("bigint"), F.col("ledger_rows").cast("bigint"),
                        issue.alias("issue")).where(F.col("issue").isNotNull())
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) for the default load
+# window (2024-01 to 2026-10, endpoint stop_search).
+PENDING_WORK_SQL = """
+WITH months AS (
+    SELECT strftime(m, '%Y-%m') AS month
+    FROM range(TIMESTAMP '2024-01-01', TIMESTAMP '2026-11-01', INTERVAL 1 MONTH) t(m)
+)
+SELECT f.id AS force, months.month
+FROM forces f, months
+WHERE NOT EXISTS (
+    SELECT 1 FROM load_ledger l
+    WHERE l.endpoint = 'stop_search' AND l.force = f.id AND l.month = months.month
+)
+"""
+
+LEDGER_AUDIT_SQL = """
+WITH data AS (
+    SELECT force_name AS force, month, count(*) AS raw_rows FROM stop_records GROUP BY ALL
+), led AS (
+    SELECT force, month, count(*) AS ledger_rows FROM load_ledger WHERE endpoint = 'stop_search' GROUP BY ALL
+), both_sides AS (
+    SELECT coalesce(d.force, l.force) AS force, coalesce(d.month, l.month) AS month,
+           coalesce(raw_rows, 0) AS raw_rows, coalesce(ledger_rows, 0) AS ledger_rows
+    FROM data d FULL OUTER JOIN led l ON d.force = l.force AND d.month = l.month
+)
+SELECT force, month, raw_rows, ledger_rows,
+       CASE WHEN raw_rows > 0 AND ledger_rows = 0 THEN 'missing_ledger'
+            WHEN ledger_rows > 0 AND raw_rows = 0 THEN 'missing_data'
+            WHEN ledger_rows > 1 THEN 'repeated_ledger' END AS issue
+FROM both_sides
+WHERE (raw_rows > 0 AND ledger_rows = 0) OR (ledger_rows > 0 AND raw_rows = 0) OR ledger_rows > 1
+"""

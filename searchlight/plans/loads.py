@@ -121,3 +121,30 @@ def deprivation_load(sheet: DataFrame) -> DataFrame:
 def area_lookup_load(lookup: DataFrame) -> DataFrame:
     """The old-to-new area code lookup, unchanged."""
     return lookup
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) for the worksheet loads.
+POPULATION_LOAD_SQL = """
+SELECT area_code AS LSOA21CD, ethnic_group, CAST(coalesce(sum(residents), 0) AS BIGINT) AS count
+FROM population_sheet
+WHERE area_code IS NOT NULL AND ethnic_group IS NOT NULL
+GROUP BY area_code, ethnic_group
+"""
+
+STG_DEMOGRAPHICS_SQL = """
+SELECT area_code AS lsoa_code, ethnic_group AS eg, CAST(coalesce(sum(residents), 0) AS BIGINT) AS pop_count
+FROM population_sheet
+WHERE area_code IS NOT NULL AND ethnic_group IS NOT NULL
+GROUP BY area_code, ethnic_group
+"""
+
+DEPRIVATION_LOAD_SQL = """
+SELECT lsoa_code_2021 AS LSOA_CODE_2021, lsoa_name_2021 AS LSOA_NAME_2021, lad_code_2024 AS LAD_CODE_2024,
+       lad_name_2024 AS LAD_NAME_2024, imd_score AS IMD_SCORE, imd_rank AS IMD_RANK, imd_decile AS IMD_DECILE,
+       income_rate AS INCOME_RATE, employment_rate AS EMPLOYMENT_RATE
+FROM deprivation_sheet
+"""
+
+AREA_LOOKUP_LOAD_SQL = """
+SELECT * FROM area_code_lookup
+"""

@@ -128,3 +128,77 @@ def fact_demographics(stg_demographics: DataFrame, crosswalk: dict[str, int] = C
 def fact_imd(stg_imd: DataFrame) -> DataFrame:
     """Area deprivation rank and decile, unchanged."""
     return stg_imd.select("lsoa21cd", "lsoa21nm", "imd_rank", "imd_decile")
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) for the dimensions and
+# the population fact; the tests compare the Spark results with these.
+_STAGED_STOPS_SQL = """
+    SELECT force_name, legislation, officer_defined_ethnicity AS ode, outcome,
+           object_of_search AS search_object, self_defined_ethnicity AS sde
+    FROM stop_records
+"""
+
+FORCES_DIM_SQL = f"""
+SELECT force_name, row_number() OVER (ORDER BY force_name ASC NULLS LAST) AS force_id
+FROM (SELECT DISTINCT force_name FROM ({_STAGED_STOPS_SQL}))
+"""
+
+LEGISLATION_DIM_SQL = f"""
+SELECT legislation, row_number() OVER (ORDER BY legislation) AS leg_id
+FROM (SELECT DISTINCT legislation FROM ({_STAGED_STOPS_SQL}) WHERE legislation IS NOT NULL)
+"""
+
+ODE_DIM_SQL = f"""
+SELECT ode, row_number() OVER (ORDER BY ode) AS ode_id
+FROM (SELECT DISTINCT ode FROM ({_STAGED_STOPS_SQL}) WHERE ode IS NOT NULL)
+"""
+
+OUTCOME_DIM_SQL = f"""
+SELECT outcome, row_number() OVER (ORDER BY outcome) AS outcome_id
+FROM (SELECT DISTINCT outcome FROM ({_STAGED_STOPS_SQL})
+      WHERE outcome IS NOT NULL AND trim(outcome, ' ') <> '')
+"""
+
+SEARCH_OBJECT_DIM_SQL = f"""
+SELECT search_object, row_number() OVER (ORDER BY search_object) AS obj_id
+FROM (SELECT DISTINCT search_object FROM ({_STAGED_STOPS_SQL}) WHERE search_object IS NOT NULL)
+"""
+
+SDE_DIM_SQL = f"""
+WITH ranked AS (
+    SELECT sde, row_number() OVER (ORDER BY sde DESC) AS sde_id
+    FROM (SELECT DISTINCT sde FROM ({_STAGED_STOPS_SQL}) WHERE sde IS NOT NULL)
+)
+SELECT sde, sde_id,
+       CASE WHEN sde_id BETWEEN 1 AND 4 THEN 'White'
+            WHEN sde_id BETWEEN 5 AND 7 THEN 'Other'
+            WHEN sde_id BETWEEN 8 AND 11 THEN 'Mixed'
+            WHEN sde_id BETWEEN 12 AND 14 THEN 'Black'
+            WHEN sde_id BETWEEN 15 AND 19 THEN 'Asian' END AS broad_sde
+FROM ranked
+"""
+
+FACT_DEMOGRAPHICS_SQL = """
+SELECT area_code AS lsoa_code,
+       CASE ethnic_group
+            WHEN 'White: Irish' THEN 1
+            WHEN 'White: Gypsy or Irish Traveller, Roma or Other White' THEN 2
+            WHEN 'White: English, Welsh, Scottish, Northern Irish or British' THEN 3
+            WHEN 'Other ethnic groups: Arab, Other Asian, Other Black or any other ethnic group' THEN 7
+            WHEN 'Mixed or Multiple ethnic groups: White and Asian, White and Black African, White and Black Caribbean or Other Mixed' THEN 11
+            WHEN 'Black, Black British, Black Welsh, Caribbean or African: Caribbean' THEN 12
+            WHEN 'Black, Black British, Black Welsh, Caribbean or African: African' THEN 14
+            WHEN 'Asian, Asian British or Asian Welsh: Pakistani' THEN 15
+            WHEN 'Asian, Asian British or Asian Welsh: Indian' THEN 16
+            WHEN 'Asian, Asian British or Asian Welsh: Chinese' THEN 17
+            WHEN 'Asian, Asian British or Asian Welsh: Bangladeshi' THEN 19
+       END AS sde_id,
+       CAST(coalesce(sum(residents), 0) AS BIGINT) AS pop_count
+FROM population_sheet
+WHERE area_code IS NOT NULL AND ethnic_group IS NOT NULL
+GROUP BY area_code, ethnic_group
+"""
+
+FACT_IMD_SQL = """
+SELECT lsoa_code_2021 AS lsoa21cd, lsoa_name_2021 AS lsoa21nm, imd_rank, imd_decile FROM deprivation_sheet
+"""

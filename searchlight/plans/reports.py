@@ -289,3 +289,137 @@ def location_quality_by_force(stg: DataFrame, areas: DataFrame,
     )
     return agg.withColumn("matched_share",
                           (F.col("stops") - F.col("no_location") - F.col("no_area")) / F.col("stops"))
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) for the reports that
+# read the staged stops only; the tests compare the Spark results with these.
+_STAGED_SQL = r"""
+    SELECT force_name, month, age_range, outcome,
+           lower(involved_person) = 'true' AS involved_person,
+           officer_defined_ethnicity AS ode, self_defined_ethnicity AS sde, legislation,
+           lower(outcome_linked_to_object_of_search) = 'true' AS outcome_linked_to_object,
+           lower(removal_of_more_than_outer_clothing) = 'true' AS removal_clothing,
+           strptime(left(datetime, 19), '%Y-%m-%dT%H:%M:%S') AS search_date,
+           CAST(json_extract_string(location, '$.latitude') AS DOUBLE) AS lat,
+           CAST(json_extract_string(location, '$.longitude') AS DOUBLE) AS lon,
+           CAST(json_extract_string(location, '$.street.id') AS BIGINT) AS street_id,
+           json_extract_string(location, '$.street.name') AS street_name,
+           json_extract_string(outcome_object, '$.name') AS search_outcome,
+           object_of_search AS search_object
+    FROM stop_records
+"""
+
+MONTHLY_FORCE_TREND_SQL = f"""
+WITH c AS (
+    SELECT force_name, strftime(search_date, '%Y-%m') AS month, count(*) AS stops
+    FROM ({_STAGED_SQL}) WHERE search_date IS NOT NULL GROUP BY ALL
+)
+SELECT c.force_name, c.month, c.stops,
+       CASE WHEN c.month = min(c.month) OVER (PARTITION BY c.force_name) THEN NULL
+            ELSE coalesce(p.stops, 0) END AS prev_stops
+FROM c LEFT JOIN c p
+  ON p.force_name = c.force_name
+ AND strftime(strptime(p.month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH, '%Y-%m') = c.month
+"""
+
+OUTCOME_RATES_BY_OBJECT_SQL = f"""
+SELECT search_object, count(*) AS stops,
+       count(*) FILTER (WHERE trim(outcome, ' ') = 'Arrest') AS arrests,
+       count(*) FILTER (WHERE trim(outcome, ' ') = 'Arrest') / count(*) AS arrest_rate,
+       count(*) FILTER (WHERE outcome_linked_to_object) AS finds,
+       CASE WHEN count(outcome_linked_to_object) > 0
+            THEN count(*) FILTER (WHERE outcome_linked_to_object) / count(outcome_linked_to_object) END AS find_rate
+FROM ({_STAGED_SQL}) WHERE involved_person GROUP BY search_object
+"""
+
+HOUR_OF_WEEK_PROFILE_SQL = f"""
+SELECT CAST(isodow(search_date) AS INTEGER) AS day_of_week, CAST(hour(search_date) AS INTEGER) AS hour,
+       count(*) AS stops, count(*) / sum(count(*)) OVER () AS share
+FROM ({_STAGED_SQL}) WHERE search_date IS NOT NULL GROUP BY ALL
+"""
+
+STRIP_SEARCH_SHARE_SQL = f"""
+SELECT ode, age_range, count(*) AS searches, count(removal_clothing) AS known,
+       count(*) FILTER (WHERE removal_clothing) AS removals,
+       CASE WHEN count(removal_clothing) > 0
+            THEN count(*) FILTER (WHERE removal_clothing) / count(removal_clothing) END AS share
+FROM ({_STAGED_SQL}) WHERE involved_person GROUP BY ode, age_range
+"""
+
+FIND_RATE_BY_ODE_AND_FORCE_SQL = f"""
+SELECT force_name, ode, count(*) AS searches, count(outcome_linked_to_object) AS known,
+       count(*) FILTER (WHERE outcome_linked_to_object) AS finds,
+       CASE WHEN count(outcome_linked_to_object) > 0
+            THEN count(*) FILTER (WHERE outcome_linked_to_object) / count(outcome_linked_to_object) END AS find_rate
+FROM ({_STAGED_SQL}) WHERE involved_person AND ode IS NOT NULL GROUP BY force_name, ode
+"""
+
+LEGISLATION_SHARE_BY_FORCE_SQL = rf"""
+WITH c AS (
+    SELECT force_name, regexp_replace(legislation, '^\s+|\s+$', '', 'g') AS legislation, count(*) AS stops
+    FROM stop_records GROUP BY 1, 2
+)
+SELECT force_name, legislation, stops, stops / sum(stops) OVER (PARTITION BY force_name) AS share FROM c
+"""
+
+OUTCOME_MISMATCH_REPORT_SQL = rf"""
+WITH s AS (
+    SELECT force_name, outcome, search_outcome,
+           regexp_replace(outcome, '^\s+|\s+$', '', 'g') AS a,
+           regexp_replace(search_outcome, '^\s+|\s+$', '', 'g') AS b
+    FROM ({_STAGED_SQL})
+)
+SELECT force_name, outcome, search_outcome, count(*) AS rows
+FROM s
+WHERE (outcome IS NOT NULL AND search_outcome IS NOT NULL AND a <> b)
+   OR ((outcome IS NULL OR a = '') <> (search_outcome IS NULL OR b = ''))
+GROUP BY ALL
+"""
+
+STREET_POINT_HOTSPOTS_SQL = f"""
+WITH p AS (
+    SELECT street_id, count(*) AS stops, min(street_name) AS street_name, min(lat) AS lat, min(lon) AS lon
+    FROM ({_STAGED_SQL}) WHERE street_id IS NOT NULL GROUP BY street_id
+)
+SELECT CAST(row_number() OVER (ORDER BY stops DESC, street_id) AS INTEGER) AS rank,
+       street_id, street_name, lat, lon, stops
+FROM p ORDER BY stops DESC, street_id LIMIT 20
+"""
+
+DOUBLE_LOADED_BATCHES_SQL = """
+WITH r AS (
+    SELECT force_name, month, count(*) AS copies
+    FROM stop_records
+    GROUP BY force_name, month, age_range, outcome, involved_person, self_defined_ethnicity,
+             officer_defined_ethnicity, gender, legislation, outcome_linked_to_object_of_search,
+             removal_of_more_than_outer_clothing, datetime, location, outcome_object, operation, type,
+             operation_name, object_of_search
+)
+SELECT force_name, month, sum(copies) AS rows, count(*) AS distinct_rows
+FROM r GROUP BY force_name, month HAVING min(copies) >= 2
+"""
+
+LATE_REPORTED_STOPS_SQL = f"""
+SELECT force_name, month, count(*) AS rows,
+       count(*) FILTER (WHERE search_date < strptime(month || '-01', '%Y-%m-%d')) AS late_rows,
+       count(*) FILTER (WHERE search_date < strptime(month || '-01', '%Y-%m-%d')) / count(*) AS late_share
+FROM ({_STAGED_SQL}) GROUP BY force_name, month
+"""
+
+LABEL_VARIANTS_SQL = rf"""
+WITH v AS (
+    SELECT 'outcome' AS column_name, outcome AS variant FROM stop_records
+    UNION ALL SELECT 'legislation', legislation FROM stop_records
+    UNION ALL SELECT 'sde', self_defined_ethnicity FROM stop_records
+    UNION ALL SELECT 'ode', officer_defined_ethnicity FROM stop_records
+    UNION ALL SELECT 'search_object', object_of_search FROM stop_records
+    UNION ALL SELECT 'force_name', force_name FROM stop_records
+), c AS (
+    SELECT column_name, variant, count(*) AS rows,
+           lower(regexp_replace(variant, '^\s+|\s+$', '', 'g')) AS normalized
+    FROM v WHERE variant IS NOT NULL GROUP BY column_name, variant
+)
+SELECT column_name, normalized, variant, rows FROM c
+WHERE (column_name, normalized) IN (
+    SELECT (column_name, normalized) FROM c GROUP BY column_name, normalized HAVING count(*) >= 2)
+"""

@@ -9,6 +9,10 @@ from searchlight.functions import geometry as G
 from searchlight.functions import json_paths as J
 from searchlight.functions.casts import text_to_bool, wallclock_timestamp
 
+# The JSON fields read from a stop's location and outcome object, as text.
+LOCATION_TYPE = "struct<latitude:string,longitude:string,street:struct<id:string,name:string>>"
+OUTCOME_OBJECT_TYPE = "struct<name:string>"
+
 STG_STOP_COLUMNS = [
     "age_range", "outcome", "involved_person", "sde", "ode", "gender", "legislation",
     "outcome_linked_to_object", "removal_clothing", "search_date", "lat", "lon", "street_id",
@@ -27,8 +31,8 @@ def stg_stop_search(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     parsed = raw.select(
         *[F.col(c) for c in raw.columns if c not in ("location", "outcome_object")],
-        J.parse(F.col("location")).alias("_loc"),
-        J.parse(F.col("outcome_object")).alias("_obj"),
+        J.parse(F.col("location"), LOCATION_TYPE).alias("_loc"),
+        J.parse(F.col("outcome_object"), OUTCOME_OBJECT_TYPE).alias("_obj"),
     )
     return parsed.select(
         F.col("age_range").cast("string").alias("age_range"),
@@ -41,11 +45,11 @@ def stg_stop_search(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         text_to_bool("outcome_linked_to_object_of_search").alias("outcome_linked_to_object"),
         text_to_bool("removal_of_more_than_outer_clothing").alias("removal_clothing"),
         wallclock_timestamp("datetime").alias("search_date"),
-        J.path("_loc", "$.latitude", "double").alias("lat"),
-        J.path("_loc", "$.longitude", "double").alias("lon"),
-        J.path("_loc", "$.street.id", "bigint").alias("street_id"),
-        J.path("_loc", "$.street.name", "string").alias("street_name"),
-        J.path("_obj", "$.name", "string").alias("search_outcome"),
+        J.path("_loc", "latitude", "double").alias("lat"),
+        J.path("_loc", "longitude", "double").alias("lon"),
+        J.path("_loc", "street.id", "bigint").alias("street_id"),
+        J.path("_loc", "street.name", "string").alias("street_name"),
+        J.path("_obj", "name", "string").alias("search_outcome"),
         F.col("operation").cast("string").alias("operation"),
         F.col("type").cast("string").alias("search_type"),
         F.col("operation_name").cast("string").alias("operation_name"),

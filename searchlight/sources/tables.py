@@ -21,9 +21,40 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables smaller than this on disk are read as they are: spreading them
+# costs a shuffle stage that their work does not repay.
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (file-system metadata only)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
+def spread(df: DataFrame, stored: int, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
+    """Spread a scan over all cores when its files give fewer splits than cores.
+
+    A file with one row group is read by one task, and parsing it (JSON
+    payloads, page bodies) would run on one core. Large tables already have
+    a split per block and come back unchanged, so no shuffle is added at
+    scale. Filters and column pruning still reach the scan below the
+    repartition.
+    """
+    if stored < min_bytes:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``source_dir``."""
-    return spark.read.parquet(table_path(source_dir, name))
+    """Read raw table ``name`` from ``source_dir``, spread over the cores when worthwhile."""
+    path = table_path(source_dir, name)
+    return spread(spark.read.parquet(path), stored_bytes(spark, path))
 
 
 class RawTables:
