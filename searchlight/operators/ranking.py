@@ -53,9 +53,12 @@ def spearman(df: DataFrame, key: str, x: str, y: str) -> DataFrame:
     joined = rx.join(ry, key)
     agg = joined.agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr("_rx", "_ry").alias("r"),
+        F.covar_pop("_rx", "_ry").alias("cov"),
         F.stddev_pop("_rx").alias("sx"),
         F.stddev_pop("_ry").alias("sy"),
     )
-    ok = (F.col("n") >= 3) & (F.col("sx") > 0) & (F.col("sy") > 0) & ~F.isnan("r")
-    return agg.select(F.col("n").cast("bigint").alias("n"), F.when(ok, F.col("r")).alias("spearman"))
+    # Pearson correlation, computed only when both spreads are positive (a
+    # constant list has no correlation, and ANSI mode rejects a zero divisor).
+    ok = (F.col("n") >= 3) & (F.col("sx") > 0) & (F.col("sy") > 0)
+    return agg.select(F.col("n").cast("bigint").alias("n"),
+                      F.when(ok, F.col("cov") / (F.col("sx") * F.col("sy"))).alias("spearman"))
