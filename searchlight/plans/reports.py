@@ -136,7 +136,8 @@ def imd_population_profile(fact_demographics: DataFrame, fact_imd: DataFrame, sd
            .join(imd, "lsoa_code").join(demo, "sde_id").where(F.col("broad_sde").isNotNull())
            .groupBy("imd_decile", "broad_sde").agg(F.sum("pop_count").cast("bigint").alias("population")))
     total = F.sum("population").over(Window.partitionBy("imd_decile"))
-    return pop.withColumn("decile_share", F.col("population") / total)
+    return pop.withColumn("_total", total).withColumn(
+        "decile_share", F.when(F.col("_total") != 0, F.col("population") / F.col("_total"))).drop("_total")
 
 
 def stop_rate_deprivation_correlation(rates: DataFrame, fact_imd: DataFrame) -> DataFrame:
