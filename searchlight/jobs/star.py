@@ -37,8 +37,9 @@ class StarInputs:
         return self._once("stg_stop_search", lambda: staging.stg_stop_search(self.raw.stop_records))
 
     def area_staging(self) -> DataFrame:
-        # Parsed pages are materialised once: they feed staging, the fact and the checks.
-        return self._once("area_staging", lambda: cut_lineage(loads.boundary_load(self.raw.boundary_pages)))
+        # The parsed features are materialised inside the load; the rows here
+        # are a cheap projection of them.
+        return self._once("area_staging", lambda: loads.boundary_load(self.raw.boundary_pages))
 
     def stg_lsoa(self) -> DataFrame:
         return self._once("stg_lsoa", lambda: staging.stg_lsoa(self.area_staging()))
@@ -57,8 +58,8 @@ class StarInputs:
         return self._once("dims", lambda: marts.dimensions(self.stg_stop_search()))
 
     def fact_stop_search(self) -> DataFrame:
-        return self._once("fact_stop_search", lambda: cut_lineage(
-            marts.fact_stop_search(self.stg_stop_search(), self.areas(), self.dimensions())))
+        return self._once("fact_stop_search", lambda: marts.fact_stop_search(
+            self.stg_stop_search(), self.areas(), self.dimensions()))
 
     def fact_lsoa(self) -> DataFrame:
         return self._once("fact_lsoa", lambda: marts.fact_lsoa(self.stg_lsoa()))

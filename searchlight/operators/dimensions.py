@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchlight.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from searchlight.session import DEFAULT_BROADCAST_ROWS, broadcast_all_if_small
 
 
 def ranked_labels(
@@ -69,13 +69,14 @@ def lookup_keys(
     """Add surrogate keys by exact label equality: ``(dim, dim_label, fact_label, key)``.
 
     Left joins: a NULL or unlisted label gives a NULL key and keeps the row.
-    Each dimension is broadcast after its size is checked; the fact is never
-    shuffled for a small dimension.
+    Each dimension is broadcast after its size is checked (all sizes in one
+    job); the fact is never shuffled for a small dimension.
     """
+    sides = [dim.select(F.col(dim_label).alias(f"_lbl{i}"), F.col(key).alias(f"_key{i}"))
+             for i, (dim, dim_label, _fact_label, key) in enumerate(lookups)]
+    sides = broadcast_all_if_small(sides, broadcast_rows)
     out = fact
-    for i, (dim, dim_label, fact_label, key) in enumerate(lookups):
-        side = dim.select(F.col(dim_label).alias(f"_lbl{i}"), F.col(key).alias(f"_key{i}"))
-        side, _ = broadcast_if_small(side, broadcast_rows)
+    for i, ((_dim, _dim_label, fact_label, key), side) in enumerate(zip(lookups, sides)):
         out = out.join(side, out[fact_label] == side[f"_lbl{i}"], "left").drop(f"_lbl{i}") \
             .withColumnRenamed(f"_key{i}", key)
     return out

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchlight.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from searchlight.session import DEFAULT_BROADCAST_ROWS, broadcast_all_if_small, broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -106,12 +106,12 @@ def relationship_failures(child: DataFrame, tests: list[DataTest], marts: dict[s
     then counts, per test, the child rows whose non-NULL value found no
     parent. Returns ``(model, test, column, failures)``.
     """
-    out = child.select(*{t.column for t in tests})
+    out = child.select(*sorted({t.column for t in tests}))
     aggs = []
-    for i, t in enumerate(tests):
-        keys = marts[t.parent].select(F.col(t.field).alias(f"_pk{i}")).distinct() \
-            .withColumn(f"_hit{i}", F.lit(True))
-        keys, _ = broadcast_if_small(keys, broadcast_rows)
+    parents = [marts[t.parent].select(F.col(t.field).alias(f"_pk{i}")).distinct().withColumn(f"_hit{i}", F.lit(True))
+               for i, t in enumerate(tests)]
+    parents = broadcast_all_if_small(parents, broadcast_rows)
+    for i, (t, keys) in enumerate(zip(tests, parents)):
         out = out.join(keys, out[t.column] == keys[f"_pk{i}"], "left")
         aggs.append(F.count(F.when(F.col(t.column).isNotNull() & F.col(f"_hit{i}").isNull(), 1)).alias(f"f{i}"))
     counts = out.agg(*aggs)

@@ -47,6 +47,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def broadcast_all_if_small(dfs: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
+    """``broadcast_if_small`` for several sides at once, counted in a single job."""
+    if not dfs:
+        return []
+    counts = None
+    for i, df in enumerate(dfs):
+        c = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+        counts = c if counts is None else counts.unionByName(c)
+    sizes = {r["i"]: r["n"] for r in counts.collect()}
+    return [F.broadcast(df) if sizes[i] <= max_rows else df for i, df in enumerate(dfs)]
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                        materialize: bool = False) -> tuple[DataFrame, bool]:
     """Return ``(broadcast(df), True)`` when ``df`` has at most ``max_rows`` rows.

@@ -83,31 +83,22 @@ def attribute_schema(feats: DataFrame) -> list[tuple[str, str]]:
     """Attribute keys in order of first appearance, each with an inferred type.
 
     Whole numbers give ``bigint``, other numbers ``double``, anything else
-    ``string``. One small aggregate per attribute set; only the key list
-    reaches the driver.
+    ``string``. One aggregation over the exploded attribute entries decides
+    every key at once; only the per-key summary reaches the driver.
     """
-    keys = (
-        feats.select(F.posexplode(F.map_keys("attributes")).alias("pos", "key"))
-        .groupBy("key").agg(F.min("pos").alias("pos"))
-        .orderBy("pos", "key").collect()
-    )
-    names = [r["key"] for r in keys]
-    if not names:
-        return []
-    aggs = []
-    for i, k in enumerate(names):
-        v = F.col("attributes")[k]
-        aggs += [
-            F.count(v).alias(f"n{i}"),
-            F.count(F.when(v.rlike(_INT_TEXT), 1)).alias(f"i{i}"),
-            F.count(F.when(v.rlike(_NUM_TEXT), 1)).alias(f"d{i}"),
-        ]
-    stats = feats.agg(*aggs).first()
+    entries = feats.select(F.posexplode("attributes").alias("pos", "key", "value"))
+    v = F.col("value")
+    stats = entries.groupBy("key").agg(
+        F.min("pos").alias("pos"),
+        F.count(v).alias("n"),
+        F.count(F.when(v.rlike(_INT_TEXT), 1)).alias("ints"),
+        F.count(F.when(v.rlike(_NUM_TEXT), 1)).alias("nums"),
+    ).orderBy("pos", "key").collect()
     out = []
-    for i, k in enumerate(names):
-        n, ints, nums = stats[f"n{i}"], stats[f"i{i}"], stats[f"d{i}"]
-        t = "bigint" if n and ints == n else "double" if n and nums == n else "string"
-        out.append((k, t))
+    for r in stats:
+        n = r["n"]
+        t = "bigint" if n and r["ints"] == n else "double" if n and r["nums"] == n else "string"
+        out.append((r["key"], t))
     return out
 
 
