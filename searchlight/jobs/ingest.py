@@ -137,18 +137,29 @@ def table_shape(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    # Keep surrounding spaces: a label with a leading space is its own value.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def export_force_month(raw: DataFrame, force: str, month: str, path: str) -> DataFrame:
     """Write one force's stop records of one month as a CSV folder with a header; read it back.
 
-    NULL is written as an unquoted empty field and empty text as ``""``, so
-    reading back restores both; every column is read back as text.
+    NULL is written as an unquoted empty field and empty text as ``""``;
+    reading back restores both (the reader's NULL marker is a character that
+    never occurs in the data, so only unquoted empty fields become NULL).
+    Values with commas, quotes or line breaks are quoted. Every column is
+    read back as text.
     """
     rows = raw.where((F.col("force_name") == force) & (F.col("month") == month))
-    (rows.write.mode("overwrite").option("header", True).option("emptyValue", '""')
-     .option("escape", '"').csv(path))
+    rows.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
     schema = ", ".join(f"`{c}` string" for c in raw.columns)
-    return (raw.sparkSession.read.schema(schema).option("header", True).option("escape", '"')
-            .option("emptyValue", "").csv(path))
+    return (raw.sparkSession.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true")
+            .option("nullValue", "\u0000").option("emptyValue", "").csv(path))
 
 
 def force_month_export(spark: SparkSession, source_dir: str) -> DataFrame:

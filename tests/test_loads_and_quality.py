@@ -92,3 +92,12 @@ def test_composite_key_exempts_null_parts(spark):
     df = spark.createDataFrame([("Z1", 1), ("Z1", 1), ("Z1", None), ("Z1", None)], "lsoa_code string, sde_id bigint")
     rep = Q.repeated_values(df, Q.composite_key(df)).collect()
     assert [(r.value, r.occurrences) for r in rep] == [("Z1-1", 2)]
+
+
+def test_csv_export_round_trip(spark, scratch):
+    from searchlight.jobs.ingest import export_force_month
+    # Made-up values: empty text, NULL, surrounding spaces, quotes, commas and a line break.
+    rows = [("f", "m", "", None, 'a,"b"', "x\ny"), ("f", "m", " A", "z", None, ""), ("g", "m", "other", "", "", "")]
+    df = spark.createDataFrame(rows, "force_name string, month string, a string, b string, c string, d string")
+    back = export_force_month(df, "f", "m", f"{scratch}/out")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows[:2], key=repr)
