@@ -246,14 +246,25 @@ def row_fingerprint(cols: list[str]) -> Column:
 
 
 def duplicate_stop_report(raw: DataFrame) -> DataFrame:
-    cols = raw.columns
-    return (raw.groupBy(*cols).agg(_count().cast("bigint").alias("copies")).where(F.col("copies") > 1)
-            .select(row_fingerprint(cols).alias("row_fingerprint"), "force_name", "month", "datetime", "location",
-                    "copies"))
+    """Rows occurring more than once, grouped on a 256-bit fingerprint of the whole row.
+
+    Only the fingerprint and the four reported columns are shuffled, not the
+    full text of every row; equal rows have equal fingerprints and the reported
+    columns are equal within a group.
+    """
+    keyed = raw.select(row_fingerprint(raw.columns).alias("row_fingerprint"),
+                       "force_name", "month", "datetime", "location")
+    return keyed.groupBy("row_fingerprint").agg(
+        F.first("force_name").alias("force_name"), F.first("month").alias("month"),
+        F.first("datetime").alias("datetime"), F.first("location").alias("location"),
+        _count().cast("bigint").alias("copies"),
+    ).where(F.col("copies") > 1)
 
 
 def double_loaded_batches(raw: DataFrame) -> DataFrame:
-    per_row = raw.groupBy(*raw.columns).agg(_count().alias("_copies"))
+    """Force-months in which every distinct row occurs at least twice (rows compared by fingerprint)."""
+    per_row = raw.select("force_name", "month", row_fingerprint(raw.columns).alias("_fp")) \
+        .groupBy("force_name", "month", "_fp").agg(_count().alias("_copies"))
     per_pair = per_row.groupBy("force_name", "month").agg(
         F.sum("_copies").cast("bigint").alias("rows"), _count().cast("bigint").alias("distinct_rows"),
         F.min("_copies").alias("_min"))

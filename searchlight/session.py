@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 
 # Rows a side may hold and still be broadcast. Every broadcast in the package
 # goes through `broadcast_if_small`, which counts the side first; beyond the
-# limit the planner is left to choose a shuffled join.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# limit the planner is left to choose a shuffled join. The session setting
+# `searchlight.broadcast.maxRows` overrides it.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS_SETTING = "searchlight.broadcast.maxRows"
+
+
+def broadcast_limit(spark: SparkSession, max_rows: int) -> int:
+    value = spark.conf.get(BROADCAST_ROWS_SETTING, None)
+    return int(value) if value else max_rows
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -56,7 +63,8 @@ def broadcast_all_if_small(dfs: list[DataFrame], max_rows: int = DEFAULT_BROADCA
         c = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
         counts = c if counts is None else counts.unionByName(c)
     sizes = {r["i"]: r["n"] for r in counts.collect()}
-    return [F.broadcast(df) if sizes[i] <= max_rows else df for i, df in enumerate(dfs)]
+    limit = broadcast_limit(dfs[0].sparkSession, max_rows)
+    return [F.broadcast(df) if sizes[i] <= limit else df for i, df in enumerate(dfs)]
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
@@ -71,6 +79,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     """
     if materialize:
         df = cut_lineage(df)
-    if df.count() <= max_rows:
+    if df.count() <= broadcast_limit(df.sparkSession, max_rows):
         return F.broadcast(df), True
     return df, False

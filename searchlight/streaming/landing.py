@@ -145,7 +145,8 @@ def daily_counts(landing: DataFrame, lateness: str = "3 days") -> DataFrame:
     """Streaming daily stop counts per force; records later than ``lateness`` behind the newest are dropped.
 
     Refetched copies of a file repeat its records at the same positions and
-    are dropped as duplicates within the watermark.
+    are dropped as duplicates within the watermark; the dedupe state keeps a
+    hash of each record, not its text.
     """
     usable = landing.where((F.col("http_status") == 200) & F.json_array_length("payload").isNotNull())
     records = usable.select(
@@ -156,7 +157,7 @@ def daily_counts(landing: DataFrame, lateness: str = "3 days") -> DataFrame:
     as_utc = F.to_timestamp(F.concat(F.date_format(wall, "yyyy-MM-dd HH:mm:ss"), F.lit("+00:00")),
                             "yyyy-MM-dd HH:mm:ssXXX")
     stops = records.select(
-        "force_id", "month", "record_no", F.to_json("record").alias("_text"),
+        "force_id", "month", "record_no", F.sha2(F.to_json("record"), 256).alias("_text"),
         as_utc.alias("stop_time"), F.to_date(wall).alias("day"),
     ).where(F.col("stop_time").isNotNull())
     return (stops.withWatermark("stop_time", lateness)
