@@ -182,7 +182,10 @@ def build_star_schema(inputs: StarInputs, warehouse: str) -> tuple[DataFrame, Da
     spark = inputs.spark
     counts = []
     for name in ("stg_stop_search", "stg_lsoa", "stg_demographics", "stg_imd"):
-        counts.append((name, getattr(inputs, name)().count()))
+        view = getattr(inputs, name)()
+        # Staging models are published as views, marts as tables.
+        view.createOrReplaceTempView(name)
+        counts.append((name, view.count()))
     built = inputs.marts()
     written: dict[str, DataFrame] = {}
     for name in MART_ORDER:

@@ -166,7 +166,7 @@ def incremental_load(
         store.write_pairs(records_to_rows(records, mapping))
         store.append_ledger(inc.ledger_rows(report.select("force", "month"), endpoint))
     log.info("loaded %d batches", report.count())
-    return report
+    return report.orderBy("force", "month")
 
 
 def batch_reload(

@@ -46,7 +46,8 @@ def dimension(stg: DataFrame, name: str, ranges=BROAD_GROUP_RANGES) -> DataFrame
         name = "sde_dim_ss"
     col, key, desc, keep_null = STOP_DIMENSIONS[name]
     dim = ranked_labels(stg, col, key, descending=desc, keep_null=keep_null, keep=_keep(name))
-    return _finish(name, dim, ranges)
+    # Ordered by key, as the dimension is published; it holds labels only.
+    return _finish(name, dim, ranges).orderBy(key)
 
 
 def dimensions(stg: DataFrame, ranges=BROAD_GROUP_RANGES) -> dict[str, DataFrame]:

@@ -101,3 +101,23 @@ def test_csv_export_round_trip(spark, scratch):
     df = spark.createDataFrame(rows, "force_name string, month string, a string, b string, c string, d string")
     back = export_force_month(df, "f", "m", f"{scratch}/out")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows[:2], key=repr)
+
+
+def test_small_file_sources(spark, scratch):
+    import json as _json
+    import os
+    from searchlight.sources import files
+    # A made-up force list as the events API would return it.
+    with open(os.path.join(scratch, "forces.json"), "w") as fh:
+        _json.dump([{"id": "a-force", "name": "A"}, {"id": "b-force", "name": "B"}], fh)
+    assert sorted(r.id for r in files.force_ids(spark, os.path.join(scratch, "forces.json")).collect()) == \
+        ["a-force", "b-force"]
+    missing = files.read_csv_or_empty(spark, os.path.join(scratch, "no-ledger.csv"))
+    assert missing.count() == 0 and missing.columns == ["month", "force", "endpoint", "timestamp"]
+    ledger = spark.createDataFrame([("2024-01", "a-force", "stop_search", None)], files.LEDGER_CSV_SCHEMA)
+    files.write_csv(ledger, os.path.join(scratch, "ledger"))
+    files.append_table(ledger, os.path.join(scratch, "t"))
+    files.append_table(ledger, os.path.join(scratch, "t"))
+    assert files.read_csv_or_empty(spark, os.path.join(scratch, "ledger")).count() == 1
+    assert spark.read.parquet(os.path.join(scratch, "t")).count() == 2
+    assert [r.force for r in files.preview(ledger, "month").collect()] == ["a-force"]
