@@ -13,11 +13,13 @@ from __future__ import annotations
 
 import io
 import re
+import sys
 import xml.etree.ElementTree as ET
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,6 +92,9 @@ def sheet_cells(content: bytes, position: int) -> Iterator[tuple[int, int, str]]
 def scan_cells(spark: SparkSession, folder: str, sheet: int) -> DataFrame:
     """Every non-empty cell of sheet ``sheet`` (zero-based, workbook order) of each workbook in ``folder``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder).select("path", "content")
+    # The decoder ships with the task itself, so executors need only the
+    # standard library and pandas, not this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
