@@ -54,12 +54,17 @@ class StarInputs:
     def stg_imd(self) -> DataFrame:
         return self._once("stg_imd", lambda: staging.stg_imd(loads.deprivation_load(self.raw.deprivation_sheet)))
 
+    def stop_summary(self) -> DataFrame:
+        # Dimension labels and distinct eligible points from a single scan.
+        return self._once("summary", lambda: marts.stop_summary(self.stg_stop_search()))
+
     def dimensions(self) -> dict[str, DataFrame]:
-        return self._once("dims", lambda: marts.dimensions(self.stg_stop_search()))
+        return self._once("dims", lambda: marts.dimensions(self.stg_stop_search(), summary=self.stop_summary()))
 
     def fact_stop_search(self) -> DataFrame:
         return self._once("fact_stop_search", lambda: marts.fact_stop_search(
-            self.stg_stop_search(), self.areas(), self.dimensions()))
+            self.stg_stop_search(), self.areas(), self.dimensions(),
+            points=marts.summary_points(self.stop_summary())))
 
     def fact_lsoa(self) -> DataFrame:
         return self._once("fact_lsoa", lambda: marts.fact_lsoa(self.stg_lsoa()))
@@ -126,8 +131,7 @@ sde_dim_demo = _dimension_job("sde_dim_demo")
 
 def fact_stop_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per eligible stop and containing area; the fact table is written, replacing the last one."""
-    inputs = StarInputs(spark, source_dir)
-    fact = marts.fact_stop_search(inputs.stg_stop_search(), inputs.areas(), inputs.dimensions())
+    fact = StarInputs(spark, source_dir).fact_stop_search()
     return loads.replace_table(fact, f"{fresh_dir(spark, 'warehouse')}/fact_stop_search")
 
 

@@ -37,12 +37,12 @@ def ranked_labels(
     return src.distinct().withColumn(key, F.row_number().over(Window.orderBy(order)).cast("bigint"))
 
 
-def all_ranked_labels(df: DataFrame, specs: dict[str, tuple[str, bool, bool, Column | None]]) -> DataFrame:
-    """Several dimensions from one scan: ``(dim, label, id)`` rows.
+def tagged_labels(specs: dict[str, tuple[str, bool, bool, Column | None]],
+                  extra: dict[str, str] | None = None) -> list[Column]:
+    """One ``struct(dim, label, *extra)`` per dimension, NULL where the row gives that dimension no label.
 
-    ``specs`` maps a dimension name to ``(column, descending, keep_null,
-    keep)``. The labels of all dimensions are tagged and deduplicated in one
-    aggregation, then numbered per dimension.
+    ``extra`` names further struct fields (left NULL here) so other tagged
+    values can share the same array and aggregation.
     """
     tagged = []
     for dim, (col, _desc, keep_null, keep) in specs.items():
@@ -50,9 +50,13 @@ def all_ranked_labels(df: DataFrame, specs: dict[str, tuple[str, bool, bool, Col
         cond = F.lit(True) if keep_null else val.isNotNull()
         if keep is not None:
             cond = cond & F.coalesce(keep, F.lit(False))
-        tagged.append(F.when(cond, F.struct(F.lit(dim).alias("dim"), val.alias("label"))))
-    exploded = df.select(F.explode(F.filter(F.array(*tagged), lambda s: s.isNotNull())).alias("t"))
-    labels = exploded.select("t.dim", "t.label").distinct()
+        fields = [F.lit(None).cast(t).alias(n) for n, t in (extra or {}).items()]
+        tagged.append(F.when(cond, F.struct(F.lit(dim).alias("dim"), val.alias("label"), *fields)))
+    return tagged
+
+
+def rank_labels(labels: DataFrame, specs: dict[str, tuple[str, bool, bool, Column | None]]) -> DataFrame:
+    """Number distinct ``(dim, label)`` rows 1..n per dimension into ``id``."""
     order_asc = Window.partitionBy("dim").orderBy(F.col("label").asc_nulls_last())
     order_desc = Window.partitionBy("dim").orderBy(F.col("label").desc_nulls_last())
     desc_dims = [d for d, (_c, desc, _k, _f) in specs.items() if desc]
@@ -61,6 +65,19 @@ def all_ranked_labels(df: DataFrame, specs: dict[str, tuple[str, bool, bool, Col
     return labels.withColumn("id", rank.cast("bigint"))
 
 
+def all_ranked_labels(df: DataFrame, specs: dict[str, tuple[str, bool, bool, Column | None]]) -> DataFrame:
+    """Several dimensions from one scan: ``(dim, label, id)`` rows.
+
+    ``specs`` maps a dimension name to ``(column, descending, keep_null,
+    keep)``. The labels of all dimensions are tagged and deduplicated in one
+    aggregation, then numbered per dimension.
+    """
+    tagged = tagged_labels(specs)
+    exploded = df.select(F.explode(F.filter(F.array(*tagged), lambda s: s.isNotNull())).alias("t"))
+    labels = exploded.select("t.dim", "t.label").distinct()
+    return rank_labels(labels, specs)
+
+
 def lookup_keys(
     fact: DataFrame,
     lookups: list[tuple[DataFrame, str, str, str]],

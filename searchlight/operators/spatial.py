@@ -60,6 +60,15 @@ def _cell(coord: str, size: float):
     return F.floor(F.col(coord) / F.lit(size))
 
 
+def distinct_points(points: DataFrame, lon: str, lat: str) -> DataFrame:
+    """Distinct usable coordinates ``(_lon, _lat)``; partial aggregation collapses repeats map-side."""
+    return (
+        points.select(F.col(lon).alias("_lon"), F.col(lat).alias("_lat"))
+        .where(F.col("_lon").isNotNull() & F.col("_lat").isNotNull() & ~F.isnan("_lon") & ~F.isnan("_lat"))
+        .distinct()
+    )
+
+
 def point_areas(
     points: DataFrame,
     lon: str,
@@ -68,26 +77,26 @@ def point_areas(
     rule: str = "shells",
     cell_size: float | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    distinct: DataFrame | None = None,
 ) -> DataFrame:
-    """Distinct ``(lon, lat)`` points with each area strictly containing them: ``(_lon, _lat, _code)``."""
+    """Distinct ``(lon, lat)`` points with each area strictly containing them: ``(_lon, _lat, _code)``.
+
+    ``distinct`` may pass the distinct ``(_lon, _lat)`` already computed
+    (for example in the same pass as other aggregates of the stops).
+    """
     size = cell_size or typical_cell_size(index)
     cells = (
         index.withColumn("_cx", F.explode(F.sequence(_cell("_min_x", size), _cell("_max_x", size))))
         .withColumn("_cy", F.explode(F.sequence(_cell("_min_y", size), _cell("_max_y", size))))
     )
     cells, _ = broadcast_if_small(cells, broadcast_rows)
-    distinct_points = (
-        points.select(F.col(lon).alias("_lon"), F.col(lat).alias("_lat"))
-        .where(F.col("_lon").isNotNull() & F.col("_lat").isNotNull() & ~F.isnan("_lon") & ~F.isnan("_lat"))
-        .distinct()
-        .withColumn("_cx", _cell("_lon", size))
-        .withColumn("_cy", _cell("_lat", size))
-    )
+    pts = distinct if distinct is not None else distinct_points(points, lon, lat)
+    distinct_pts = pts.withColumn("_cx", _cell("_lon", size)).withColumn("_cy", _cell("_lat", size))
     inside = F.expr(G.contains_sql("_edges", "_lon", "_lat", rule))
     in_box = F.col("_lon").between(F.col("_min_x"), F.col("_max_x")) & F.col("_lat").between(
         F.col("_min_y"), F.col("_max_y")
     )
-    return distinct_points.join(cells, ["_cx", "_cy"]).where(in_box & inside).select("_lon", "_lat", "_code")
+    return distinct_pts.join(cells, ["_cx", "_cy"]).where(in_box & inside).select("_lon", "_lat", "_code")
 
 
 def spatial_join(
@@ -102,6 +111,7 @@ def spatial_join(
     out_col: str | None = None,
     cell_size: float | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    distinct: DataFrame | None = None,
 ) -> DataFrame:
     """Join each point row to every area strictly containing it.
 
@@ -114,7 +124,7 @@ def spatial_join(
     if how not in ("left", "inner"):
         raise ValueError("how must be 'left' or 'inner'")
     index = area_index(areas, code_col, rings_col)
-    matches = point_areas(points, lon, lat, index, rule, cell_size, broadcast_rows)
+    matches = point_areas(points, lon, lat, index, rule, cell_size, broadcast_rows, distinct)
     matches, _ = broadcast_if_small(matches, broadcast_rows, materialize=True)
     cond = (F.col(lon) == F.col("_lon")) & (F.col(lat) == F.col("_lat"))
     joined = points.join(matches, cond, how)

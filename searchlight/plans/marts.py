@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from searchlight.functions.labels import (
     BROAD_GROUP_RANGES, CENSUS_LABEL_IDS, broad_group, census_label_id, vehicle_in_search,
 )
-from searchlight.operators.dimensions import all_ranked_labels, lookup_keys, ranked_labels
+from searchlight.operators.dimensions import lookup_keys, rank_labels, ranked_labels, tagged_labels
 from searchlight.operators.spatial import spatial_join
 from searchlight.session import DEFAULT_BROADCAST_ROWS, cut_lineage
 
@@ -50,16 +50,47 @@ def dimension(stg: DataFrame, name: str, ranges=BROAD_GROUP_RANGES) -> DataFrame
     return _finish(name, dim, ranges).orderBy(key)
 
 
-def dimensions(stg: DataFrame, ranges=BROAD_GROUP_RANGES) -> dict[str, DataFrame]:
+POINT_TAG = "_point"
+
+
+def _specs():
+    return {name: (col, desc, keep_null, _keep(name))
+            for name, (col, _key, desc, keep_null) in STOP_DIMENSIONS.items()}
+
+
+def stop_summary(stg: DataFrame) -> DataFrame:
+    """One pass over the staged stops: every dimension label and every distinct eligible point.
+
+    Rows are ``(dim, label, lon, lat)``: a label of a dimension, or (with
+    ``dim`` = ``_point``) a distinct location of an eligible stop. Both are
+    deduplicated by one aggregation with map-side partial aggregation and
+    materialised together, so the stop table is read once for both the
+    dimensions and the spatial matching.
+    """
+    tagged = tagged_labels(_specs(), extra={"lon": "double", "lat": "double"})
+    usable = (F.col("ode").isNotNull() & F.coalesce(F.col("involved_person"), F.lit(False))
+              & F.col("lon").isNotNull() & F.col("lat").isNotNull() & ~F.isnan("lon") & ~F.isnan("lat"))
+    point = F.when(usable, F.struct(F.lit(POINT_TAG).alias("dim"), F.lit(None).cast("string").alias("label"),
+                                    F.col("lon").alias("lon"), F.col("lat").alias("lat")))
+    rows = stg.select(F.explode(F.filter(F.array(*tagged, point), lambda t: t.isNotNull())).alias("t"))
+    return cut_lineage(rows.select("t.*").distinct())
+
+
+def summary_points(summary: DataFrame) -> DataFrame:
+    """The distinct eligible stop locations of a stop summary, as ``(_lon, _lat)``."""
+    return summary.where(F.col("dim") == POINT_TAG).select(F.col("lon").alias("_lon"), F.col("lat").alias("_lat"))
+
+
+def dimensions(stg: DataFrame, ranges=BROAD_GROUP_RANGES, summary: DataFrame | None = None) -> dict[str, DataFrame]:
     """All seven dimensions from one scan of the staged stops.
 
-    The labels of the six stop dimensions are deduplicated together and
-    materialised once (they are small); ``sde_dim_demo`` is the
+    The labels of the six stop dimensions are deduplicated together (see
+    ``stop_summary``) and numbered per dimension; ``sde_dim_demo`` is the
     self-defined ethnicity dimension under the name the population fact uses.
     """
-    specs = {name: (col, desc, keep_null, _keep(name))
-             for name, (col, _key, desc, keep_null) in STOP_DIMENSIONS.items()}
-    labels = cut_lineage(all_ranked_labels(stg, specs))
+    summary = summary if summary is not None else stop_summary(stg)
+    labels = rank_labels(summary.where(F.col("dim") != POINT_TAG).select("dim", "label"), _specs())
+    labels = cut_lineage(labels)
     out = {}
     for name, (col, key, _desc, _null) in STOP_DIMENSIONS.items():
         dim = labels.where(F.col("dim") == name).select(F.col("label").alias(col), F.col("id").alias(key))
@@ -86,13 +117,15 @@ def fact_stop_search(
     dims: dict[str, DataFrame],
     cell_size: float | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    points: DataFrame | None = None,
 ) -> DataFrame:
     """One row per eligible stop and containing area, with six dimension keys.
 
     ``areas`` has ``lsoa_code`` and ``lsoa_polygon`` rings. Eligibility is
     applied before the spatial join; the join is inner, so a stop in no area
     is left out and a stop inside two areas gives two rows. Identical stops
-    stay separate rows.
+    stay separate rows. ``points`` may pass the distinct eligible locations
+    already computed (``summary_points``).
     """
     stops = eligible_stops(stg).select(
         "age_range", "outcome", "sde", "ode", "gender", "legislation", "outcome_linked_to_object",
@@ -100,7 +133,7 @@ def fact_stop_search(
         "search_object", "force_name",
     )
     located = spatial_join(stops, "lon", "lat", areas, "lsoa_code", "lsoa_polygon", how="inner",
-                           cell_size=cell_size, broadcast_rows=broadcast_rows)
+                           cell_size=cell_size, broadcast_rows=broadcast_rows, distinct=points)
     keyed = lookup_keys(located, [
         (dims["outcome_dim"], "outcome", "outcome", "outcome_id"),
         (dims["sde_dim_ss"], "sde", "sde", "sde_id"),
