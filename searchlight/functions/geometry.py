@@ -130,50 +130,62 @@ def summary_columns(wkt: str | Column) -> dict[str, Column]:
 # --------------------------------------------------------------------------
 
 def ring_edges(rings: str | Column) -> Column:
-    """Each ring as its list of edges ``struct(ax, ay, bx, by)``, closing open rings."""
+    """Each ring as its bounding box and edge list, closing open rings.
+
+    ``array<struct<x0, x1, y0, y1, edges: array<struct<ax, ay, by, dx, dy,
+    x0, x1, y0, y1>>>>``: per edge its start, end latitude, deltas and
+    bounds, so the containment test does the least work per edge.
+    """
     def edges(r):
         shifted = F.concat(F.slice(r, 2, F.size(r) - 1), F.array(F.get(r, 0)))
-        return F.zip_with(
+        edge_list = F.zip_with(
             r, shifted,
-            lambda a, b: F.struct(a["x"].alias("ax"), a["y"].alias("ay"), b["x"].alias("bx"), b["y"].alias("by")),
+            lambda a, b: F.struct(
+                a["x"].alias("ax"), a["y"].alias("ay"), b["y"].alias("by"),
+                (b["x"] - a["x"]).alias("dx"), (b["y"] - a["y"]).alias("dy"),
+                F.least(a["x"], b["x"]).alias("x0"), F.greatest(a["x"], b["x"]).alias("x1"),
+                F.least(a["y"], b["y"]).alias("y0"), F.greatest(a["y"], b["y"]).alias("y1"),
+            ),
+        )
+        return F.struct(
+            F.array_min(F.transform(r, lambda p: p["x"])).alias("x0"),
+            F.array_max(F.transform(r, lambda p: p["x"])).alias("x1"),
+            F.array_min(F.transform(r, lambda p: p["y"])).alias("y0"),
+            F.array_max(F.transform(r, lambda p: p["y"])).alias("y1"),
+            edge_list.alias("edges"),
         )
     return F.transform(_c(rings), edges)
 
 
-def _cross(e: str, px: str, py: str) -> str:
-    return f"(({e}.bx - {e}.ax) * ({py} - {e}.ay) - ({px} - {e}.ax) * ({e}.by - {e}.ay))"
+def _ring_state_sql(ring: str, px: str, py: str) -> str:
+    """``struct(n, on)`` for one ring: edge crossings of a ray towards +x, and whether the point is on an edge.
 
-
-def _on_ring_sql(ring: str, px: str, py: str) -> str:
-    return (
-        f"exists({ring}, e -> {_cross('e', px, py)} = 0 "
-        f"AND {px} BETWEEN least(e.ax, e.bx) AND greatest(e.ax, e.bx) "
-        f"AND {py} BETWEEN least(e.ay, e.by) AND greatest(e.ay, e.by))"
-    )
-
-
-def _odd_crossings_sql(ring: str, px: str, py: str) -> str:
-    # Half-open crossing rule on a ray towards +x, written without division:
-    # the edge straddles y = py and the crossing lies right of px.
-    return (
-        f"(aggregate({ring}, 0, (n, e) -> n + IF((e.ay > {py}) != (e.by > {py}) "
-        f"AND {_cross('e', px, py)} * (e.by - e.ay) > 0, 1, 0)) % 2 = 1)"
-    )
+    One pass over the edges with the half-open crossing rule, written without
+    division; rings whose box excludes the point are skipped. The cross
+    product is only evaluated for edges that straddle the ray or whose box
+    holds the point.
+    """
+    cross = f"(e.dx * ({py} - e.ay) - ({px} - e.ax) * e.dy)"
+    step = (f"struct(s.n + IF((e.ay > {py}) != (e.by > {py}) AND {cross} * e.dy > 0, 1, 0) AS n, "
+            f"s.on OR ({px} BETWEEN e.x0 AND e.x1 AND {py} BETWEEN e.y0 AND e.y1 AND {cross} = 0) AS on)")
+    return (f"IF({px} BETWEEN {ring}.x0 AND {ring}.x1 AND {py} BETWEEN {ring}.y0 AND {ring}.y1, "
+            f"aggregate({ring}.edges, struct(0 AS n, false AS on), (s, e) -> {step}), "
+            f"struct(0 AS n, false AS on))")
 
 
 def contains_sql(edges: str, px: str, py: str, rule: str = "shells") -> str:
-    """SQL predicate: point ``(px, py)`` strictly inside the area whose ring edges are ``edges``.
+    """SQL predicate: point ``(px, py)`` strictly inside the area whose rings are ``edges`` (see ``ring_edges``).
 
     ``shells``: inside if strictly inside any ring (a nested ring does not cut
     a hole). ``even_odd``: inside if strictly inside an odd number of rings
     and on no ring's boundary. Edges and vertices are outside.
     """
+    states = f"transform({edges}, ring -> {_ring_state_sql('ring', px, py)})"
     if rule == "shells":
-        return (f"exists({edges}, ring -> {_odd_crossings_sql('ring', px, py)} "
-                f"AND NOT {_on_ring_sql('ring', px, py)})")
+        return f"exists({states}, r -> r.n % 2 = 1 AND NOT r.on)"
     if rule == "even_odd":
-        return (f"(NOT exists({edges}, ring -> {_on_ring_sql('ring', px, py)}) "
-                f"AND aggregate({edges}, 0, (k, ring) -> k + IF({_odd_crossings_sql('ring', px, py)}, 1, 0)) % 2 = 1)")
+        return (f"aggregate({states}, struct(0 AS k, false AS on), "
+                f"(a, r) -> struct(a.k + r.n % 2 AS k, a.on OR r.on AS on), a -> a.k % 2 = 1 AND NOT a.on)")
     raise ValueError(f"unknown containment rule {rule!r}")
 
 
