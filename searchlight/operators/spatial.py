@@ -27,12 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlight.functions import geometry as G
-from searchlight.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small, cut_lineage
-
-# Distinct points per task for the containment test. The test is CPU-bound
-# (a pass over every candidate ring's edges), so its tasks are sized by point
-# count, not by bytes as adaptive coalescing would size them.
-POINTS_PER_TASK = 20_000
+from searchlight.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
 def area_index(areas: DataFrame, code_col: str, rings_col: str) -> DataFrame:
@@ -95,9 +90,12 @@ def point_areas(
         .withColumn("_cy", F.explode(F.sequence(_cell("_min_y", size), _cell("_max_y", size))))
     )
     cells, _ = broadcast_if_small(cells, broadcast_rows)
-    pts = distinct if distinct is not None else cut_lineage(distinct_points(points, lon, lat))
-    tasks = max(pts.sparkSession.sparkContext.defaultParallelism, -(-pts.count() // POINTS_PER_TASK))
-    distinct_pts = pts.repartition(tasks).withColumn("_cx", _cell("_lon", size)).withColumn("_cy", _cell("_lat", size))
+    pts = distinct if distinct is not None else distinct_points(points, lon, lat)
+    # The containment test is CPU-bound (a pass over every candidate ring's
+    # edges) while distinct points are few bytes, so adaptive coalescing would
+    # pack them into a handful of tasks; spread them over every core instead.
+    cores = pts.sparkSession.sparkContext.defaultParallelism
+    distinct_pts = pts.repartition(cores).withColumn("_cx", _cell("_lon", size)).withColumn("_cy", _cell("_lat", size))
     inside = F.expr(G.contains_sql("_edges", "_lon", "_lat", rule))
     in_box = F.col("_lon").between(F.col("_min_x"), F.col("_max_x")) & F.col("_lat").between(
         F.col("_min_y"), F.col("_max_y")
