@@ -146,3 +146,14 @@ def location_quality_by_force(spark: SparkSession, source_dir: str) -> DataFrame
     """Per force, stops without a location, in no area, or in several areas."""
     s = _in(spark, source_dir)
     return R.location_quality_by_force(s.stg_stop_search(), s.areas())
+
+
+def arrest_rate_by_ethnicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrest rate of searches of people by officer-defined ethnicity, with the ratio to the White rate."""
+    return R.arrest_rate_by_ethnicity(_in(spark, source_dir).stg_stop_search())
+
+
+def deprivation_stop_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eligible stops per deprivation decile and month of the stop."""
+    s = _in(spark, source_dir)
+    return R.deprivation_stop_trend(s.fact_stop_search(), s.fact_imd())

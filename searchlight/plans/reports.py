@@ -435,3 +435,49 @@ SELECT column_name, normalized, variant, rows FROM c
 WHERE (column_name, normalized) IN (
     SELECT (column_name, normalized) FROM c GROUP BY column_name, normalized HAVING count(*) >= 2)
 """
+
+
+# --- reports added beyond the star schema ---------------------------------------
+
+def arrest_rate_by_ethnicity(stg: DataFrame) -> DataFrame:
+    """Arrest rate of searches of people by officer-defined ethnicity, and its ratio to the White group's.
+
+    Over searches of people with a non-blank outcome; an arrest is a trimmed
+    outcome of ``Arrest``. NULL ethnicity forms its own group.
+    """
+    people = stg.where(F.col("involved_person") & F.col("outcome").isNotNull() & (F.trim("outcome") != ""))
+    agg = people.groupBy("ode").agg(
+        _count().cast("bigint").alias("searches"),
+        F.count(F.when(F.trim("outcome") == "Arrest", 1)).cast("bigint").alias("arrests"),
+    ).withColumn("arrest_rate", F.col("arrests") / F.col("searches"))
+    # One row per ethnicity label: the window over all rows is tiny.
+    white = F.max(F.when(F.col("ode") == "White", F.col("arrest_rate"))).over(Window.partitionBy())
+    return agg.withColumn("_white", white).withColumn(
+        "ratio_to_white", F.when(F.col("_white") > 0, F.col("arrest_rate") / F.col("_white"))).drop("_white")
+
+
+def deprivation_stop_trend(fact: DataFrame, fact_imd: DataFrame) -> DataFrame:
+    """Eligible stops per deprivation decile and calendar month of the stop.
+
+    Stops are counted per (area, month) first, then joined to the deciles,
+    so only area-month counts meet the deprivation table.
+    """
+    per_area_month = fact.where(F.col("search_date").isNotNull()).groupBy(
+        "lsoa_code", F.date_format("search_date", "yyyy-MM").alias("month")).agg(_count().alias("stops"))
+    imd = fact_imd.select(F.col("lsoa21cd").alias("lsoa_code"), "imd_decile")
+    return per_area_month.join(imd, "lsoa_code").groupBy("imd_decile", "month").agg(
+        F.sum("stops").cast("bigint").alias("stops"))
+
+
+ARREST_RATE_BY_ETHNICITY_SQL = f"""
+WITH a AS (
+    SELECT ode, count(*) AS searches, count(*) FILTER (WHERE trim(outcome, ' ') = 'Arrest') AS arrests,
+           count(*) FILTER (WHERE trim(outcome, ' ') = 'Arrest') / count(*) AS arrest_rate
+    FROM ({_STAGED_SQL}) WHERE involved_person AND outcome IS NOT NULL AND trim(outcome, ' ') <> ''
+    GROUP BY ode
+)
+SELECT ode, searches, arrests, arrest_rate,
+       CASE WHEN max(CASE WHEN ode = 'White' THEN arrest_rate END) OVER () > 0
+            THEN arrest_rate / max(CASE WHEN ode = 'White' THEN arrest_rate END) OVER () END AS ratio_to_white
+FROM a
+"""

@@ -51,3 +51,13 @@ def test_forecast_error_on_landed_months(spark, data_root):
     big = f.where("actual >= 100").select((F.abs(F.col("forecast") - F.col("actual")) / F.col("actual")).alias("e"))
     assert big.count() > 0
     assert big.agg(F.avg("e")).first()[0] <= 0.25
+
+
+def test_deprivation_trend_adds_up_to_decile_totals(spark, sf_small):
+    trend = reports.deprivation_stop_trend(spark, sf_small)
+    by_decile = {r.imd_decile: r.stops for r in trend.groupBy("imd_decile").agg(F.sum("stops").alias("stops")).collect()}
+    s = StarInputs(spark, sf_small)
+    dated = s.fact_stop_search().where(F.col("search_date").isNotNull())
+    imd = s.fact_imd().select(F.col("lsoa21cd").alias("lsoa_code"), "imd_decile")
+    want = {r.imd_decile: r["count"] for r in dated.join(imd, "lsoa_code").groupBy("imd_decile").count().collect()}
+    assert by_decile == want

@@ -34,6 +34,7 @@ CASES = [
     (reports.double_loaded_batches, report_plans.DOUBLE_LOADED_BATCHES_SQL),
     (reports.late_reported_stops, report_plans.LATE_REPORTED_STOPS_SQL),
     (reports.label_variants, report_plans.LABEL_VARIANTS_SQL),
+    (reports.arrest_rate_by_ethnicity, report_plans.ARREST_RATE_BY_ETHNICITY_SQL),
 ]
 
 
