@@ -99,7 +99,7 @@ def ledger_audit(raw: DataFrame, ledger: DataFrame, endpoint: str = "stop_search
                        issue.alias("issue")).where(F.col("issue").isNotNull())
 
 
-# Reference SQL (DuckDB dialect, raw tables as views) for the default load
+# SQL stating the expected result (DuckDB dialect, raw tables as views) for the default load
 # window (2024-01 to 2026-10, endpoint stop_search).
 PENDING_WORK_SQL = """
 WITH months AS (

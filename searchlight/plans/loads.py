@@ -123,7 +123,7 @@ def area_lookup_load(lookup: DataFrame) -> DataFrame:
     return lookup
 
 
-# Reference SQL (DuckDB dialect, raw tables as views) for the worksheet loads.
+# SQL stating the expected result (DuckDB dialect, raw tables as views) for the worksheet loads.
 POPULATION_LOAD_SQL = """
 SELECT area_code AS LSOA21CD, ethnic_group, CAST(coalesce(sum(residents), 0) AS BIGINT) AS count
 FROM population_sheet

@@ -164,7 +164,7 @@ def fact_imd(stg_imd: DataFrame) -> DataFrame:
     return stg_imd.select("lsoa21cd", "lsoa21nm", "imd_rank", "imd_decile")
 
 
-# Reference SQL (DuckDB dialect, raw tables as views) for the dimensions and
+# SQL stating the expected result (DuckDB dialect, raw tables as views) for the dimensions and
 # the population fact; the tests compare the Spark results with these.
 _STAGED_STOPS_SQL = """
     SELECT force_name, legislation, officer_defined_ethnicity AS ode, outcome,

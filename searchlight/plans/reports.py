@@ -303,7 +303,7 @@ def location_quality_by_force(stg: DataFrame, areas: DataFrame,
                           (F.col("stops") - F.col("no_location") - F.col("no_area")) / F.col("stops"))
 
 
-# Reference SQL (DuckDB dialect, raw tables as views) for the reports that
+# SQL stating the expected result (DuckDB dialect, raw tables as views) for the reports that
 # read the staged stops only; the tests compare the Spark results with these.
 _STAGED_SQL = r"""
     SELECT force_name, month, age_range, outcome,
