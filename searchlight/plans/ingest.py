@@ -203,8 +203,3 @@ def batch_reload(
     store.write_pairs(rows, empty)
     store.append_ledger(inc.ledger_rows(report.select(F.col("force_name").alias("force"), "month"), endpoint))
     return report
-
-
-def open_store(spark: SparkSession, raw: DataFrame, ledger: DataFrame, path: str) -> RawStopStore:
-    """A store over an existing raw table and ledger, writing under ``path``."""
-    return RawStopStore(spark, raw, ledger, path)

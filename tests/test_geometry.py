@@ -4,7 +4,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from searchlight.functions import geometry as G
 from searchlight.operators.spatial import spatial_join

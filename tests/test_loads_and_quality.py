@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from searchlight.functions.names import attribute_name, header_name, rename_all
 from searchlight.operators import quality as Q

@@ -101,3 +101,11 @@ def test_fact_keys_and_vehicle_flag(spark):
     assert [r.vehicle_in_search for r in rows] == [False, True, None]
     assert [r.outcome_id for r in rows] == [1, 2, None]
     assert {r.lsoa_code for r in rows} == {"Z1"} and {r.force_id for r in rows} == {1}
+
+
+def test_all_ranked_labels_matches_single_dimensions(spark):
+    from searchlight.operators.dimensions import all_ranked_labels
+    df = spark.createDataFrame([("b", "x"), ("a", None), ("c", "y"), ("a", "x")], "p string, q string")
+    specs = {"P": ("p", False, False, None), "Q": ("q", True, True, None)}
+    got = {(r.dim, r.label): r.id for r in all_ranked_labels(df, specs).collect()}
+    assert got == {("P", "a"): 1, ("P", "b"): 2, ("P", "c"): 3, ("Q", "y"): 1, ("Q", "x"): 2, ("Q", None): 3}
