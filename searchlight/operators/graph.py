@@ -1,8 +1,11 @@
 """Graph and neighbourhood operators on DataFrames.
 
-* ``connected_components``: minimum-label propagation. Each round is one
-  join and one aggregation over the edges; the labels are checkpointed every
-  round so the lineage stays one round long.
+* ``connected_components``: minimum-label propagation with pointer jumping.
+  Each round offers every vertex its neighbours' labels (one join and one
+  aggregation over the edges), then lets each vertex adopt its label's own
+  label, which halves label chains, so long paths need about log(length)
+  rounds rather than length. Labels are checkpointed every round so the
+  lineage stays one round long.
 * ``k_nearest``: exact k nearest neighbours on the plane through a grid.
   Each point looks at the cells around its own; when the k-th candidate is
   not provably nearer than anything outside the searched block, the point
@@ -28,8 +31,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     labels = cut_lineage(vertices.select("id", F.col("id").alias("component")).distinct())
     for _ in range(max_rounds):
         offered = und.join(labels, und["src"] == labels["id"]).select(F.col("dst").alias("id"), "component")
-        new = labels.unionByName(offered).groupBy("id").agg(F.min("component").alias("component"))
-        new = cut_lineage(new)
+        hooked = labels.unionByName(offered).groupBy("id").agg(F.min("component").alias("component"))
+        parent = hooked.select(F.col("id").alias("_pid"), F.col("component").alias("_pc"))
+        jumped = hooked.join(parent, hooked["component"] == parent["_pid"], "left").select(
+            "id", F.least("component", F.coalesce("_pc", "component")).alias("component"))
+        new = cut_lineage(jumped)
         changed = new.join(labels.withColumnRenamed("component", "_old"), "id") \
             .where(F.col("component") < F.col("_old")).limit(1).count()
         labels = new

@@ -58,3 +58,13 @@ def test_dbscan_core_border_noise(spark):
     got = {r.id: (r.cluster, r.core) for r in dbscan(df, eps=1.0, min_weight=6).collect()}
     # a (5+1) and b (1+5+1) are core; c borders b; e is core on its own weight; d is noise.
     assert got == {"a": ("a", True), "b": ("a", True), "c": ("a", False), "e": ("e", True)}
+
+
+def test_connected_components_long_chain(spark):
+    n = 64
+    ids = [f"v{i:03d}" for i in range(n)]
+    v = spark.createDataFrame([(i,) for i in ids], "id string")
+    # A path listed from its far end, the worst case for label propagation.
+    e = spark.createDataFrame([(ids[i + 1], ids[i]) for i in reversed(range(n - 1))], "src string, dst string")
+    got = {r.id: r.component for r in connected_components(v, e).collect()}
+    assert set(got.values()) == {"v000"} and len(got) == n
