@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from searchlight.jobs.star import StarInputs
 from searchlight.operators import quality as Q
+from searchlight.session import broadcast_all_if_small
 
 
 def _marts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -56,9 +57,12 @@ def check_unique_composite(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     """Child key values with no parent, for each declared relationship."""
     marts = _marts(spark, source_dir)
+    tests = _column_tests("relationships")
+    # All parent key sets are size-checked together in one job.
+    keys = broadcast_all_if_small([Q.parent_keys(marts[t.parent], t.field) for t in tests])
     return _union([
-        Q.orphan_values(marts[t.model], t.column, marts[t.parent], t.field)
+        Q.orphan_values(marts[t.model], t.column, marts[t.parent], t.field, keys=k)
         .select(F.lit(t.model).alias("model"), F.lit(t.column).alias("column"), "value",
                 F.col("child_rows").cast("bigint"))
-        for t in _column_tests("relationships")
+        for t, k in zip(tests, keys)
     ])

@@ -88,9 +88,13 @@ def repeated_values(df: DataFrame, value: Column) -> DataFrame:
 
 
 def orphan_values(child: DataFrame, column: str, parent: DataFrame, field: str,
-                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Non-NULL child values absent from the parent: ``(value, child_rows)``."""
-    keys, _ = broadcast_if_small(parent.select(F.col(field).alias("_pk")).distinct(), broadcast_rows)
+                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS, keys: DataFrame | None = None) -> DataFrame:
+    """Non-NULL child values absent from the parent: ``(value, child_rows)``.
+
+    ``keys`` may pass the parent's distinct keys as ``_pk``, already size-checked.
+    """
+    if keys is None:
+        keys, _ = broadcast_if_small(parent_keys(parent, field), broadcast_rows)
     return (
         child.select(F.col(column).alias("_ck")).where(F.col("_ck").isNotNull())
         .join(keys, F.col("_ck") == F.col("_pk"), "left_anti")
@@ -98,8 +102,14 @@ def orphan_values(child: DataFrame, column: str, parent: DataFrame, field: str,
     )
 
 
+def parent_keys(parent: DataFrame, field: str) -> DataFrame:
+    """Distinct parent key values as ``_pk``."""
+    return parent.select(F.col(field).alias("_pk")).distinct()
+
+
 def relationship_failures(child: DataFrame, tests: list[DataTest], marts: dict[str, DataFrame],
-                          broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                          broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                          parents: list[DataFrame] | None = None) -> DataFrame:
     """Failure counts of several relationship tests of one child in a single pass over it.
 
     Each parent key set is joined on with a marker column; one aggregate
@@ -108,9 +118,8 @@ def relationship_failures(child: DataFrame, tests: list[DataTest], marts: dict[s
     """
     out = child.select(*sorted({t.column for t in tests}))
     aggs = []
-    parents = [marts[t.parent].select(F.col(t.field).alias(f"_pk{i}")).distinct().withColumn(f"_hit{i}", F.lit(True))
-               for i, t in enumerate(tests)]
-    parents = broadcast_all_if_small(parents, broadcast_rows)
+    if parents is None:
+        parents = broadcast_all_if_small(_marked_parents(tests, marts), broadcast_rows)
     for i, (t, keys) in enumerate(zip(tests, parents)):
         out = out.join(keys, out[t.column] == keys[f"_pk{i}"], "left")
         aggs.append(F.count(F.when(F.col(t.column).isNotNull() & F.col(f"_hit{i}").isNull(), 1)).alias(f"f{i}"))
@@ -121,6 +130,11 @@ def relationship_failures(child: DataFrame, tests: list[DataTest], marts: dict[s
     return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+def _marked_parents(tests: list[DataTest], marts: dict[str, DataFrame]) -> list[DataFrame]:
+    return [marts[t.parent].select(F.col(t.field).alias(f"_pk{i}")).distinct().withColumn(f"_hit{i}", F.lit(True))
+            for i, t in enumerate(tests)]
+
+
 def failures(test: DataTest, marts: dict[str, DataFrame]) -> DataFrame:
     """One row ``(model, test, column, failures)`` for a non-relationship test."""
     df = marts[test.model]
@@ -146,8 +160,14 @@ def run_suite(marts: dict[str, DataFrame], tests: list[DataTest] = DECLARED_TEST
             by_child.setdefault(t.model, []).append(t)
         else:
             parts.append(failures(t, marts))
+    # Every parent key set of every child is size-checked in one job.
+    marked = {model: _marked_parents(rel_tests, marts) for model, rel_tests in by_child.items()}
+    flat = broadcast_all_if_small([p for ps in marked.values() for p in ps], broadcast_rows)
+    pos = 0
     for model, rel_tests in by_child.items():
-        parts.append(relationship_failures(marts[model], rel_tests, marts, broadcast_rows))
+        sized = flat[pos:pos + len(rel_tests)]
+        pos += len(rel_tests)
+        parts.append(relationship_failures(marts[model], rel_tests, marts, broadcast_rows, parents=sized))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
