@@ -169,3 +169,12 @@ def test_landed_records_match_duckdb_count(spark, sf_small):
                           WHERE http_status = 200 AND json_valid(payload)
                             AND json_type(payload) = 'ARRAY'""").fetchone()[0]
     assert got == want
+
+
+def test_stream_job_appends_what_the_load_reports(spark, sf_mid):
+    from searchlight.jobs import ingest as ingest_jobs
+    from searchlight.jobs import streams
+    report = ingest_jobs.stop_incremental_load(spark, sf_mid)
+    rows = streams.stop_incremental_stream(spark, sf_mid)
+    per_pair = {(r.force_name, r.month): r["count"] for r in rows.groupBy("force_name", "month").count().collect()}
+    assert per_pair == {(r.force, r.month): r.rows for r in report.collect()}
