@@ -36,7 +36,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchlight.operators.graph import connected_components
 from searchlight.session import broadcast_if_small, cut_lineage
 
 BITS = 64
@@ -44,6 +43,7 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 HASH_SEED = 42
 NIBBLE = 4
+ROWS_PER_FILE = 50_000
 # What a probe (a shuffled row) and a candidate (a comparison in the join) cost, in microseconds.
 PROBE_COST, CANDIDATE_COST = 1.0, 0.02
 
@@ -205,37 +205,60 @@ def partition_links(labelled: DataFrame, partitions: list[tuple[list[int], int]]
     return pairs.select(F.least("label", "label2").alias("src"), F.greatest("label", "label2").alias("dst")).distinct()
 
 
-def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def saved(df: DataFrame, parts: int) -> DataFrame:
+    """Written to the shared folder in ``parts`` files. The many small steps here would leave thousands otherwise."""
+    return cut_lineage(df.coalesce(parts))
+
+
+def tie(links: DataFrame, parts: int) -> DataFrame:
+    """``(id, label)``: the smallest member of its component for every other vertex of the links.
+
+    Large-star and small-star steps in turn: first every larger neighbour of a
+    vertex is tied to the smallest one around it, then every smaller one. This
+    ends with a star around the smallest vertex of each component.
+    """
+    links = links.select(F.greatest("src", "dst").alias("id"), F.least("src", "dst").alias("label")) \
+        .where(F.col("id") != F.col("label")).distinct()
+    links = saved(links, parts)
+    state = None
+    while state != (state := links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("id", "label"))).first()):
+        both = links.unionByName(links.select(F.col("label").alias("id"), F.col("id").alias("label")))
+        least = both.groupBy("id").agg(F.min("label").alias("least"))
+        large = both.where(F.col("label") > F.col("id")).join(least, "id") \
+            .select(F.col("label").alias("id"), F.least("id", "least").alias("label")).distinct()
+        least = large.groupBy("id").agg(F.min("label").alias("least"))
+        small = large.join(least, "id").where(F.col("label") != F.col("least")) \
+            .select(F.col("label").alias("id"), F.col("least").alias("label"))
+        links = saved(small.unionByName(least.withColumnRenamed("least", "label")).distinct(), parts)
+    return links
+
+
+def relabel(labelled: DataFrame, ties: DataFrame) -> DataFrame:
+    """``labelled`` with each label replaced by the one it is tied to."""
+    ties = ties.select(F.col("id").alias("label"), F.col("label").alias("_wider"))
+    return labelled.join(ties, "label", "left").select("fp", F.coalesce("_wider", "label").alias("label"))
+
+
+def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, parts: int = 1) -> DataFrame:
     """``(fp, label)`` for distinct fingerprints ``(fp)``: equal labels are linked, directly or through others."""
+    labelled = prints.select("fp", F.col("fp").alias("label"))
+    if max_bits >= NIBBLE:
+        labelled = saved(relabel(labelled, tie(cloud_links(prints), parts)), parts)
     n, both = bit_overlaps(prints)
-    vertices = prints.select(F.col("fp").alias("id"))
-    clouds = cloud_links(prints) if max_bits >= NIBBLE else vertices.select(
-        F.col("id").alias("src"), F.col("id").alias("dst")).limit(0)
-    labelled = tie(vertices, clouds)
     if n < 2:
         return labelled
-    links = cut_lineage(partition_links(labelled, allocate(both, n, max_bits), max_bits))
-    joined = tie(links.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), links)
-    return labelled.join(joined.select(F.col("fp").alias("label"), F.col("label").alias("_wider")), "label", "left") \
-        .select("fp", F.coalesce("_wider", "label").alias("label"))
-
-
-def tie(vertices: DataFrame, links: DataFrame) -> DataFrame:
-    """``(fp, label)``: components of the linked vertices; the others stay alone without taking part in the rounds."""
-    links = cut_lineage(links)
-    touched = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    found = connected_components(touched, links)
-    return cut_lineage(vertices.join(found, "id", "left")
-                       .select(F.col("id").alias("fp"), F.coalesce("component", "id").alias("label")))
+    links = partition_links(labelled, allocate(both, n, max_bits), max_bits)
+    return saved(relabel(labelled, tie(links, parts)), parts)
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row of ``docs``."""
     marked = cut_lineage(docs.select("doc_id", fingerprints(words)("text").alias("fp")))
-    prints = cut_lineage(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
-    labelled = link_fingerprints(prints.select("fp"), max_bits)
+    parts = marked.count() // ROWS_PER_FILE + 1
+    prints = saved(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), parts)
+    labelled = link_fingerprints(prints.select("fp"), max_bits, parts)
     first = labelled.join(prints, "fp").groupBy("label").agg(F.min("first_id").alias("component_id"))
-    component = cut_lineage(labelled.join(first, "label").select("fp", "component_id"))
+    component = saved(labelled.join(first, "label").select("fp", "component_id"), parts)
     return marked.join(component, "fp").select("doc_id", F.col("fp").alias("fingerprint"), "component_id")
 
 
