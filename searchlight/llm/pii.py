@@ -109,7 +109,6 @@ def find_spans(text: str) -> list[dict]:
     return sorted(found, key=lambda s: (s["start"], KINDS.index(s["kind"])))
 
 
-@F.pandas_udf("array<struct<kind: string, start: int, end: int, score: double>>")
 def pii_spans(texts: pd.Series) -> pd.Series:
     return pd.Series([find_spans(text or "") for text in texts], dtype=object)
 
@@ -124,16 +123,16 @@ def redact(text: str) -> str:
     return "".join(parts) + text[at:] if parts else text
 
 
-@F.pandas_udf("string")
 def redacted(texts: pd.Series) -> pd.Series:
     return texts.map(redact, na_action="ignore")
 
 
 def find_pii(docs: DataFrame) -> DataFrame:
     """``docs`` with ``pii``: an array of (kind, start, end, score)."""
-    return docs.withColumn("pii", pii_spans("text"))
+    spans = F.pandas_udf(pii_spans, "array<struct<kind: string, start: int, end: int, score: double>>")
+    return docs.withColumn("pii", spans("text"))
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind, and ``n_chars`` counted anew. NULL stays NULL."""
-    return docs.withColumn("text", redacted("text")).withColumn("n_chars", F.length("text").cast("long"))
+    return docs.withColumn("text", F.pandas_udf(redacted, "string")("text")).withColumn("n_chars", F.length("text").cast("long"))
