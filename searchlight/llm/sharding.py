@@ -36,7 +36,8 @@ def metadata(docs: DataFrame) -> DataFrame:
         F.array(place("lang"),
                 F.least(F.lit(BINS - 1), F.floor(F.log2(size) * 128)).cast("int")).alias("places"),
         place("text", F.lit("text")).alias("text_bin"),
-        place("doc_id", F.lit("row")).alias("row_bin"))
+        place("doc_id", F.lit("row")).alias("row_bin"),
+        F.lit(0).alias("node"))  # the first shard of the node that a row is in; all start at the root
 
 
 def cut_points(rows: DataFrame) -> DataFrame:
@@ -71,8 +72,8 @@ def cut_points(rows: DataFrame) -> DataFrame:
 
 def kd_tree(rows: DataFrame, shards: int) -> DataFrame:
     """Rows of ``metadata`` with their ``shard``, from 0 to ``shards`` - 1."""
-    # A node is known by its first shard. There are never more nodes than shards, so cuts can be broadcast.
-    placed = rows.withColumns({"node": F.lit(0), "shards": F.lit(shards)})
+    # There are never more nodes than shards, so cuts can be broadcast.
+    placed = rows.withColumn("shards", F.lit(shards))
     widest = shards
     while widest > 1:
         cuts = cut_points(placed.where(F.col("shards") > 1))
@@ -81,7 +82,7 @@ def kd_tree(rows: DataFrame, shards: int) -> DataFrame:
         half = F.floor(F.col("shards") / 2).cast("int")
         right = F.coalesce(here > F.col("cut"), F.lit(False))
         placed = placed.join(F.broadcast(cuts), "node", "left").select(
-            *rows.columns, F.when(right, F.col("node") + half).otherwise(F.col("node")).alias("node"),
+            *[c for c in rows.columns if c != "node"], F.when(right, F.col("node") + half).otherwise(F.col("node")).alias("node"),
             F.when(F.col("cut").isNull(), F.col("shards")).when(right, F.col("shards") - half)
             .otherwise(half).alias("shards"))
         widest = -(-widest // 2)
