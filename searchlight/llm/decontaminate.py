@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -41,6 +41,7 @@ MIN_WORDS = 8
 RECALL = 0.99         # chance that a window with the most edits allowed meets its item
 KEY_PLACES = 3        # embedded places that form a key
 MOST_WALKS = 64
+WINDOWS_AT_ONCE = 20_000
 BLOCK_CHARS = 20_000_000  # benchmark text sent to the workers at once; more is searched in further blocks
 PUNCTUATION = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 HIT = "array<struct<item_id: long, first_word: int, n_words: int, distance: int>>"
@@ -77,18 +78,17 @@ class Walks:
         self.places = np.sort(rng.integers(0, self.steps // 2, (walks, KEY_PLACES)), axis=1)
         self.mix = rng.integers(1, 1 << 63, KEY_PLACES, dtype=np.uint64) | np.uint64(1)
 
-    def keys(self, windows: np.ndarray, walk: int) -> np.ndarray:
-        """One key for each row of word ids."""
+    def keys(self, windows: np.ndarray) -> np.ndarray:
+        """The keys of each row of word ids, one line for each walk."""
         rows = np.arange(len(windows))
-        padded = np.hstack([windows, np.zeros((len(windows), 1), windows.dtype)]).astype(np.uint64)
-        at = np.zeros(len(windows), np.int64)
-        key = np.zeros(len(windows), np.uint64)
-        places = self.places[walk]
-        for step in range(int(places[-1]) + 1):
+        padded = np.hstack([windows + 1, np.ones((len(windows), 1), windows.dtype)]).astype(np.uint64)
+        at = np.zeros((len(self.coins), len(windows)), np.int64)
+        key = np.zeros(at.shape, np.uint64)
+        for step in range(int(self.places.max()) + 1):
             word = padded[rows, np.minimum(at, windows.shape[1])]
-            for k in np.flatnonzero(places == step):
-                key += (word + np.uint64(1)) * self.mix[k]
-            at += ((word + np.uint64(1)) * self.coins[walk, step] >> np.uint64(63)).astype(np.int64)
+            for walk, k in zip(*np.nonzero(self.places == step)):
+                key[walk] += word[walk] * self.mix[k]
+            at += (word * self.coins[:, step, None] >> np.uint64(63)).astype(np.int64)
         return key
 
 
@@ -105,7 +105,7 @@ def walks_needed(items: np.ndarray, words: int, recall: float = RECALL) -> int:
             changed[at:at + 1] = ([word], [], [changed[at], word])[kind]
         edited.append((changed + [0] * length)[:length])
     trial = Walks(length, 8, seed=11)
-    met = np.mean([trial.keys(copies, w) == trial.keys(np.array(edited), w) for w in range(8)])
+    met = np.mean(trial.keys(copies) == trial.keys(np.array(edited)))
     return MOST_WALKS if met <= 0 else min(MOST_WALKS, max(1, math.ceil(math.log(1 - recall) / math.log(1 - min(met, 0.999)))))
 
 
@@ -128,72 +128,88 @@ class Benchmark:
             first, second = np.array(pairs, np.int64).T
             self.marks[self.mark(first, second)] = True
         self.walks, self.met = {}, {}
+        # By length, the most pairs that an item owes to repetition.
+        self.repeats = {length: max(length - 1 - len(set(zip(ids, ids[1:]))) for _, ids in found)
+                        for length, found in self.by_length.items()}
         for length, found in self.by_length.items():
             table = np.array([ids for _, ids in found], np.int64)
             self.walks[length] = Walks(length, walks_needed(table, len(self.word_ids)))
             self.met[length] = []
-            for walk in range(len(self.walks[length].coins)):
+            for keys in self.walks[length].keys(table).tolist():
                 meeting = defaultdict(list)
-                for n, key in enumerate(self.walks[length].keys(table, walk).tolist()):
+                for n, key in enumerate(keys):
                     meeting[key].append(n)
                 self.met[length].append((np.array(sorted(meeting), np.uint64), dict(meeting)))
 
     def mark(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         return (first * 1_000_003 + second) & (len(self.marks) - 1)
 
-    def search(self, texts: list[str]) -> list[list[dict]]:
-        """The best window of each item that each text holds."""
+    def windows(self, texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Windows that may match: their length, text numbers, first words and word ids."""
         split = [words_of(text) for text in texts]
         ends = np.cumsum([len(words) for words in split])
         known = self.word_ids.get
-        ids = np.fromiter((known(w, 0) for words in split for w in words), np.int64, int(ends[-1]) if len(ends) else 0)
-        shared = np.zeros(len(ids) + 1, np.int64)
-        if len(ids) > 1:
-            kept = self.marks[self.mark(ids[:-1], ids[1:])] & (ids[:-1] > 0) & (ids[1:] > 0)
-            np.cumsum(kept, out=shared[1:-1])
-            shared[-1] = shared[-2]
+        ids = np.fromiter((known(w, 0) for words in split for w in words), np.int64, int(ends[-1]))
+        shared = np.zeros(len(ids) + 1, np.int64)  # word pairs of the benchmark before each word
+        pairs = np.zeros(max(0, len(ids) - 1), np.int64)
+        if len(pairs):
+            held = self.marks[self.mark(ids[:-1], ids[1:])] & (ids[:-1] > 0) & (ids[1:] > 0)
+            pairs = np.where(held, ids[:-1] * (len(self.word_ids) + 1) + ids[1:], 0)
+            np.cumsum(held, out=shared[1:-1])
+        for length in self.by_length:
+            least = length - 1 - 2 * allowed_edits(length)
+            starts = np.flatnonzero(shared[length - 1:len(ids)] - shared[:max(0, len(ids) - length + 1)] >= least)
+            text = np.searchsorted(ends, starts, side="right")
+            inside = starts + length <= ends[text]
+            starts, text = starts[inside], text[inside]
+            # One pair over and over, as in a text that repeats a word, counts once.
+            own = np.sort(pairs[starts[:, None] + np.arange(length - 1)], axis=1)
+            varied = (np.diff(own, axis=1, prepend=0) != 0).sum(axis=1) >= least - self.repeats[length]
+            starts, text = starts[varied], text[varied]
+            if len(starts):
+                yield length, text, starts - np.concatenate(([0], ends))[text], ids[starts[:, None] + np.arange(length)]
+
+    def search(self, texts: Iterable[str | None]) -> list[list[dict]]:
+        """For each text the best window of each item that it holds."""
+        found: dict[int, list[tuple[np.ndarray, ...]]] = defaultdict(list)
+        size = 0
+        for block in text_blocks(texts):
+            for length, text, first, ids in self.windows(block):
+                found[length].append((text + size, first, ids))
+            size += len(block)
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for length, items in self.by_length.items():
-            if len(ids) < length:
-                continue
-            edits = allowed_edits(length)
-            # shared[i + length - 1] - shared[i]: pairs inside the window that starts at i
-            starts = np.flatnonzero(shared[length - 1:len(ids)] - shared[:len(ids) - length + 1] >= length - 1 - 2 * edits)
-            if not len(starts):
-                continue
-            text_of = np.searchsorted(ends, starts, side="right")
-            inside = starts + length <= ends[text_of]
-            starts, text_of = starts[inside], text_of[inside]
-            if not len(starts):
-                continue
-            windows = ids[starts[:, None] + np.arange(length)]
-            candidates = set()
-            for walk, (keys, meeting) in enumerate(self.met[length]):
-                own = self.walks[length].keys(windows, walk)
-                for n in np.flatnonzero(np.isin(own, keys)).tolist():
-                    candidates.update((n, item) for item in meeting[int(own[n])])
-            for n, item in sorted(candidates):
-                distance = edit_distance(windows[n].tolist(), items[item][1], edits)
-                if distance <= edits:
-                    text = int(text_of[n])
-                    first = int(starts[n]) - (int(ends[text - 1]) if text else 0)
-                    found = (distance, first, length)
-                    key = (text, items[item][0])
-                    best[key] = min(best.get(key, found), found)
-        hits: list[list[dict]] = [[] for _ in texts]
-        for (text, item_id), (distance, first, length) in sorted(best.items()):
-            hits[text].append({"item_id": item_id, "first_word": first, "n_words": length, "distance": distance})
+        for length, parts in found.items():
+            text, first, ids = map(np.concatenate, zip(*parts))
+            for at in range(0, len(ids), WINDOWS_AT_ONCE):
+                block = slice(at, at + WINDOWS_AT_ONCE)
+                for n, item_id, distance in self.matches(length, ids[block]):
+                    key, match = (int(text[at + n]), item_id), (distance, int(first[at + n]), length)
+                    best[key] = min(best.get(key, match), match)
+        hits: list[list[dict]] = [[] for _ in range(size)]
+        for (text_number, item_id), (distance, start, length) in sorted(best.items()):
+            hits[text_number].append({"item_id": item_id, "first_word": start, "n_words": length, "distance": distance})
         return hits
 
+    def matches(self, length: int, windows: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Row, item and edit distance of the windows that meet an item and are close enough to it."""
+        candidates = set()
+        for (keys, meeting), own in zip(self.met[length], self.walks[length].keys(windows)):
+            for n in np.flatnonzero(np.isin(own, keys)).tolist():
+                candidates.update((n, item) for item in meeting[int(own[n])])
+        for n, item in candidates:
+            item_id, words = self.by_length[length][item]
+            distance = edit_distance(windows[n].tolist(), words, allowed_edits(length))
+            if distance <= allowed_edits(length):
+                yield n, item_id, distance
 
-def searcher(docs: DataFrame, items: list[tuple[int, str]]):
-    shared = docs.sparkSession.sparkContext.broadcast(items)
+
+def searcher(benchmark: Benchmark):
+    """A column function from text to hits. The block of items, of bounded size, travels with it."""
 
     @F.pandas_udf(HIT)
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        benchmark = Benchmark(shared.value)
         for texts in batches:
-            yield pd.Series([hits for block in text_blocks(texts) for hits in benchmark.search(block)], dtype=object)
+            yield pd.Series(benchmark.search(texts), dtype=object)
 
     return search
 
@@ -206,7 +222,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = []
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        found.append(searcher(docs, [(r["item_id"], r["text"]) for r in own.distinct().collect()])("text"))
+        found.append(searcher(Benchmark([(r["item_id"], r["text"]) for r in own.distinct().collect()]))("text"))
     return docs.withColumn("benchmark_hits", reduce(F.concat, found) if len(found) > 1 else found[0])
 
 
