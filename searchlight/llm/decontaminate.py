@@ -13,9 +13,9 @@ items. The number of walks follows from the wanted recall, measured on edited
 copies of the items themselves. Each meeting is then checked by exact edit
 distance.
 
-Before that, windows are passed over that cannot match: each edit destroys two
-pairs of neighbouring words at most, so a match has to keep a certain number of
-the items' word pairs.
+Before that, windows are passed over that cannot match: each edit destroys at
+most three runs of three words, so a match has to keep a certain number of the
+items' runs.
 
 NULL and empty texts hold nothing. Items with fewer than ``MIN_WORDS`` words
 are too common to prove anything and are not searched. Equal items are all
@@ -28,6 +28,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -121,15 +122,16 @@ class Benchmark:
                 by_length[len(words)].append(
                     (item_id, [self.word_ids.setdefault(w, len(self.word_ids) + 1) for w in words]))
         self.by_length = dict(by_length)
-        pairs = [p for found in self.by_length.values() for _, ids in found for p in zip(ids, ids[1:])]
-        # A pair falls on one of these marks. Two pairs on one mark let more windows through, never fewer.
-        self.marks = np.zeros(1 << max(10, (64 * len(pairs)).bit_length()), bool)
-        if pairs:
-            first, second = np.array(pairs, np.int64).T
-            self.marks[self.mark(first, second)] = True
+        runs = [run for found in self.by_length.values() for _, ids in found for run in zip(ids, ids[1:], ids[2:])]
+        # A run falls on one of these marks. Two runs on one mark let more windows through, never fewer.
+        self.marks = np.zeros(1 << max(10, (64 * len(runs)).bit_length()), bool)
+        if runs:
+            self.marks[self.mark(*np.array(runs, np.int64).T)] = True
         self.walks, self.met = {}, {}
-        # By length, the most pairs that an item owes to repetition.
-        self.repeats = {length: max(length - 1 - len(set(zip(ids, ids[1:]))) for _, ids in found)
+        # By length, the most runs that an item owes to repetition.
+        self.repeats = {length: max(length - 2 - len(set(zip(ids, ids[1:], ids[2:]))) for _, ids in found)
+                        for length, found in self.by_length.items()}
+        self.runs_of = {length: np.unique([self.mark(*run) + 1 for _, ids in found for run in zip(ids, ids[1:], ids[2:])])
                         for length, found in self.by_length.items()}
         for length, found in self.by_length.items():
             table = np.array([ids for _, ids in found], np.int64)
@@ -141,29 +143,31 @@ class Benchmark:
                     meeting[key].append(n)
                 self.met[length].append((np.array(sorted(meeting), np.uint64), dict(meeting)))
 
-    def mark(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        return (first * 1_000_003 + second) & (len(self.marks) - 1)
+    def mark(self, first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+        return ((first * 1_000_003 + second) * 1_000_033 + third) & (len(self.marks) - 1)
 
     def windows(self, texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Windows that may match: their length, text numbers, first words and word ids."""
         split = [words_of(text) for text in texts]
         ends = np.cumsum([len(words) for words in split])
         known = self.word_ids.get
-        ids = np.fromiter((known(w, 0) for words in split for w in words), np.int64, int(ends[-1]))
-        shared = np.zeros(len(ids) + 1, np.int64)  # word pairs of the benchmark before each word
-        pairs = np.zeros(max(0, len(ids) - 1), np.int64)
-        if len(pairs):
-            held = self.marks[self.mark(ids[:-1], ids[1:])] & (ids[:-1] > 0) & (ids[1:] > 0)
-            pairs = np.where(held, ids[:-1] * (len(self.word_ids) + 1) + ids[1:], 0)
-            np.cumsum(held, out=shared[1:-1])
+        ids = np.fromiter(map(known, chain.from_iterable(split), repeat(0)), np.int64, int(ends[-1]))
+        runs = np.zeros(max(0, len(ids) - 2), np.int64)
+        shared = np.zeros(len(runs) + 1, np.int64)  # runs of the benchmark before each word
+        if len(runs):
+            place = self.mark(ids[:-2], ids[1:-1], ids[2:])
+            held = self.marks[place] & (ids[:-2] > 0) & (ids[1:-1] > 0) & (ids[2:] > 0)
+            runs = np.where(held, place + 1, 0)
+            np.cumsum(held, out=shared[1:])
         for length in self.by_length:
-            least = length - 1 - 2 * allowed_edits(length)
-            starts = np.flatnonzero(shared[length - 1:len(ids)] - shared[:max(0, len(ids) - length + 1)] >= least)
+            least = length - 2 - 3 * allowed_edits(length)
+            starts = np.flatnonzero(shared[length - 2:] - shared[:max(0, len(shared) - length + 2)] >= least)
             text = np.searchsorted(ends, starts, side="right")
             inside = starts + length <= ends[text]
             starts, text = starts[inside], text[inside]
-            # One pair over and over, as in a text that repeats a word, counts once.
-            own = np.sort(pairs[starts[:, None] + np.arange(length - 1)], axis=1)
+            # Only runs of items of this length count, and each once, however often a text repeats it.
+            own = runs[starts[:, None] + np.arange(length - 2)]
+            own = np.sort(np.where(np.isin(own, self.runs_of[length]), own, 0), axis=1)
             varied = (np.diff(own, axis=1, prepend=0) != 0).sum(axis=1) >= least - self.repeats[length]
             starts, text = starts[varied], text[varied]
             if len(starts):
