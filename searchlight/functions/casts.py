@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 
 
 def text_to_bool(col: str | Column) -> Column:
-    """``true``/``false`` text in any case to a boolean; NULL stays NULL."""
-    return F.col(col).cast("boolean") if isinstance(col, str) else col.cast("boolean")
+    """``true``/``false`` text in any case to a boolean; NULL stays NULL.
+
+    A plain cast would also take ``yes``, ``1`` or ``t``. Any other text is
+    therefore marked first, which the cast rejects. Both steps give NULL for
+    NULL only, so a filter on the result still reaches the scan.
+    """
+    text = F.col(col) if isinstance(col, str) else col
+    return F.regexp_replace(text, "^(?!(?i:true|false)\\z)", "not true or false: ").cast("boolean")
 
 
 def wallclock_timestamp(col: str | Column) -> Column:

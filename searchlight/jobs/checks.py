@@ -10,8 +10,8 @@ from searchlight.operators import quality as Q
 from searchlight.session import broadcast_all_if_small
 
 
-def _marts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return StarInputs(spark, source_dir).marts()
+def _marts(spark: SparkSession, source_dir: str, tests: list[Q.DataTest]) -> dict[str, DataFrame]:
+    return StarInputs(spark, source_dir).marts(t.model for t in tests)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -23,7 +23,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failure count of each of the 29 declared data tests; 0 is a pass."""
-    return Q.run_suite(_marts(spark, source_dir))
+    return Q.run_suite(StarInputs(spark, source_dir).marts())
 
 
 def _column_tests(kind: str) -> list[Q.DataTest]:
@@ -32,18 +32,20 @@ def _column_tests(kind: str) -> list[Q.DataTest]:
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows whose tested column is NULL, per not-null test."""
-    marts = _marts(spark, source_dir)
-    return _union([Q.failures(t, marts).drop("test") for t in _column_tests("not_null")])
+    tests = _column_tests("not_null")
+    marts = _marts(spark, source_dir, tests)
+    return _union([Q.failures(t, marts).drop("test") for t in tests])
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     """Values repeating in columns declared unique, with their counts."""
-    marts = _marts(spark, source_dir)
+    tests = _column_tests("unique")
+    marts = _marts(spark, source_dir, tests)
     return _union([
         Q.repeated_values(marts[t.model], F.col(t.column))
         .select(F.lit(t.model).alias("model"), F.lit(t.column).alias("column"), "value",
                 F.col("occurrences").cast("bigint"))
-        for t in _column_tests("unique")
+        for t in tests
     ])
 
 
@@ -56,7 +58,7 @@ def check_unique_composite(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     """Child key values with no parent, for each declared relationship."""
-    marts = _marts(spark, source_dir)
+    marts = StarInputs(spark, source_dir).marts()
     tests = _column_tests("relationships")
     # All parent key sets are size-checked together in one job.
     keys = broadcast_all_if_small([Q.parent_keys(marts[t.parent], t.field) for t in tests])

@@ -59,21 +59,29 @@ def ledger_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return inc.ledger_audit(raw.stop_records, raw.load_ledger, ENDPOINT)
 
 
-def _store(spark: SparkSession, source_dir: str) -> ingest.RawStopStore:
+def stop_store(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> ingest.RawStopStore:
+    """The raw stop table: the stored rows of ``source_dir`` and what was loaded into ``warehouse`` since.
+
+    Without ``warehouse`` a run starts from the stored rows alone, in a fresh folder.
+    """
     raw = RawTables(spark, source_dir)
-    return ingest.RawStopStore(spark, raw.stop_records, raw.load_ledger, fresh_dir(spark, "raw-stops"))
+    path = f"{warehouse.rstrip('/')}/raw_stops" if warehouse else fresh_dir(spark, "raw-stops")
+    return ingest.RawStopStore(spark, raw.stop_records, raw.load_ledger, path)
 
 
-def stop_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load every pending force-month batch into the raw stop table; report per loaded batch."""
+def stop_incremental_load(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load every pending force-month batch into the raw stop table; report per loaded batch.
+
+    On the same ``warehouse`` a second run finds nothing pending.
+    """
     raw = RawTables(spark, source_dir)
-    return ingest.incremental_load(_store(spark, source_dir), raw.forces, raw.stop_batches,
+    return ingest.incremental_load(stop_store(spark, source_dir, warehouse), raw.forces, raw.stop_batches,
                                    START_MONTH, AS_OF, ENDPOINT)
 
 
-def stop_batch_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+def stop_batch_reload(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Replace already-loaded force-months with their latest landed batch (partition upsert)."""
-    return ingest.batch_reload(_store(spark, source_dir), RawTables(spark, source_dir).stop_batches, ENDPOINT)
+    return ingest.batch_reload(stop_store(spark, source_dir, warehouse), RawTables(spark, source_dir).stop_batches, ENDPOINT)
 
 
 def boundary_page_coverage(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from searchlight.functions.casts import wallclock_timestamp
 from searchlight.jobs.star import StarInputs
 from searchlight.plans import reports as R
+from searchlight.plans.loads import replace_table
+from searchlight.session import fresh_dir
 from searchlight.sources.tables import RawTables
 
 
@@ -26,6 +28,25 @@ def hotspot_areas_top_k(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.hotspot_areas_top_k(s.fact_stop_search(), s.dimensions()["forces_dim"])
 
 
+def force_boundary_crossings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stops that a force made where another force makes most of them."""
+    s = _in(spark, source_dir)
+    return R.force_boundary_crossings(s.fact_stop_search(), s.dimensions()["forces_dim"])
+
+
+def ethnicity_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Officer-recorded ethnicity within each self-described broad group."""
+    s = _in(spark, source_dir)
+    return R.ethnicity_agreement(s.fact_stop_search(), s.dimensions()["sde_dim_ss"], s.dimensions()["ode_dim"])
+
+
+def dashboard_summary(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Stops, arrests and finds with every subtotal, stored as a table that replaces the last one."""
+    s = _in(spark, source_dir)
+    summary = R.dashboard_summary(s.fact_stop_search(), s.dimensions())
+    return replace_table(summary, f"{warehouse or fresh_dir(spark, 'warehouse')}/dashboard_summary")
+
+
 def approx_area_stop_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of eligible stops per area, per force."""
     s = _in(spark, source_dir)

@@ -8,6 +8,7 @@ folder (``spark.checkpoint.dir``), in a fresh folder per run.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,15 +76,11 @@ class StarInputs:
     def fact_imd(self) -> DataFrame:
         return self._once("fact_imd", lambda: marts.fact_imd(self.stg_imd()))
 
-    def marts(self) -> dict[str, DataFrame]:
-        out = dict(self.dimensions())
-        out.update(
-            fact_stop_search=self.fact_stop_search(),
-            fact_lsoa=self.fact_lsoa(),
-            fact_demographics=self.fact_demographics(),
-            fact_imd=self.fact_imd(),
-        )
-        return out
+    def marts(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
+        """The named marts, or all. Only these are prepared."""
+        wanted = list(MART_ORDER if names is None else dict.fromkeys(names))
+        return {name: getattr(self, name)() if name.startswith("fact_") else self.dimensions()[name]
+                for name in wanted}
 
 
 # --- staging ---------------------------------------------------------------

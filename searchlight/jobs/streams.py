@@ -23,10 +23,13 @@ STREAM_COLUMNS = [
 ]
 
 
-def stop_incremental_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream landed batch files into the raw stop table; return the rows the stream appended."""
+def stop_incremental_stream(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Stream landed batch files into the raw stop table; return the rows the stream appended.
+
+    On the same ``warehouse`` a later run resumes: files already loaded are not read again.
+    """
     raw = RawTables(spark, source_dir)
-    work = fresh_dir(spark, "stream-load")
+    work = f"{warehouse.rstrip('/')}/stop_stream" if warehouse else fresh_dir(spark, "stream-load")
     store = RawStopStore(spark, raw.stop_records, raw.load_ledger, f"{work}/store")
     landing = L.read_landing(spark, table_path(source_dir, "stop_batches"))
     L.incremental_stream(store, raw.forces, landing, f"{work}/checkpoint", START_MONTH, AS_OF, ENDPOINT)
@@ -44,7 +47,7 @@ def monthly_force_counts_stream(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def daily_stops_windowed_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily stop counts per force from landed files, dropping records more than 3 days late."""
+    """Daily stop counts per force from landed files, dropping records later than the watermark allows."""
     work = fresh_dir(spark, "stream-daily")
     landing = L.read_landing(spark, table_path(source_dir, "stop_batches"))
     L.daily_counts_stream(landing, f"{work}/updates", f"{work}/checkpoint")

@@ -4,12 +4,14 @@ Spark has no spatial join, and a theta join on a containment test plans as a
 nested loop. This operator partitions space into a regular grid instead
 (partition-based spatial merge join):
 
-1. every area's bounding box is expanded to the grid cells it covers;
+1. every area's bounding box is expanded to the grid cells it covers; an area
+   much larger than the others uses a coarser grid, so it covers few cells too;
 2. stop points are first reduced to their *distinct* coordinates (map-side
    partial aggregation, so a street point shared by millions of stops is one
    row before any shuffle) and given their single cell;
-3. distinct points and area cells are equi-joined on the cell, then filtered
-   by the bounding box and the exact containment test;
+3. distinct points and area cells are equi-joined on the cell and filtered by
+   the bounding box; only the pairs that are left meet the area's edges, for
+   the exact containment test;
 4. the small point-to-area table is joined back to the stops on the exact
    coordinates.
 
@@ -27,7 +29,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchlight.functions import geometry as G
-from searchlight.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from searchlight.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small, broadcast_limit, cut_lineage
+
+# An area covers at most about this many grid cells in each direction.
+MAX_CELLS_ACROSS = 32
 
 
 def area_index(areas: DataFrame, code_col: str, rings_col: str) -> DataFrame:
@@ -55,9 +60,10 @@ def typical_cell_size(index: DataFrame, default: float = 0.01) -> float:
 
 
 def _cell(coord: str, size: float):
+    """Grid cell of a coordinate; each ``_level`` doubles the cell size."""
     # floor, not a cast to int: a cast truncates towards zero and would merge
     # the cells either side of longitude 0.
-    return F.floor(F.col(coord) / F.lit(size))
+    return F.floor(F.col(coord) / (F.lit(size) * F.pow(F.lit(2.0), F.col("_level"))))
 
 
 def distinct_points(points: DataFrame, lon: str, lat: str) -> DataFrame:
@@ -85,22 +91,35 @@ def point_areas(
     (for example in the same pass as other aggregates of the stops).
     """
     size = cell_size or typical_cell_size(index)
+    # Stored once, so that the row ids below stay the same for both uses.
+    index = cut_lineage(index.withColumn("_area", F.monotonically_increasing_id()))
+    extent = F.greatest(F.col("_max_x") - F.col("_min_x"), F.col("_max_y") - F.col("_min_y"))
+    level = F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(extent, F.lit(size)) / (MAX_CELLS_ACROSS * size)))).cast("int")
+    boxes = index.drop("_edges").withColumn("_level", level)
+    levels = [r["_level"] for r in boxes.select("_level").distinct().collect()]
     cells = (
-        index.withColumn("_cx", F.explode(F.sequence(_cell("_min_x", size), _cell("_max_x", size))))
+        boxes.withColumn("_cx", F.explode(F.sequence(_cell("_min_x", size), _cell("_max_x", size))))
         .withColumn("_cy", F.explode(F.sequence(_cell("_min_y", size), _cell("_max_y", size))))
     )
     cells, _ = broadcast_if_small(cells, broadcast_rows)
+    # Edges are what takes the room: the limit applies to them, not to areas.
+    edges = index.select("_area", "_edges")
+    if (index.agg(F.sum(F.size("_edges"))).first()[0] or 0) <= broadcast_limit(index.sparkSession, broadcast_rows):
+        edges = F.broadcast(edges)
     pts = distinct if distinct is not None else distinct_points(points, lon, lat)
     # The containment test is CPU-bound (a pass over every candidate ring's
     # edges) while distinct points are few bytes, so adaptive coalescing would
     # pack them into a handful of tasks; spread them over every core instead.
-    cores = pts.sparkSession.sparkContext.defaultParallelism
-    distinct_pts = pts.repartition(cores).withColumn("_cx", _cell("_lon", size)).withColumn("_cy", _cell("_lat", size))
+    spark = pts.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    distinct_pts = pts.repartition(tasks).withColumn("_level", F.explode(F.array(*map(F.lit, levels or [0])))) \
+        .withColumn("_cx", _cell("_lon", size)).withColumn("_cy", _cell("_lat", size))
     inside = F.expr(G.contains_sql("_edges", "_lon", "_lat", rule))
     in_box = F.col("_lon").between(F.col("_min_x"), F.col("_max_x")) & F.col("_lat").between(
         F.col("_min_y"), F.col("_max_y")
     )
-    return distinct_pts.join(cells, ["_cx", "_cy"]).where(in_box & inside).select("_lon", "_lat", "_code")
+    near = distinct_pts.join(cells, ["_level", "_cx", "_cy"]).where(in_box)
+    return near.join(edges, "_area").where(inside).select("_lon", "_lat", "_code")
 
 
 def spatial_join(
@@ -129,7 +148,13 @@ def spatial_join(
         raise ValueError("how must be 'left' or 'inner'")
     index = area_index(areas, code_col, rings_col)
     matches = point_areas(points, lon, lat, index, rule, cell_size, broadcast_rows, distinct)
-    matches, _ = broadcast_if_small(matches, broadcast_rows, materialize=True)
+    matches, small = broadcast_if_small(matches, broadcast_rows, materialize=True)
     cond = (F.col(lon) == F.col("_lon")) & (F.col(lat) == F.col("_lat"))
-    joined = points.join(matches, cond, how)
+    if small or how == "inner":
+        joined = points.join(matches, cond, how)
+    else:
+        # A shuffled join would send every point without a location to one task.
+        located = F.col(lon).isNotNull() & F.col(lat).isNotNull()
+        joined = points.where(located).join(matches, cond, how) \
+            .unionByName(points.where(~located), allowMissingColumns=True)
     return joined.drop("_lon", "_lat").withColumnRenamed("_code", out_col or code_col)

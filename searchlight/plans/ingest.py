@@ -53,9 +53,10 @@ class RawStopStore:
     def delta(self) -> DataFrame | None:
         if not self._exists(self.delta_path):
             return None
-        return (self.spark.read.option("mergeSchema", "true").parquet(self.delta_path)
-                .withColumn("month", F.col("month").cast("string"))
-                .withColumn("force_name", F.col("force_name").cast("string")))
+        # With its own types given, Spark does not read a force id like 007 as a number.
+        found = self.spark.read.option("mergeSchema", "true").parquet(self.delta_path)
+        types = ", ".join(f"`{c}` {'string' if c in PAIR else t}" for c, t in found.dtypes)
+        return self.spark.read.schema(types).parquet(self.delta_path)
 
     def read(self, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
         """Current raw rows: base rows of pairs the delta does not replace, then delta rows."""
@@ -126,11 +127,13 @@ def column_mapping(keys: list[str], existing: list[str]) -> dict[str, str]:
 def records_to_rows(records: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Record maps as raw rows: one text column per target column, plus ``force_name`` and ``month``.
 
-    Keys differing only in case land in the same column.
+    Keys differing only in case land in the same column. The batch's own
+    force and month take precedence over record keys of those names.
     """
     targets: dict[str, list[str]] = {}
     for k, col in mapping.items():
-        targets.setdefault(col, []).append(k)
+        if col not in PAIR:
+            targets.setdefault(col, []).append(k)
     cols = [F.coalesce(*[F.col("record")[k] for k in ks]).alias(col) if len(ks) > 1
             else F.col("record")[ks[0]].alias(col) for col, ks in targets.items()]
     return records.select(F.col("force_id").alias("force_name"), "month", *cols)

@@ -134,25 +134,29 @@ def arrest_outcome_classifier(stg_with_month: DataFrame, train_until: str = "202
 
 def monthly_stop_forecast(raw: DataFrame, forces: DataFrame, batches: DataFrame,
                           history_from: str = "2024-01", history_until: str = "2026-06",
-                          forecast_from: str = "2026-07", forecast_until: str = "2026-10",
-                          window_months: int = 12) -> DataFrame:
-    """Per force and forecast month: the median of the last ``window_months`` loaded monthly counts.
+                          forecast_from: str = "2026-07", forecast_until: str = "2026-10") -> DataFrame:
+    """Per force and forecast month: the force's median monthly count over the history, times the season.
 
-    Months without rows count as 0; the median resists a month loaded twice.
+    The season of a calendar month is its median count over the median of all
+    months, both over all forces together. Months without rows count as 0;
+    medians resist a month loaded twice.
     The actual count is the record count of the pair's chosen landed file
     (0 if none). Returns ``(force_name, month, forecast, actual)``.
     """
     counts = raw.where((F.col("month") >= history_from) & (F.col("month") <= history_until)) \
         .groupBy(F.col("force_name").alias("force"), "month").agg(F.count(F.lit(1)).alias("n"))
-    start = inc.shift_month(history_until, -(window_months - 1))
-    recent = inc.work_grid(forces, start, inc.month_after(history_until)) \
+    history = inc.work_grid(forces, history_from, inc.month_after(history_until)) \
         .join(counts, ["force", "month"], "left").fillna(0, ["n"])
-    level = recent.groupBy("force").agg(F.median("n").alias("forecast"))
-    months = inc.work_grid(forces, forecast_from, inc.month_after(forecast_until))
+    level = history.groupBy("force").agg(F.median("n").alias("level"))
+    season = cut_lineage(history.groupBy("month").agg(F.sum("n").alias("n")))
+    usual = season.agg(F.median("n")).first()[0] or 1.0
+    season = season.groupBy(F.substring("month", 6, 2).alias("of_year")).agg((F.median("n") / usual).alias("season"))
+    months = inc.work_grid(forces, forecast_from, inc.month_after(forecast_until)) \
+        .withColumn("of_year", F.substring("month", 6, 2)).join(F.broadcast(season), "of_year", "left")
     chosen = landed.chosen_files(batches).select(F.col("force_id").alias("force"), "month",
                                                  F.col("records").alias("actual"))
     return months.join(level, "force", "left").join(chosen, ["force", "month"], "left").select(
         F.col("force").alias("force_name"), "month",
-        F.greatest(F.coalesce("forecast", F.lit(0.0)), F.lit(0.0)).cast("double").alias("forecast"),
+        F.coalesce(F.col("level") * F.coalesce("season", F.lit(1.0)), F.lit(0.0)).cast("double").alias("forecast"),
         F.coalesce("actual", F.lit(0)).cast("bigint").alias("actual"),
     )

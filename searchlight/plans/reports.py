@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from searchlight.operators.ranking import spearman
 from searchlight.operators.spatial import area_index, point_areas
-from searchlight.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from searchlight.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small, cut_lineage
 
 
 def strip_ws(col: str | Column) -> Column:
@@ -56,6 +56,54 @@ def hotspot_areas_top_k(fact: DataFrame, forces_dim: DataFrame, k: int = 10) ->
         "force_name", F.col("rank").cast("int"), "lsoa_code", F.col("stops").cast("bigint"))
 
 
+def force_boundary_crossings(fact: DataFrame, forces_dim: DataFrame) -> DataFrame:
+    """Stops in areas where another force makes the most stops; ties go to the first force name."""
+    per_area = cut_lineage(_with_force_name(_area_counts(fact, "force_id", "lsoa_code"), forces_dim))
+    most = Window.partitionBy("lsoa_code").orderBy(F.col("stops").desc(), "force_name")
+    home = per_area.withColumn("_place", F.row_number().over(most)).where("_place = 1") \
+        .select("lsoa_code", F.col("force_name").alias("home_force"))
+    totals = per_area.groupBy("force_name").agg(F.sum("stops").alias("_all"))
+    crossings = per_area.join(home, "lsoa_code").where(F.col("force_name") != F.col("home_force")) \
+        .groupBy("force_name", "home_force").agg(F.sum("stops").cast("bigint").alias("stops"),
+                                                 _count().cast("bigint").alias("areas"))
+    return crossings.join(totals, "force_name").select(
+        "force_name", "home_force", "stops", "areas", (F.col("stops") / F.col("_all")).alias("share"))
+
+
+def ethnicity_agreement(fact: DataFrame, sde_dim_ss: DataFrame, ode_dim: DataFrame) -> DataFrame:
+    """How officers recorded the people of each self-described broad group."""
+    ss, _ = broadcast_if_small(sde_dim_ss.where(F.col("broad_sde").isNotNull()).select("sde_id", "broad_sde"))
+    ode, _ = broadcast_if_small(ode_dim.select("ode_id", "ode"))
+    counts = fact.groupBy("sde_id", "ode_id").agg(_count().alias("n")).join(ss, "sde_id").join(ode, "ode_id", "left") \
+        .groupBy("broad_sde", "ode").agg(F.sum("n").cast("bigint").alias("stops"))
+    return counts.withColumn("share", F.col("stops") / F.sum("stops").over(Window.partitionBy("broad_sde")))
+
+
+DASHBOARD_ATTRIBUTES = ["force_name", "month", "broad_sde", "search_object"]
+
+
+def dashboard_summary(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Stops, arrests and finds for every subset of the dashboard's attributes.
+
+    Stops are first counted per key combination; labels and subtotals are
+    made from those counts.
+    """
+    found = F.coalesce(F.col("outcome_linked_to_object"), F.lit(False))
+    counts = fact.groupBy("force_id", F.date_format("search_date", "yyyy-MM").alias("month"), "sde_id", "obj_id",
+                          "outcome_id").agg(_count().alias("n"), F.count_if(found).alias("f"))
+    for name, key, label in (("forces_dim", "force_id", "force_name"), ("sde_dim_ss", "sde_id", "broad_sde"),
+                             ("search_object_dim", "obj_id", "search_object"), ("outcome_dim", "outcome_id", "outcome")):
+        dim, _ = broadcast_if_small(dims[name].select(key, label))
+        counts = counts.join(dim, key, "left")
+    arrests = F.when(F.trim("outcome") == "Arrest", F.col("n")).otherwise(0)
+    # grouping_id has a bit for each attribute that a row sums over, the first attribute highest.
+    kept = [F.when(F.grouping_id().bitwiseAND(F.lit(8 >> i)) == 0, F.lit(a)) for i, a in enumerate(DASHBOARD_ATTRIBUTES)]
+    return counts.cube(*DASHBOARD_ATTRIBUTES).agg(
+        F.concat_ws(",", *kept).alias("level"), F.sum("n").cast("bigint").alias("stops"),
+        F.sum(arrests).cast("bigint").alias("arrests"), F.sum("f").cast("bigint").alias("finds"),
+    ).select("level", *DASHBOARD_ATTRIBUTES, "stops", "arrests", "finds")
+
+
 def approx_area_stop_quantiles(fact: DataFrame, forces_dim: DataFrame, accuracy: int = 10000) -> DataFrame:
     per_area = _area_counts(fact, "force_id", "lsoa_code")
     q = F.percentile_approx(F.col("stops").cast("double"), [0.5, 0.9, 0.99], accuracy)
@@ -229,11 +277,20 @@ def outcome_mismatch_report(stg: DataFrame) -> DataFrame:
 LABEL_COLUMNS = ["outcome", "legislation", "sde", "ode", "search_object", "force_name"]
 
 
+def fold_case(text: Column) -> Column:
+    """Unicode simple case folding: letters such as the long s and the micro sign meet their plain forms."""
+    def fold(c: Column) -> Column:
+        # Spark takes lower(upper(c)) for lower(c). Reversing one character changes nothing but keeps both steps.
+        folded = F.lower(F.reverse(F.upper(c)))
+        return F.when((F.length(folded) == 1) & (c != "\u0131"), folded).when(F.length(F.lower(c)) == 1, F.lower(c)).otherwise(c)
+    return F.array_join(F.transform(F.split(text, ""), fold), "")
+
+
 def label_variants(stg: DataFrame, columns: list[str] = LABEL_COLUMNS) -> DataFrame:
     tagged = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("variant")) for c in columns]))
     counts = (stg.select(tagged.alias("t")).select("t.*").where(F.col("variant").isNotNull())
               .groupBy("column_name", "variant").agg(_count().cast("bigint").alias("rows"))
-              .withColumn("normalized", F.lower(strip_ws("variant"))))
+              .withColumn("normalized", fold_case(strip_ws("variant"))))
     groups = counts.groupBy("column_name", "normalized").agg(_count().alias("_n")).where(F.col("_n") >= 2)
     return counts.join(groups, ["column_name", "normalized"]).select("column_name", "normalized", "variant", "rows")
 

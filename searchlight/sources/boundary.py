@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from searchlight.functions import geometry as G
 from searchlight.functions.names import attribute_name
-from searchlight.session import cut_lineage
+from searchlight.session import broadcast_if_small, cut_lineage
 
 FEATURES_TYPE = (
     "struct<features: array<struct<"
-    "attributes: map<string,string>, "
+    "attributes: map<string,variant>, "
     "geometry: struct<rings: array<array<array<double>>>, x: double, y: double>>>>"
 )
 
@@ -30,26 +30,28 @@ def accepted_pages(pages: DataFrame) -> DataFrame:
 
     Returns ``(page_offset, fetched_at, features)`` with ``features`` parsed.
     """
-    parsed = pages.select(
-        "page_offset", "fetched_at",
-        F.when(F.col("http_status") == 200, F.from_json("body", FEATURES_TYPE)["features"]).alias("features"),
-    ).where(F.col("features").isNotNull())
-    latest = Window.partitionBy("page_offset").orderBy(F.col("fetched_at").desc())
-    return parsed.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1").drop("_rn")
+    chosen = page_extents(pages).select(F.col("start").alias("page_offset"), "fetched_at")
+    chosen, _ = broadcast_if_small(chosen)
+    return pages.where(F.col("http_status") == 200).join(chosen, ["page_offset", "fetched_at"], "left_semi").select(
+        "page_offset", "fetched_at", F.from_json("body", FEATURES_TYPE)["features"].alias("features"))
 
 
 def page_extents(pages: DataFrame) -> DataFrame:
-    """Feature range ``[start, end)`` each accepted page covers, without parsing geometry."""
+    """Feature range ``[start, end)`` of each accepted page and its fetch time.
+
+    Pages are counted where they are read; only counts are shuffled to choose
+    the latest fetch, never page bodies.
+    """
     parsed = pages.select(
         "page_offset", "fetched_at",
         F.when(F.col("http_status") == 200,
-               F.from_json("body", "struct<features: array<string>>")["features"]).alias("features"),
-    ).where(F.col("features").isNotNull())
+               F.size(F.from_json("body", "struct<features: array<string>>")["features"])).alias("features"),
+    ).where(F.col("features") >= 0)
     latest = Window.partitionBy("page_offset").orderBy(F.col("fetched_at").desc())
     return (
         parsed.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1")
-        .select(F.col("page_offset").alias("start"),
-                (F.col("page_offset") + F.size("features")).alias("end"))
+        .select(F.col("page_offset").alias("start"), (F.col("page_offset") + F.col("features")).alias("end"),
+                "fetched_at")
     )
 
 
@@ -83,16 +85,17 @@ def attribute_schema(feats: DataFrame) -> list[tuple[str, str]]:
     """Attribute keys in order of first appearance, each with an inferred type.
 
     Whole numbers give ``bigint``, other numbers ``double``, anything else
-    ``string``. One aggregation over the exploded attribute entries decides
+    ``string``, also for text made of digits. One aggregation over the exploded attribute entries decides
     every key at once; only the per-key summary reaches the driver.
     """
     entries = feats.select(F.posexplode("attributes").alias("pos", "key", "value"))
-    v = F.col("value")
+    v = F.variant_get("value", "$", "string")
+    written_as_text = F.schema_of_variant("value") == "STRING"
     stats = entries.groupBy("key").agg(
         F.min("pos").alias("pos"),
         F.count(v).alias("n"),
-        F.count(F.when(v.rlike(_INT_TEXT), 1)).alias("ints"),
-        F.count(F.when(v.rlike(_NUM_TEXT), 1)).alias("nums"),
+        F.count(F.when(~written_as_text & v.rlike(_INT_TEXT), 1)).alias("ints"),
+        F.count(F.when(~written_as_text & v.rlike(_NUM_TEXT), 1)).alias("nums"),
     ).orderBy("pos", "key").collect()
     out = []
     for r in stats:
@@ -112,6 +115,6 @@ def area_staging(pages: DataFrame) -> DataFrame:
     # projection below all read the same features.
     feats = cut_lineage(features(pages))
     schema = attribute_schema(feats)
-    cols = [F.col("attributes")[k].cast(t).alias(attribute_name(k)) for k, t in schema]
+    cols = [F.variant_get(F.col("attributes")[k], "$", "string").cast(t).alias(attribute_name(k)) for k, t in schema]
     wkt = G.geometry_to_wkt(F.col("geometry.rings"), F.col("geometry.x"), F.col("geometry.y"))
     return feats.select(*cols, wkt.alias("GEOMETRY_WKT"))

@@ -9,8 +9,6 @@ replayed batch rewrites the same output instead of appending it twice).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +29,10 @@ def read_landing(spark: SparkSession, path: str, schema: str = BATCH_SCHEMA,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.rstrip("/").endswith(".parquet") and not os.path.isdir(path):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop_path).isFile():
         # A single file is streamed through a one-file glob over its folder.
-        folder, name = os.path.split(path.rstrip("/"))
+        folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("basePath", folder).parquet(f"{folder}/{name[:-1]}[{name[-1]}]")
     return reader.parquet(path)
 
@@ -54,15 +53,17 @@ def load_micro_batch(store: RawStopStore, forces: DataFrame, files: DataFrame, e
 
     A pair is eligible when the ledger, apart from this stream's own rows,
     does not hold it. Per pair the newest usable file wins, also against a
-    file this stream loaded earlier for it (a later refetch replaces it).
-    Outputs of epoch ``n`` are written under names derived from ``n``, so a
-    replay after a crash rewrites them.
+    file this stream loaded earlier for it (a later refetch replaces it; an
+    empty one takes the pair's rows and its ledger row away again).
+    A replay after a crash rewrites the same outputs: the state of epoch
+    ``n`` has a name derived from ``n``, and the stream's ledger rows are
+    rewritten from the state as a whole.
     """
     spark = files.sparkSession
     state_path = f"{store.path}/stream_state"
     pending = inc.pending_work(forces, store.ledger(exclude_runs_like=f"{STREAM_RUN_PREFIX}%"),
                                start, as_of, endpoint)
-    best = landed.chosen_files(files, pending).where(F.col("records") > 0)
+    best = landed.chosen_files(files, pending)
     if store._exists(state_path):
         earlier = spark.read.parquet(state_path).where(F.col("epoch") != epoch) \
             .groupBy("force_id", "month").agg(F.max(F.struct("fetched_at", "batch_id")).alias("prev"))
@@ -71,13 +72,17 @@ def load_micro_batch(store: RawStopStore, forces: DataFrame, files: DataFrame, e
     best = cut_lineage(best)
     if best.isEmpty():
         return
-    records = landed.parse_records(files, only=best)
+    records = cut_lineage(landed.parse_records(files, only=best.where(F.col("records") > 0)))
     keys = landed.record_keys(records)
-    store.write_pairs(records_to_rows(records, column_mapping(keys, store.columns())))
-    best.select("force_id", "month", "batch_id", "fetched_at").write.mode("overwrite") \
+    empty = best.where(F.col("records") == 0).select(F.col("force_id").alias("force_name"), "month")
+    rows = records_to_rows(records, column_mapping(keys, store.columns())) if keys else empty.limit(0)
+    store.write_pairs(rows, empty)
+    best.select("force_id", "month", "batch_id", "fetched_at", "records").write.mode("overwrite") \
         .parquet(f"{state_path}/epoch={epoch}")
-    store.append_ledger(inc.ledger_rows(best.select(F.col("force_id").alias("force"), "month"), endpoint),
-                        run=f"{STREAM_RUN_PREFIX}{epoch}")
+    latest = spark.read.parquet(state_path).groupBy("force_id", "month").agg(
+        F.max_by("records", F.struct("fetched_at", "batch_id")).alias("records"))
+    loaded = latest.where(F.col("records") > 0).select(F.col("force_id").alias("force"), "month")
+    store.append_ledger(inc.ledger_rows(loaded, endpoint), run=f"{STREAM_RUN_PREFIX}loaded")
 
 
 def incremental_stream(store: RawStopStore, forces: DataFrame, landing: DataFrame, checkpoint: str,
@@ -141,7 +146,12 @@ def current_monthly_counts(counts: DataFrame) -> DataFrame:
 # Daily counts with a watermark
 # ---------------------------------------------------------------------------
 
-def daily_counts(landing: DataFrame, lateness: str = "3 days") -> DataFrame:
+# Files hold a month each and may land in any order. The default lateness spans
+# the months one landing round covers, so that only stops older than that are late.
+LATENESS = "240 days"
+
+
+def daily_counts(landing: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Streaming daily stop counts per force; records later than ``lateness`` behind the newest are dropped.
 
     Refetched copies of a file repeat its records at the same positions and
@@ -166,7 +176,7 @@ def daily_counts(landing: DataFrame, lateness: str = "3 days") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("stops")))
 
 
-def daily_counts_stream(landing: DataFrame, sink: str, checkpoint: str, lateness: str = "3 days",
+def daily_counts_stream(landing: DataFrame, sink: str, checkpoint: str, lateness: str = LATENESS,
                         wait: bool = True):
     """Run ``daily_counts`` in update mode; each micro-batch's updated days go to ``sink/epoch=n``."""
     def write(df: DataFrame, epoch: int) -> None:
