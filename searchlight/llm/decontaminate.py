@@ -24,7 +24,6 @@ reported.
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
@@ -40,8 +39,10 @@ from searchlight.llm.blocks import text_blocks
 MAX_EDITS = 0.2       # share of an item's words
 MIN_WORDS = 8
 RECALL = 0.99         # chance that a window with the most edits allowed meets its item
-KEY_PLACES = 3        # embedded places that form a key
+KEY_PLACES = 2        # embedded places that form a key
 MOST_WALKS = 64
+TRIAL_COPIES = 100
+SPREAD = np.uint64(0x9E3779B97F4A7C15)  # an odd factor that turns small word ids into 64-bit ones
 WINDOWS_AT_ONCE = 20_000
 BLOCK_CHARS = 20_000_000  # benchmark text sent to the workers at once; more is searched in further blocks
 PUNCTUATION = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -58,13 +59,18 @@ def allowed_edits(length: int) -> int:
 
 def edit_distance(a: list[int], b: list[int], most: int) -> int:
     """Edit distance of two word sequences, or ``most`` + 1 if it is larger. Word 0 equals nothing."""
+    if a == b and 0 not in a:
+        return 0
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
-        corner, row[0] = row[0], i
-        for j, y in enumerate(b, 1):
+        # Beyond this band the distance is too large anyway.
+        low, high = max(1, i - most), min(len(b), i + most)
+        corner, row[low - 1] = row[low - 1], i if low == 1 else most + 1
+        for j in range(low, high + 1):
+            y = b[j - 1]
             cost = corner if x == y and x else 1 + min(corner, row[j], row[j - 1])
             corner, row[j] = row[j], cost
-        if min(row) > most:
+        if min(row[low - 1:high + 1]) > most:
             return most + 1
     return min(row[-1], most + 1)
 
@@ -75,14 +81,17 @@ class Walks:
     def __init__(self, length: int, walks: int, seed: int = 7):
         rng = np.random.default_rng([seed, length])
         self.steps = 3 * length
-        self.coins = rng.integers(1, 1 << 63, (walks, self.steps), dtype=np.uint64) | np.uint64(1)
+        self.coins = rng.integers(0, 1 << 64, (walks, self.steps), dtype=np.uint64) | np.uint64(1)
         self.places = np.sort(rng.integers(0, self.steps // 2, (walks, KEY_PLACES)), axis=1)
         self.mix = rng.integers(1, 1 << 63, KEY_PLACES, dtype=np.uint64) | np.uint64(1)
 
+    def keep(self, walks: int) -> None:
+        self.coins, self.places = self.coins[:walks], self.places[:walks]
+
     def keys(self, windows: np.ndarray) -> np.ndarray:
         """The keys of each row of word ids, one line for each walk."""
         rows = np.arange(len(windows))
-        padded = np.hstack([windows + 1, np.ones((len(windows), 1), windows.dtype)]).astype(np.uint64)
+        padded = np.hstack([windows + 1, np.ones((len(windows), 1), windows.dtype)]).astype(np.uint64) * SPREAD
         at = np.zeros((len(self.coins), len(windows)), np.int64)
         key = np.zeros(at.shape, np.uint64)
         for step in range(int(self.places.max()) + 1):
@@ -93,11 +102,11 @@ class Walks:
         return key
 
 
-def walks_needed(items: np.ndarray, words: int, recall: float = RECALL) -> int:
-    """Walks after which an item with the most edits allowed has met its copy with probability ``recall``."""
+def chosen_walks(items: np.ndarray, words: int, recall: float = RECALL) -> Walks:
+    """As many walks as let a share ``recall`` of copies with the most edits allowed meet their item."""
     length = items.shape[1]
     rng = np.random.default_rng(length)
-    copies = np.repeat(items[:50], -(-200 // len(items[:50])), axis=0)
+    copies = np.resize(items, (TRIAL_COPIES, length))
     edited = []
     for copy in copies:
         changed = list(copy)
@@ -105,9 +114,10 @@ def walks_needed(items: np.ndarray, words: int, recall: float = RECALL) -> int:
             at, word, kind = int(rng.integers(len(changed))), int(rng.integers(1, words + 1)), rng.integers(3)
             changed[at:at + 1] = ([word], [], [changed[at], word])[kind]
         edited.append((changed + [0] * length)[:length])
-    trial = Walks(length, 8, seed=11)
-    met = np.mean(trial.keys(copies) == trial.keys(np.array(edited)))
-    return MOST_WALKS if met <= 0 else min(MOST_WALKS, max(1, math.ceil(math.log(1 - recall) / math.log(1 - min(met, 0.999)))))
+    walks = Walks(length, MOST_WALKS)
+    met = np.logical_or.accumulate(walks.keys(copies) == walks.keys(np.array(edited)), axis=0).mean(axis=1)
+    walks.keep(int(np.argmax(met >= min(recall, met[-1]))) + 1)
+    return walks
 
 
 class Benchmark:
@@ -135,7 +145,7 @@ class Benchmark:
                         for length, found in self.by_length.items()}
         for length, found in self.by_length.items():
             table = np.array([ids for _, ids in found], np.int64)
-            self.walks[length] = Walks(length, walks_needed(table, len(self.word_ids)))
+            self.walks[length] = chosen_walks(table, len(self.word_ids))
             self.met[length] = []
             for keys in self.walks[length].keys(table).tolist():
                 meeting = defaultdict(list)
