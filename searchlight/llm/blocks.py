@@ -29,7 +29,7 @@ class WordTable(dict):
     are then computed again, so the limit bounds memory and changes no result.
     """
 
-    def __init__(self, compute, limit: int = 400_000):
+    def __init__(self, compute, limit: int = 200_000):
         super().__init__()
         self.compute = compute
         self.limit = limit

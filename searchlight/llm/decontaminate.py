@@ -225,7 +225,8 @@ def searcher(benchmark: Benchmark):
         for texts in batches:
             yield pd.Series(benchmark.search(texts), dtype=object)
 
-    return search
+    # Otherwise a filter on the hits would run the search a second time.
+    return search.asNondeterministic()
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -165,5 +165,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for texts in batches:
             yield pd.DataFrame([model.predict(text or "", table) for text in texts], columns=["lang", "score"])
 
+    # Otherwise a filter on the prediction would predict a second time.
+    predict = predict.asNondeterministic()
     return docs.withColumn("_language", predict("text")).withColumns(
         {"lang_pred": F.col("_language.lang"), "score": F.col("_language.score")}).drop("_language")

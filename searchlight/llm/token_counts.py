@@ -26,7 +26,7 @@ from searchlight.llm.blocks import text_blocks
 
 WORD_MARK = "▁"
 ZIPF_SHIFT = 2.7
-WORDS_KEPT = 400_000  # distinct words remembered between blocks; bounds memory only
+WORDS_KEPT = 200_000  # distinct words remembered between blocks; bounds memory only
 
 
 def read_pieces(path: str) -> dict[str, float]:
