@@ -251,22 +251,47 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, parts: int =
     return saved(relabel(labelled, tie(links, parts)), parts)
 
 
-def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` for every row of ``docs``."""
-    marked = cut_lineage(docs.select("doc_id", fingerprints(words)("text").alias("fp")))
+def grouped(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
+    """``(doc_id, text_hash, fp, first)`` of every row; ``first`` is the smallest (no_id, doc_id, text_hash) it is linked to."""
+    marked = cut_lineage(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprints(words)("text").alias("fp")))
     parts = marked.count() // ROWS_PER_FILE + 1
-    prints = saved(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), parts)
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    prints = saved(marked.groupBy("fp").agg(F.min(row).alias("first")), parts)
     labelled = link_fingerprints(prints.select("fp"), max_bits, parts)
-    first = labelled.join(prints, "fp").groupBy("label").agg(F.min("first_id").alias("component_id"))
-    component = saved(labelled.join(first, "label").select("fp", "component_id"), parts)
-    return marked.join(component, "fp").select("doc_id", F.col("fp").alias("fingerprint"), "component_id")
+    first = labelled.join(prints, "fp").groupBy("label").agg(F.min("first").alias("first"))
+    return marked.join(saved(labelled.join(first, "label").select("fp", "first"), parts), "fp")
+
+
+def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``(doc_id, fingerprint, component_id)`` for every row of ``docs``."""
+    return grouped(docs, words, max_bits).select(
+        "doc_id", F.col("fp").alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def keep_one(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` without near duplicates: of each component the document with the smallest ``doc_id`` stays.
+    """``docs`` without near duplicates: of each component the row with the smallest ``doc_id`` stays.
 
-    Rows without ``doc_id`` can not be told apart and all stay.
+    A row is known by its ``doc_id`` and text, so different texts that share an
+    id, or have none, are told apart. If the row to keep is repeated, one of its
+    copies stays.
     """
-    others = near_duplicates(docs, words, max_bits).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    others, _ = broadcast_if_small(others.distinct(), materialize=True)
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    rows = cut_lineage(grouped(docs, words, max_bits).select(
+        "doc_id", "text_hash", (F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+                                & (F.col("text_hash") == F.col("first.text_hash"))).alias("stays")))
+    others, _ = broadcast_if_small(known(rows.where(~F.col("stays"))), materialize=True)
+    kept = docs.join(others, same_row(docs), "left_anti")
+    repeated = rows.where("stays").groupBy("doc_id", "text_hash").count().where("count > 1")
+    repeated, _ = broadcast_if_small(known(repeated), materialize=True)
+    if repeated.isEmpty():
+        return kept
+    once = docs.join(repeated, same_row(docs), "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, same_row(docs), "left_anti").unionByName(once)
+
+
+def known(rows: DataFrame) -> DataFrame:
+    """The distinct ids and text hashes of ``rows``, under names of their own."""
+    return rows.select(F.col("doc_id").alias("_known_id"), F.col("text_hash").alias("_known_text")).distinct()
+
+
+def same_row(docs: DataFrame) -> Column:
+    return docs["doc_id"].eqNullSafe(F.col("_known_id")) & (F.xxhash64(docs["text"]) == F.col("_known_text"))

@@ -53,10 +53,19 @@ def test_fingerprints_and_components_match_brute_force(spark, odd, empty):
     assert {i: r["component_id"] for i, r in rows.items()} == plain.components(prints)
     kept = simhash.keep_one(odd)
     assert kept.columns == odd.columns
-    assert {r["doc_id"] for r in kept.collect()} == {None, *plain.components(prints).values()}
+    assert sorted(r["doc_id"] for r in kept.where("doc_id IS NOT NULL").collect()) == sorted(set(plain.components(prints).values()))
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    lines = [" ".join(f"{topic}{n}" for n in range(40)) for topic in "abcd"]
+    rows = [(1, lines[0]), (1, lines[0]), (2, lines[0]), (2, lines[1]), (None, lines[1]), (None, lines[2]), (None, lines[2]),
+            (None, lines[3]), (3, None), (4, "")]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(1, lines[0]), (2, lines[1]), (None, lines[2]), (None, lines[3]), (3, None)], key=str)
+
+
 @pytest.mark.parametrize("max_bits", [2, 4])
 def test_no_link_is_lost_among_clustered_fingerprints(spark, max_bits):
     rng, prints = random.Random(5), set()
