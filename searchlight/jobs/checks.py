@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from searchlight.jobs.star import StarInputs
 from searchlight.operators import quality as Q
-from searchlight.session import broadcast_all_if_small
 
 
 def _marts(spark: SparkSession, source_dir: str, tests: list[Q.DataTest]) -> dict[str, DataFrame]:
@@ -58,13 +57,10 @@ def check_unique_composite(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     """Child key values with no parent, for each declared relationship."""
-    marts = StarInputs(spark, source_dir).marts()
     tests = _column_tests("relationships")
-    # All parent key sets are size-checked together in one job.
-    keys = broadcast_all_if_small([Q.parent_keys(marts[t.parent], t.field) for t in tests])
+    marts = StarInputs(spark, source_dir).marts(name for t in tests for name in (t.model, t.parent))
     return _union([
-        Q.orphan_values(marts[t.model], t.column, marts[t.parent], t.field, keys=k)
-        .select(F.lit(t.model).alias("model"), F.lit(t.column).alias("column"), "value",
-                F.col("child_rows").cast("bigint"))
-        for t, k in zip(tests, keys)
+        Q.orphan_values(marts[model], [t for t in tests if t.model == model], marts)
+        .select(F.lit(model).alias("model"), "column", "value", F.col("child_rows").cast("bigint"))
+        for model in dict.fromkeys(t.model for t in tests)
     ])

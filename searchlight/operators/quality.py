@@ -15,11 +15,12 @@ sets are broadcast only after a size check.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchlight.session import DEFAULT_BROADCAST_ROWS, broadcast_all_if_small, broadcast_if_small
+from searchlight.session import DEFAULT_BROADCAST_ROWS, broadcast_all_if_small
 
 
 @dataclass(frozen=True)
@@ -87,24 +88,18 @@ def repeated_values(df: DataFrame, value: Column) -> DataFrame:
     )
 
 
-def orphan_values(child: DataFrame, column: str, parent: DataFrame, field: str,
-                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS, keys: DataFrame | None = None) -> DataFrame:
-    """Non-NULL child values absent from the parent: ``(value, child_rows)``.
+def orphan_values(child: DataFrame, tests: list[DataTest], marts: dict[str, DataFrame]) -> DataFrame:
+    """Non-NULL child values absent from their parent: ``(column, value, child_rows)``.
 
-    ``keys`` may pass the parent's distinct keys as ``_pk``, already size-checked.
+    One pass over the child counts the values of every tested column; only
+    these counts meet the parents' keys.
     """
-    if keys is None:
-        keys, _ = broadcast_if_small(parent_keys(parent, field), broadcast_rows)
-    return (
-        child.select(F.col(column).alias("_ck")).where(F.col("_ck").isNotNull())
-        .join(keys, F.col("_ck") == F.col("_pk"), "left_anti")
-        .groupBy(F.col("_ck").cast("string").alias("value")).agg(F.count(F.lit(1)).alias("child_rows"))
-    )
-
-
-def parent_keys(parent: DataFrame, field: str) -> DataFrame:
-    """Distinct parent key values as ``_pk``."""
-    return parent.select(F.col(field).alias("_pk")).distinct()
+    values = F.array(*[F.struct(F.lit(t.column).alias("column"), F.col(t.column).cast("string").alias("value")) for t in tests])
+    counts = child.select(F.explode(values).alias("v")).select("v.*").where(F.col("value").isNotNull()) \
+        .groupBy("column", "value").agg(F.count(F.lit(1)).alias("child_rows"))
+    keys = [marts[t.parent].select(F.lit(t.column).alias("column"), F.col(t.field).cast("string").alias("value"))
+            for t in tests]
+    return counts.join(reduce(DataFrame.unionByName, keys), ["column", "value"], "left_anti")
 
 
 def relationship_failures(child: DataFrame, tests: list[DataTest], marts: dict[str, DataFrame],
