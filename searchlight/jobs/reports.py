@@ -178,3 +178,22 @@ def deprivation_stop_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Eligible stops per deprivation decile and month of the stop."""
     s = _in(spark, source_dir)
     return R.deprivation_stop_trend(s.fact_stop_search(), s.fact_imd())
+
+
+def area_adjusted_disparity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stops of each broad ethnic group against those expected from where its people live."""
+    s = _in(spark, source_dir)
+    d = s.dimensions()
+    return R.area_adjusted_disparity(s.fact_stop_search(), d["sde_dim_ss"], s.fact_demographics(), d["sde_dim_demo"])
+
+
+def district_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stops, residents, stop rate and deprivation of every local authority district."""
+    s = _in(spark, source_dir)
+    return R.district_profile(s.fact_lsoa(), s.fact_stop_search(), s.stg_demographics(), s.fact_imd(),
+                              s.raw.area_code_lookup)
+
+
+def ethnicity_crosswalk_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether ethnicity ids still agree between stops, broad groups and census labels."""
+    return R.ethnicity_crosswalk_check(_in(spark, source_dir).dimensions()["sde_dim_demo"])

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from searchlight.functions.labels import CENSUS_LABEL_IDS
 from searchlight.operators.ranking import spearman
 from searchlight.operators.spatial import area_index, point_areas
 from searchlight.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small, cut_lineage
@@ -526,6 +527,72 @@ def deprivation_stop_trend(fact: DataFrame, fact_imd: DataFrame) -> DataFrame:
         F.sum("stops").cast("bigint").alias("stops"))
 
 
+def area_adjusted_disparity(fact: DataFrame, sde_dim_ss: DataFrame, fact_demographics: DataFrame,
+                            sde_dim_demo: DataFrame) -> DataFrame:
+    """Stops of each broad ethnic group against those expected if all residents of an area were stopped alike.
+
+    A group's expected stops in an area are the area's stops times the group's
+    share of its residents. Areas without residents take no part.
+    """
+    def per_area(rows: DataFrame, dim: DataFrame, **sums: Column) -> DataFrame:
+        groups, _ = broadcast_if_small(dim.where(F.col("broad_sde").isNotNull()).select("sde_id", "broad_sde"))
+        return rows.join(groups, "sde_id").select("lsoa_code", "broad_sde", *[c.alias(n) for n, c in sums.items()])
+
+    stops = per_area(fact.groupBy("lsoa_code", "sde_id").agg(_count().alias("n")), sde_dim_ss, stops=F.col("n"), residents=F.lit(0))
+    people = per_area(fact_demographics, sde_dim_demo, stops=F.lit(0), residents=F.coalesce("pop_count", F.lit(0)))
+    both = stops.unionByName(people).groupBy("lsoa_code", "broad_sde").agg(
+        F.sum("stops").alias("stops"), F.sum("residents").alias("residents"))
+    area = Window.partitionBy("lsoa_code")  # one row per broad group
+    shared = both.withColumns({"_stops": F.sum("stops").over(area), "_residents": F.sum("residents").over(area)}) \
+        .where("_residents > 0")
+    return shared.groupBy("broad_sde").agg(
+        F.sum("stops").cast("bigint").alias("stops"),
+        F.sum(F.col("_stops") * F.col("residents") / F.col("_residents")).alias("expected_stops"),
+    ).withColumn("ratio", F.when(F.col("expected_stops") != 0, F.col("stops") / F.col("expected_stops")))
+
+
+def district_profile(fact_lsoa: DataFrame, fact: DataFrame, stg_demographics: DataFrame, fact_imd: DataFrame,
+                     lookup: DataFrame) -> DataFrame:
+    """Stops, residents and deprivation of local authority districts, summed over their areas.
+
+    Stops and residents count only in areas with a boundary, since no stop can
+    be placed in the others.
+    """
+    links = lookup.where(F.col("LAD22CD").isNotNull()).select(
+        F.col("LAD22CD").alias("lad_code"), F.col("LAD22NM").alias("lad_name"), F.col("LSOA21CD").alias("lsoa_code"))
+    names = links.groupBy("lad_code").agg(F.min("lad_name").alias("lad_name"))
+    mapped = fact_lsoa.where("rings > 0").select("lsoa_code").distinct()
+    people = stg_demographics.groupBy("lsoa_code").agg(F.sum("pop_count").alias("people"))
+    counted = mapped.join(_area_counts(fact, "lsoa_code"), "lsoa_code", "left").join(people, "lsoa_code", "left") \
+        .withColumn("mapped", F.lit(1))
+    deprived = fact_imd.groupBy(F.col("lsoa21cd").alias("lsoa_code")).agg(
+        F.max(F.when(F.col("imd_decile") == 1, 1.0).otherwise(0.0)).alias("deprived"))
+    return links.select("lad_code", "lsoa_code").distinct() \
+        .join(counted, "lsoa_code", "left").join(deprived, "lsoa_code", "left").groupBy("lad_code").agg(
+            F.count("lsoa_code").cast("bigint").alias("areas"), F.count("mapped").cast("bigint").alias("mapped_areas"),
+            F.coalesce(F.sum("stops"), F.lit(0)).cast("bigint").alias("stops"),
+            F.sum("people").cast("bigint").alias("population"), F.avg("deprived").alias("most_deprived_share"),
+        ).join(names, "lad_code").select(
+            "lad_code", "lad_name", "areas", "mapped_areas", "stops", "population",
+            F.when(F.col("population") != 0, F.col("stops") * 1000.0 / F.col("population")).alias("stops_per_1000"),
+            "most_deprived_share")
+
+
+def ethnicity_crosswalk_check(sde_dim_demo: DataFrame, crosswalk: dict[str, int] = CENSUS_LABEL_IDS) -> DataFrame:
+    """Whether each ethnicity id means the same group in the stops, the broad groups and the census labels.
+
+    Ids follow the order of the labels found in the stops, so one new label
+    shifts them all. The group that a text names is its leading run of letters.
+    """
+    census = sde_dim_demo.sparkSession.createDataFrame(
+        [(number, label) for label, number in crosswalk.items()], "sde_id bigint, census_label string")
+    ids = sde_dim_demo.select(F.col("sde_id").cast("bigint"), "sde", "broad_sde")
+    group = lambda text: F.lower(F.regexp_extract(text, r"^\p{L}*", 0))
+    same = (group("sde") == group("broad_sde")) & F.coalesce(group("census_label") == group("broad_sde"), F.lit(True))
+    return ids.join(census, "sde_id", "full").withColumn("aligned", F.coalesce(same, F.lit(False))).select(
+        "sde_id", "sde", "broad_sde", "census_label", "aligned")
+
+
 ARREST_RATE_BY_ETHNICITY_SQL = f"""
 WITH a AS (
     SELECT ode, count(*) AS searches, count(*) FILTER (WHERE trim(outcome, ' ') = 'Arrest') AS arrests,

@@ -76,6 +76,30 @@ def test_age_and_gender_keep_missing_values(star):
            [("east", "18-24", "Male", 3), ("east", "18-24", "Female", 1), ("east", None, "Male", 1), ("west", "over 34", None, 1)])
 
 
+def test_expected_stops_follow_the_residents_of_each_area(star):
+    # Only A has both stops and residents: two stops, 1000 White and 500 Black residents. B and C have no residents.
+    expect(reports.area_adjusted_disparity(star["fact"], star["sde_dim"], star["population"], star["sde_dim"]),
+           [("White", 1, 1.333333, 0.75), ("Black", 1, 0.666667, 1.5), ("Asian", 0, 0.0, None)])
+
+
+def test_districts_count_mapped_areas_once(spark, star):
+    # C has no boundary, so its stop does not count; X is in no table but the lookup.
+    rings = spark.createDataFrame([("A", 1), ("B", 2), ("C", 0), ("D", 1)], "lsoa_code string, rings int")
+    links = spark.createDataFrame([("A", "L1", "Upton"), ("A", "L1", "Upton"), ("C", "L1", "Old Upton"), ("B", "L2", "Weston"),
+                                   ("D", "L2", "Weston"), ("X", "L3", "Easton")], "LSOA21CD string, LAD22CD string, LAD22NM string")
+    expect(reports.district_profile(rings, star["fact"], star["population"], star["fact_imd"], links),
+           [("L1", "Old Upton", 2, 1, 3, 1500, 2.0, 1.0), ("L2", "Weston", 2, 2, 2, 1107, 1.806685, 0.5),
+            ("L3", "Easton", 1, 0, 0, None, None, None)])
+
+
+def test_shifted_ethnicity_ids_are_noticed(spark):
+    ids = spark.createDataFrame([("White - Irish", 1, "White"), ("Asian/Asian British", 2, "White"), ("Black - Any", 3, "Black"),
+                                 ("Mixed - Any", 9, None)], "sde string, sde_id int, broad_sde string")
+    census = {"White: Irish": 1, "Asian, Asian British": 3, "Other groups": 7}
+    got = {r["sde_id"]: (r["census_label"], r["aligned"]) for r in reports.ethnicity_crosswalk_check(ids, census).collect()}
+    assert got == {1: ("White: Irish", True), 2: (None, False), 3: ("Asian, Asian British", False), 7: ("Other groups", False), 9: (None, False)}
+
+
 def test_location_quality(spark):
     square = lambda x: [[(x, 0.0), (x, 2.0), (x + 2, 2.0), (x + 2, 0.0), (x, 0.0)]]
     areas = spark.createDataFrame([("A", square(0.0)), ("B", square(1.0))], f"lsoa_code string, lsoa_polygon {RINGS_TYPE}")
