@@ -4,6 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+from pyspark.sql import DataFrame
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "4m"
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, whose session from now on sends texts to Python in batches of about ``BATCH_BYTES``.
+
+    Spark's default counts rows only, and 10,000 long texts fill hundreds of
+    megabytes in the executor and in its Python worker. A limit that the
+    session already has stands.
+    """
+    conf = docs.sparkSession.conf
+    if conf.get(BATCH_BYTES_SETTING, None) is None:
+        conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return docs
+
 
 def text_blocks(texts: Iterable[str | None], chars: int = 1_000_000) -> Iterator[list[str]]:
     """Whole texts in runs of about ``chars`` characters, so that working memory stays bounded.

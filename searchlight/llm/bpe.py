@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlight.llm.blocks import WordTable
+from searchlight.llm.blocks import WordTable, in_small_batches
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Pieces longer than this are merged through a heap: rescanning all pairs
@@ -134,10 +134,10 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     """``docs`` with ``token_ids`` (binary) and ``n_tokens``."""
     spark = docs.sparkSession
     encode = encoder(spark, read_ranks(spark, ranks_path))
-    return docs.withColumn("token_ids", encode("text")).withColumn("n_tokens", token_count(F.col("token_ids")))
+    return in_small_batches(docs).withColumn("token_ids", encode("text")).withColumn("n_tokens", token_count(F.col("token_ids")))
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """``encoded`` with ``decoded``, the bytes its ``token_ids`` stand for."""
     spark = encoded.sparkSession
-    return encoded.withColumn("decoded", decoder(spark, read_ranks(spark, ranks_path))("token_ids"))
+    return in_small_batches(encoded).withColumn("decoded", decoder(spark, read_ranks(spark, ranks_path))("token_ids"))

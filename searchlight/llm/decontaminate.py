@@ -34,7 +34,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchlight.llm.blocks import text_blocks
+from searchlight.llm.blocks import in_small_batches, text_blocks
 
 MAX_EDITS = 0.2       # share of an item's words
 MIN_WORDS = 8
@@ -238,7 +238,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         found.append(searcher(Benchmark([(r["item_id"], r["text"]) for r in own.distinct().collect()]))("text"))
-    return docs.withColumn("benchmark_hits", reduce(F.concat, found) if len(found) > 1 else found[0])
+    return in_small_batches(docs).withColumn("benchmark_hits", reduce(F.concat, found) if len(found) > 1 else found[0])
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchlight.llm.blocks import in_small_batches
 from searchlight.session import cut_lineage
 
 # Families of common languages, by ISO 639-1 code. Any other language is a family of its own.
@@ -129,7 +130,7 @@ def training_sample(labelled: DataFrame, per_language: int) -> DataFrame:
             yield pd.DataFrame(rows, columns=["lang", "groups", "shares"])
 
     vector = F.udf(lambda groups, shares: Vectors.sparse(FEATURES, groups, shares), VectorUDT())
-    return chosen.select("lang", "text").mapInPandas(
+    return in_small_batches(chosen).select("lang", "text").mapInPandas(
         frequencies, "lang string, groups array<int>, shares array<double>").select(
         "lang", vector("groups", "shares").alias("features"))
 
@@ -167,5 +168,5 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     # Otherwise a filter on the prediction would predict a second time.
     predict = predict.asNondeterministic()
-    return docs.withColumn("_language", predict("text")).withColumns(
+    return in_small_batches(docs).withColumn("_language", predict("text")).withColumns(
         {"lang_pred": F.col("_language.lang"), "score": F.col("_language.score")}).drop("_language")

@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchlight.llm.blocks import WordTable, text_blocks
+from searchlight.llm.blocks import WordTable, in_small_batches, text_blocks
 from searchlight.session import cut_lineage
 
 END, START = np.uint64(1), np.uint64(2)
@@ -178,7 +178,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     """
     sc = docs.sparkSession.sparkContext
     # Pairs seen once go no further than the count; every word stays.
-    counts = cut_lineage(count_ngrams(docs.where(training)).where(~F.col("pair") | (F.col("n") > 1)))
+    counts = cut_lineage(count_ngrams(in_small_batches(docs).where(training)).where(~F.col("pair") | (F.col("n") > 1)))
     words = counts.where(~F.col("pair")).select("key", "n")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
     tokens = size["tokens"]

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchlight.llm.blocks import in_small_batches
+
 KINDS = ("email", "ip", "card", "phone", "iban", "local_phone")
 BASE_SCORE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.8, "local_phone": 0.4}
 CONTEXT_BONUS = 0.2
@@ -130,9 +132,10 @@ def redacted(texts: pd.Series) -> pd.Series:
 def find_pii(docs: DataFrame) -> DataFrame:
     """``docs`` with ``pii``: an array of (kind, start, end, score)."""
     spans = F.pandas_udf(pii_spans, "array<struct<kind: string, start: int, end: int, score: double>>")
-    return docs.withColumn("pii", spans("text"))
+    return in_small_batches(docs).withColumn("pii", spans("text"))
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind, and ``n_chars`` counted anew. NULL stays NULL."""
-    return docs.withColumn("text", F.pandas_udf(redacted, "string")("text")).withColumn("n_chars", F.length("text").cast("long"))
+    text = F.pandas_udf(redacted, "string")("text")
+    return in_small_batches(docs).withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))

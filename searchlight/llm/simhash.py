@@ -36,6 +36,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchlight.llm.blocks import in_small_batches
 from searchlight.session import broadcast_if_small, cut_lineage
 
 BITS = 64
@@ -253,7 +254,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, parts: int =
 
 def grouped(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
     """``(doc_id, text_hash, fp, first)`` of every row; ``first`` is the smallest (no_id, doc_id, text_hash) it is linked to."""
-    marked = cut_lineage(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprints(words)("text").alias("fp")))
+    marked = cut_lineage(in_small_batches(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprints(words)("text").alias("fp")))
     parts = marked.count() // ROWS_PER_FILE + 1
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     prints = saved(marked.groupBy("fp").agg(F.min(row).alias("first")), parts)

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchlight.llm.blocks import text_blocks
+from searchlight.llm.blocks import in_small_batches, text_blocks
 
 WORD_MARK = "▁"
 ZIPF_SHIFT = 2.7
@@ -91,5 +91,5 @@ def count_tokens(docs: DataFrame, pieces_path: str) -> DataFrame:
                 rows += [(len(words), sum(map(known.__getitem__, words))) for words in split]
             yield pd.DataFrame(rows, columns=["n_words", "n_tokens"])
 
-    return docs.withColumn("_counts", counts("text")).withColumns(
+    return in_small_batches(docs).withColumn("_counts", counts("text")).withColumns(
         {"n_words": F.col("_counts.n_words"), "n_tokens": F.col("_counts.n_tokens")}).drop("_counts")

@@ -9,8 +9,8 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from searchlight.llm import (bpe, chat, decontaminate, jobs, language, ngram_model, pii, quality, sharding, simhash,
-                             token_counts)
+from searchlight.llm import (blocks, bpe, chat, decontaminate, jobs, language, ngram_model, pii, quality, sharding,
+                             simhash, token_counts)
 from tests.llm import plain
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, n_tokens string, component_id string"
@@ -232,3 +232,17 @@ def test_held_out_texts_get_their_language(spark, odd, empty):
     rows = texts(language.identify(odd, model))
     assert all((r["lang_pred"] == "und") == (not any(c.isalpha() for c in plain.ODD_TEXTS[i] or "")) for i, r in rows.items())
     assert language.identify(odd, language.train(empty)).where("lang_pred != 'und'").count() == 0
+
+
+def test_texts_travel_in_small_batches_unless_the_session_has_a_limit(spark):
+    docs = spark.range(1)
+    before = spark.conf.get(blocks.BATCH_BYTES_SETTING, None)
+    try:
+        spark.conf.unset(blocks.BATCH_BYTES_SETTING)
+        blocks.in_small_batches(docs)
+        assert spark.conf.get(blocks.BATCH_BYTES_SETTING) == blocks.BATCH_BYTES
+        spark.conf.set(blocks.BATCH_BYTES_SETTING, "1m")
+        blocks.in_small_batches(docs)
+        assert spark.conf.get(blocks.BATCH_BYTES_SETTING) == "1m"
+    finally:
+        spark.conf.set(blocks.BATCH_BYTES_SETTING, before or blocks.BATCH_BYTES)
