@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlight.operators import incremental as inc
-from searchlight.plans import ingest, loads
+from searchlight.plans import ingest, loads, repair
 from searchlight.session import fresh_dir
 from searchlight.sources import boundary, landed
 from searchlight.sources.tables import RAW_TABLES, RawTables
@@ -59,6 +59,12 @@ def ledger_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return inc.ledger_audit(raw.stop_records, raw.load_ledger, ENDPOINT)
 
 
+def load_state_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Undo repeated batch loads and make the ledger agree with the data; both tables are written to a fresh folder."""
+    raw = RawTables(spark, source_dir)
+    return repair.repair_load_state(raw.stop_records, raw.load_ledger, ENDPOINT, fresh_dir(spark, "repaired"))
+
+
 def stop_store(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> ingest.RawStopStore:
     """The raw stop table: the stored rows of ``source_dir`` and what was loaded into ``warehouse`` since.
 
