@@ -6,10 +6,10 @@ level after level until one is missing, which gives the count to within a
 factor of two. The probability of a word is a mixture of its share among the
 words that followed its predecessor and its smoothed share among all words.
 
-The filter has a bounded size at any corpus size: only what makes up at least
-``MIN_SHARE`` of all tokens is stored, and there can be no more than
-1 / ``MIN_SHARE`` such words, and as many pairs. Pairs seen only once are left
-to the smoothing.
+The filter holds every counted word and pair, so it grows with the corpus. It
+consists of segments, each filled from the keys of one range. Readers hold one
+block of segments at a time, of about ``BLOCK_BYTES``, and go through all blocks
+for each run of texts.
 
 Beside the model's score stands an exact unigram score. The most frequent
 words are looked up in each task; the remaining ones are joined with their
@@ -28,6 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,13 +36,14 @@ from searchlight.llm.blocks import WordTable, in_small_batches, text_blocks
 from searchlight.session import cut_lineage
 
 END, START = np.uint64(1), np.uint64(2)
-MIN_SHARE = 2.0 ** -26
 PAIR_WEIGHT = 0.1          # weight of the pair estimate in the mixture
 FREQUENT_WORDS = 200_000   # words whose exact counts every task holds
-SEGMENT_BITS = 1 << 19     # the filter is built and stored in segments of this size
+SEGMENT_TEXT = 500_000     # bytes of training text for each segment of the filter
+BLOCK_BYTES = 32_000_000   # segments of the filter that a reader holds at once
 BITS_PER_ENTRY = 12
 HASHES = 4
 TOKENS_AT_ONCE = 3_000_000
+CHARS_AT_ONCE = 4_000_000  # characters scored in one pass over the filter
 ODD = 0x9E3779B97F4A7C15
 
 
@@ -76,8 +78,16 @@ def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
-def count_ngrams(texts: DataFrame) -> DataFrame:
-    """``(pair, key, n)``: counts of words (``pair`` false) and of neighbouring words (true)."""
+def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
+    """The segment of each key. Larger keys are in later segments."""
+    return ((keys >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
+
+
+def count_ngrams(texts: DataFrame, segments: int) -> DataFrame:
+    """``(segment, pair, keys, counts)``: words (``pair`` false) and neighbouring words (true) with their counts.
+
+    A row packs the keys that a run of texts has in one segment. A key can be in several rows.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens = Tokens()
@@ -89,8 +99,13 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
                 if keys:
                     key, n = np.unique(np.concatenate(keys), return_counts=True)
                     keys.clear()
-                    for at in range(0, len(key), 200_000):
-                        yield pd.DataFrame({"pair": pair, "key": key[at:at + 200_000].view(np.int64), "n": n[at:at + 200_000]})
+                    n = n.astype(np.uint32)
+                    found, starts = np.unique(segment_of(key, segments), return_index=True)
+                    ranges = list(zip(found.tolist(), starts.tolist(), [*starts[1:].tolist(), len(key)]))
+                    for at in range(0, len(ranges), 200):
+                        yield pd.DataFrame(
+                            [(segment, pair, key[a:b].tobytes(), n[a:b].tobytes()) for segment, a, b in ranges[at:at + 200]],
+                            columns=["segment", "pair", "keys", "counts"])
 
         for batch in batches:
             for block in text_blocks(batch["text"]):
@@ -101,68 +116,106 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
                     yield from counted()
         yield from counted()
 
-    return texts.select("text").mapInPandas(count, "pair boolean, key long, n long") \
-        .groupBy("pair", "key").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInPandas(count, "segment long, pair boolean, keys binary, counts binary")
+
 
+def total_counts(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of packed rows, and how often each was counted in all of them."""
+    keys = np.frombuffer(b"".join(rows["keys"]), np.uint64)
+    order = np.argsort(keys)
+    keys, counts = keys[order], np.frombuffer(b"".join(rows["counts"]), np.uint32)[order].astype(np.int64)
+    starts = np.flatnonzero(np.concatenate((np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1])))
+    return keys[starts], np.add.reduceat(counts, starts) if len(starts) else counts
 
-def filter_places(key: np.ndarray, level: int, hash_number: int, segments: int) -> np.ndarray:
-    """The filter bit of each key at a level, for one of the hash functions. A key's bits share a segment."""
+
+def filter_places(keys: np.ndarray, level: int, hash_number: int, bits: np.ndarray | np.uint64) -> np.ndarray:
+    """The bit of each key at a level, for one of the hash functions, in a segment of so many ``bits``."""
     salt = np.uint64((level * HASHES + hash_number) * ODD % (1 << 64))
-    mixed = (key ^ salt) * np.uint64(0xD6E8FEB86659FD93)
-    return (key % np.uint64(segments)) * np.uint64(SEGMENT_BITS) + (mixed >> np.uint64(45))
+    mixed = (keys ^ salt) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed >> np.uint64(32)) * bits >> np.uint64(32)
 
 
-def build_filter(counts: DataFrame) -> np.ndarray:
-    """The filter over ``(key, n)`` as packed bits. Segments are filled in parallel."""
-    levels = (F.floor(F.log2(F.col("n").cast("double")) + 1e-9) + 1).cast("int")
-    entries = counts.select("key", levels.alias("levels"))
-    total = entries.agg(F.coalesce(F.sum("levels"), F.lit(0))).first()[0]
-    segments = int(total * BITS_PER_ENTRY // SEGMENT_BITS + 1)
+def fill_segment(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """The packed bits of a segment that holds these keys."""
+    levels = np.frexp(counts.astype(np.float64))[1]  # 1 + floor(log2 count)
+    bits = np.zeros((int(levels.sum()) * BITS_PER_ENTRY // 8 + 1) * 8, np.uint8)
+    for level in range(1, int(levels.max()) + 1):
+        for hash_number in range(HASHES):
+            bits[filter_places(keys[levels >= level], level, hash_number, np.uint64(len(bits)))] = 1
+    return np.packbits(bits).tobytes()
 
-    def fill(rows: pd.DataFrame) -> pd.DataFrame:
-        key, levels = rows["key"].to_numpy().view(np.uint64), rows["levels"].to_numpy()
-        bits = np.zeros(SEGMENT_BITS, np.uint8)
-        for level in range(1, int(levels.max()) + 1):
-            for hash_number in range(HASHES):
-                bits[filter_places(key[levels >= level], level, hash_number, segments) % np.uint64(SEGMENT_BITS)] = 1
-        return pd.DataFrame({"segment": [rows["segment"].iloc[0]], "bits": [np.packbits(bits).tobytes()]})
-
-    # pmod of the signed key would differ from the unsigned remainder that readers use.
-    unsigned = F.pmod(F.pmod("key", F.lit(segments)) + F.when(F.col("key") < 0, F.lit((1 << 64) % segments)).otherwise(0),
-                      F.lit(segments))
-    parts = entries.withColumn("segment", unsigned).groupBy("segment").applyInPandas(fill, "segment long, bits binary")
-    packed = np.zeros(segments * SEGMENT_BITS // 8, np.uint8)
-    for row in parts.toLocalIterator():
-        packed[row["segment"] * SEGMENT_BITS // 8:(row["segment"] + 1) * SEGMENT_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
-    return packed
-
-
-def read_counts(packed: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Estimated counts: probe one level after the other until a bit is missing."""
-    segments = len(packed) * 8 // SEGMENT_BITS
+
+def build_segments(counted: DataFrame) -> DataFrame:
+    """``(segment, bits, key, n)``: each segment of the filter, and its words with their exact counts."""
+
+    def build(rows: pd.DataFrame) -> pd.DataFrame:
+        words, n = total_counts(rows[~rows["pair"]])
+        pairs, n_pairs = total_counts(rows[rows["pair"]])
+        bits = fill_segment(np.concatenate((words, pairs)), np.concatenate((n, n_pairs)))
+        return pd.DataFrame({"segment": [rows["segment"].iloc[0]], "bits": [bits], "key": [words.view(np.int64)], "n": [n]})
+
+    return counted.groupBy("segment").applyInPandas(build, "segment long, bits binary, key array<long>, n array<long>")
+
+
+def filter_blocks(filled: Iterator[tuple[int, bytes]], segments: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Segments joined to blocks: where each segment starts, its bits (0 if it is in another block), and the packed bits."""
+
+    def joined() -> tuple[np.ndarray, ...]:
+        starts, bits = np.zeros(segments, np.uint64), np.zeros(segments, np.uint64)
+        numbers, lengths = [number for number, _ in held], np.array([len(packed) * 8 for _, packed in held])
+        starts[numbers], bits[numbers] = np.cumsum(lengths) - lengths, lengths
+        return starts, bits, np.frombuffer(b"".join(packed for _, packed in held), np.uint8)
+
+    held: list[tuple[int, bytes]] = []
+    size = 0
+    for number, packed in filled:
+        held.append((number, packed))
+        size += len(packed)
+        if size >= BLOCK_BYTES:
+            yield joined()
+            held, size = [], 0
+    if held:
+        yield joined()
+
+
+def one_by_one(blocks: list[Broadcast]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The values of ``blocks``. ``Broadcast.value`` would keep each in memory for as long as the worker lives."""
+    for block in blocks:
+        path = getattr(block, "_path", None)
+        yield block.load_from_path(path) if path else block.value
+
+
+def read_counts(blocks: Iterator[tuple[np.ndarray, ...]], keys: np.ndarray, segments: int) -> np.ndarray:
+    """Estimated counts: in the block of each key, probe one level after the other until a bit is missing."""
     level = np.zeros(len(keys), np.int64)
-    alive, tried = np.arange(len(keys)), 0
-    while len(alive):
-        level[alive] = tried
-        tried += 1
-        for hash_number in range(HASHES):
-            place = filter_places(keys[alive], tried, hash_number, segments)
-            alive = alive[(packed[place >> np.uint64(3)] >> (~place & np.uint64(7)).astype(np.uint8)) & np.uint8(1) > 0]
+    segment = segment_of(keys, segments)
+    for starts, bits, packed in blocks:
+        alive, tried = np.flatnonzero(bits[segment]), 0
+        own = segment[alive]
+        key, start, size = keys[alive], starts[own], bits[own]
+        while len(alive):
+            level[alive] = tried
+            tried += 1
+            for hash_number in range(HASHES):
+                place = start + filter_places(key, tried, hash_number, size)
+                hit = (packed[place >> np.uint64(3)] >> (~place & np.uint64(7)).astype(np.uint8)) & np.uint8(1) > 0
+                alive, key, start, size = alive[hit], key[hit], start[hit], size[hit]
     return np.where(level <= 1, level, np.exp2(level - 1) * math.sqrt(2))
 
 
 def score_block(hashes: np.ndarray, ends: np.ndarray, known: np.ndarray, logs: np.ndarray,
-                packed: np.ndarray, whole: float) -> pd.DataFrame:
+                blocks: Iterator[tuple[np.ndarray, ...]], segments: int, whole: float) -> pd.DataFrame:
     """Scores of some texts. ``rest`` holds the tokens whose exact counts are not at hand."""
     starts = np.concatenate(([0], ends[:-1]))
     place = np.searchsorted(known, hashes)
     found = np.append(known, START)[place] == hashes
     base = np.where(found, np.append(logs, 0.0)[place], 0.0)
     distinct, back = np.unique(hashes, return_inverse=True)
-    single = read_counts(packed, distinct)[back]
+    pairs = pair_keys(predecessors(hashes, ends), hashes)
+    counts = read_counts(blocks, np.concatenate((distinct, pairs)), segments)
+    single, pair = counts[:len(distinct)][back], counts[len(distinct):]
     context = np.roll(single, 1)
     context[starts] = single[ends[0] - 1]  # texts begin as often as they end
-    pair = read_counts(packed, pair_keys(predecessors(hashes, ends), hashes))
     share = np.minimum(pair / np.maximum(context, 1.0), 1.0)
     model = np.log10(PAIR_WEIGHT * share + (1 - PAIR_WEIGHT) * (single + 0.5) / whole)
     return pd.DataFrame({
@@ -177,9 +230,10 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     The model is learned from the rows for which ``training`` holds.
     """
     sc = docs.sparkSession.sparkContext
-    # Pairs seen once go no further than the count; every word stays.
-    counts = cut_lineage(count_ngrams(in_small_batches(docs).where(training)).where(~F.col("pair") | (F.col("n") > 1)))
-    words = counts.where(~F.col("pair")).select("key", "n")
+    learned = in_small_batches(docs).where(training)
+    segments = (learned.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SEGMENT_TEXT + 1
+    filled = cut_lineage(build_segments(count_ngrams(learned, segments)))
+    words = filled.select(F.inline(F.arrays_zip("key", "n")))
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
     tokens = size["tokens"]
     whole = tokens + 0.5 * (size["distinct"] + 1)
@@ -187,14 +241,15 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     keys = frequent["key"].to_numpy("int64").view(np.uint64)
     order = np.argsort(keys)
     exact = sc.broadcast((keys[order], np.log10((frequent["n"].to_numpy("float64")[order] + 0.5) / whole)))
-    packed = sc.broadcast(build_filter(counts.where(F.col("n") >= MIN_SHARE * tokens)))
+    blocks = [sc.broadcast(block) for block in filter_blocks(filled.select("segment", "bits").toLocalIterator(), segments)]
 
     @F.pandas_udf("n_tokens long, n_known long, base_score double, score double, rest array<long>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         split = Tokens()
         known, logs = exact.value
         for texts in batches:
-            yield pd.concat([score_block(*split(block), known, logs, packed.value, whole) for block in text_blocks(texts)])
+            yield pd.concat([score_block(*split(block), known, logs, one_by_one(blocks), segments, whole)
+                             for block in text_blocks(texts, CHARS_AT_ONCE)])
 
     scored = cut_lineage(docs.select("doc_id", score("text").alias("s"))
                          .select("doc_id", "s.*").withColumn("row", F.monotonically_increasing_id()))

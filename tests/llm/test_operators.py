@@ -142,14 +142,32 @@ def test_scores(odd, empty):
     assert ngram_model.score_documents(empty, training).count() == 0
 
 
-def test_filter_counts_are_right_to_a_factor_of_two(spark):
+@pytest.mark.parametrize("block_bytes", [1, 2000, 1 << 30])
+def test_filter_counts_are_right_to_a_factor_of_two(monkeypatch, block_bytes):
+    monkeypatch.setattr(ngram_model, "BLOCK_BYTES", block_bytes)
     rows = [(random.Random(n).getrandbits(63) - (1 << 62), n % 90 + 1) for n in range(3000)]
-    packed = ngram_model.build_filter(spark.createDataFrame(rows, "key long, n long"))
-    got = ngram_model.read_counts(packed, np.array([k for k, _ in rows]).view(np.uint64))
+    keys, counts = np.array([k for k, _ in rows]).view(np.uint64), np.array([n for _, n in rows])
+    own = ngram_model.segment_of(keys, 7)
+    filled = [(s, ngram_model.fill_segment(keys[own == s], counts[own == s])) for s in set(own.tolist())]
+    read = lambda asked: ngram_model.read_counts(ngram_model.filter_blocks(filled, 7), asked, 7)
+    got = read(keys)
     assert all(g >= n / 2 for g, (_, n) in zip(got, rows))
     assert np.mean([g > 2 * n for g, (_, n) in zip(got, rows)]) < 0.05
     unseen = np.random.default_rng(1).integers(0, 1 << 63, 3000).astype(np.uint64)
-    assert np.mean(ngram_model.read_counts(packed, unseen) > 0) < 0.03
+    assert np.mean(read(unseen) > 0) < 0.03
+
+
+def test_pairs_seen_once_count_however_the_filter_is_split(spark, monkeypatch):
+    words = [f"w{n}" for n in range(2000)]
+    docs = spark.createDataFrame([(0, " ".join(words)), (1, " ".join(words[::-1]))], "doc_id long, text string")
+    # Under the model each word has count 1, and in the learned order each pair too; the end token as well.
+    smoothed = (1 - ngram_model.PAIR_WEIGHT) * 1.5 / (2001 + 0.5 * 2002)
+    want = [2001 * math.log10(ngram_model.PAIR_WEIGHT + smoothed), 2001 * math.log10(smoothed)]
+    for segment_text, block_bytes in ((500_000, 32_000_000), (1000, 1)):
+        monkeypatch.setattr(ngram_model, "SEGMENT_TEXT", segment_text)
+        monkeypatch.setattr(ngram_model, "BLOCK_BYTES", block_bytes)
+        got = texts(ngram_model.score_documents(docs, F.col("doc_id") == 0))
+        assert [got[0]["score"], got[1]["score"]] == pytest.approx(want, rel=0.02)
 
 
 def test_conversations_come_back(spark):
