@@ -1,17 +1,18 @@
 """Benchmark passages in documents, found by edit distance over words.
 
-A document holds a benchmark item if some window of as many words as the item
-can be turned into it by inserting, deleting or replacing at most a fifth of
-its words. Words are compared in lower case without ASCII punctuation.
+A document holds a benchmark item if some run of its words can be turned into
+the item by inserting, deleting or replacing at most a fifth of the item's
+words. Words are compared in lower case without ASCII punctuation.
 
-Edit distance has no direct hash. Each window therefore takes a random walk:
+Edit distance has no direct hash. Each window, which begins at some word and has
+room for a copy with the most words added, therefore takes a random walk:
 at every step the current word is written down, and a coin tossed for this step
 and word decides whether to move on (the CGK embedding). Two similar windows
 soon walk in step again, so their written words differ in few places. A few
 places, drawn anew for every walk, form the key under which windows meet
 items. The number of walks follows from the wanted recall, measured on edited
-copies of the items themselves. Each meeting is then checked by exact edit
-distance.
+copies of the items themselves. Each meeting is then checked by the exact edit
+distance between the item and the beginning of the window that is closest to it.
 
 Before that, windows are passed over that cannot match: each edit destroys at
 most three runs of three words, so a match has to keep a certain number of the
@@ -40,7 +41,7 @@ MAX_EDITS = 0.2       # share of an item's words
 MIN_WORDS = 8
 RECALL = 0.99         # chance that a window with the most edits allowed meets its item
 KEY_PLACES = 2        # embedded places that form a key
-MOST_WALKS = 64
+MOST_WALKS = 256
 TRIAL_COPIES = 100
 SPREAD = np.uint64(0x9E3779B97F4A7C15)  # an odd factor that turns small word ids into 64-bit ones
 WINDOWS_AT_ONCE = 20_000
@@ -57,22 +58,39 @@ def allowed_edits(length: int) -> int:
     return int(MAX_EDITS * length + 1e-9)
 
 
-def edit_distance(a: list[int], b: list[int], most: int) -> int:
-    """Edit distance of two word sequences, or ``most`` + 1 if it is larger. Word 0 equals nothing."""
-    if a == b and 0 not in a:
-        return 0
+def prefix_distances(a: list[int], b: list[int], most: int) -> list[int]:
+    """Edit distances of ``a`` and each beginning of ``b``; any that exceeds ``most`` may be given as another such number.
+
+    Word 0 equals nothing.
+    """
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
         # Beyond this band the distance is too large anyway.
         low, high = max(1, i - most), min(len(b), i + most)
+        if low > high + 1:
+            return [most + 1] * len(row)
         corner, row[low - 1] = row[low - 1], i if low == 1 else most + 1
         for j in range(low, high + 1):
             y = b[j - 1]
             cost = corner if x == y and x else 1 + min(corner, row[j], row[j - 1])
             corner, row[j] = row[j], cost
         if min(row[low - 1:high + 1]) > most:
-            return most + 1
-    return min(row[-1], most + 1)
+            return [most + 1] * len(row)
+    return [most + 1] * max(0, len(a) - most) + row[max(0, len(a) - most):]
+
+
+def edit_distance(a: list[int], b: list[int], most: int) -> int:
+    """Edit distance of two word sequences, or ``most`` + 1 if it is larger. Word 0 equals nothing."""
+    return min(prefix_distances(a, b, most)[len(b)], most + 1) if abs(len(a) - len(b)) <= most else most + 1
+
+
+def closest_beginning(item: list[int], window: list[int], most: int) -> tuple[int, int]:
+    """Edit distance and length of the beginning of ``window`` closest to ``item``; of equals, nearest to its length."""
+    if window[:len(item)] == item:
+        return 0, len(item)
+    distances = prefix_distances(item, window, most)
+    length = min(range(len(distances)), key=lambda n: (distances[n], abs(n - len(item))))
+    return distances[length], length
 
 
 class Walks:
@@ -103,20 +121,27 @@ class Walks:
 
 
 def chosen_walks(items: np.ndarray, words: int, recall: float = RECALL) -> Walks:
-    """As many walks as let a share ``recall`` of copies with the most edits allowed meet their item."""
+    """As many walks as let a share ``recall`` of copies with the most edits allowed meet their item.
+
+    That holds for copies with words only removed, only added, and with all kinds of edits.
+    """
     length = items.shape[1]
     rng = np.random.default_rng(length)
     copies = np.resize(items, (TRIAL_COPIES, length))
-    edited = []
-    for copy in copies:
-        changed = list(copy)
-        for _ in range(allowed_edits(length)):
-            at, word, kind = int(rng.integers(len(changed))), int(rng.integers(1, words + 1)), rng.integers(3)
-            changed[at:at + 1] = ([word], [], [changed[at], word])[kind]
-        edited.append((changed + [0] * length)[:length])
     walks = Walks(length, MOST_WALKS)
-    met = np.logical_or.accumulate(walks.keys(copies) == walks.keys(np.array(edited)), axis=0).mean(axis=1)
-    walks.keep(int(np.argmax(met >= min(recall, met[-1]))) + 1)
+    own = walks.keys(copies)
+    needed = 1
+    for kinds in ((0, 1, 2), (1,), (2,)):
+        edited = []
+        for copy in copies:
+            changed = list(copy)
+            for _ in range(allowed_edits(length)):
+                at, word, kind = int(rng.integers(len(changed))), int(rng.integers(1, words + 1)), rng.choice(kinds)
+                changed[at:at + 1] = ([word], [], [changed[at], word])[kind]
+            edited.append((changed + [0] * length)[:length])
+        met = np.logical_or.accumulate(own == walks.keys(np.array(edited)), axis=0).mean(axis=1)
+        needed = max(needed, int(np.argmax(met >= min(recall, met[-1]))) + 1)
+    walks.keep(needed)
     return walks
 
 
@@ -157,7 +182,7 @@ class Benchmark:
         return ((first * 1_000_003 + second) * 1_000_033 + third) & (len(self.marks) - 1)
 
     def windows(self, texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Windows that may match: their length, text numbers, first words and word ids."""
+        """Windows that may match: the items' length, text numbers, first words and word ids (-1 after a text's end)."""
         split = [words_of(text) for text in texts]
         ends = np.cumsum([len(words) for words in split])
         known = self.word_ids.get
@@ -169,19 +194,25 @@ class Benchmark:
             held = self.marks[place] & (ids[:-2] > 0) & (ids[1:-1] > 0) & (ids[2:] > 0)
             runs = np.where(held, place + 1, 0)
             np.cumsum(held, out=shared[1:])
+        runs = np.append(runs, 0)
         for length in self.by_length:
-            least = length - 2 - 3 * allowed_edits(length)
-            starts = np.flatnonzero(shared[length - 2:] - shared[:max(0, len(shared) - length + 2)] >= least)
+            edits = allowed_edits(length)
+            least, width = length - 2 - 3 * edits, length + edits
+            # Words of a copy may have been added or removed, also where the text ends.
+            last = np.minimum(np.arange(len(shared)) + width - 2, len(shared) - 1)
+            starts = np.flatnonzero(shared[last] - shared >= least)
             text = np.searchsorted(ends, starts, side="right")
-            inside = starts + length <= ends[text]
+            inside = starts + length - edits <= np.append(ends, 0)[text]
             starts, text = starts[inside], text[inside]
             # Only runs of items of this length count, and each once, however often a text repeats it.
-            own = runs[starts[:, None] + np.arange(length - 2)]
-            own = np.sort(np.where(np.isin(own, self.runs_of[length]), own, 0), axis=1)
-            varied = (np.diff(own, axis=1, prepend=0) != 0).sum(axis=1) >= least - self.repeats[length]
-            starts, text = starts[varied], text[varied]
+            places = starts[:, None] + np.arange(width)
+            own = runs[np.minimum(places[:, :-2], len(runs) - 1)]
+            own = np.where((places[:, 2:] < ends[text][:, None]) & np.isin(own, self.runs_of[length]), own, 0)
+            varied = (np.diff(np.sort(own, axis=1), axis=1, prepend=0) != 0).sum(axis=1) >= least - self.repeats[length]
+            starts, text, places = starts[varied], text[varied], places[varied]
             if len(starts):
-                yield length, text, starts - np.concatenate(([0], ends))[text], ids[starts[:, None] + np.arange(length)]
+                held = np.where(places < ends[text][:, None], ids[np.minimum(places, len(ids) - 1)], -1)
+                yield length, text, starts - np.concatenate(([0], ends))[text], held
 
     def search(self, texts: Iterable[str | None]) -> list[list[dict]]:
         """For each text the best window of each item that it holds."""
@@ -196,25 +227,27 @@ class Benchmark:
             text, first, ids = map(np.concatenate, zip(*parts))
             for at in range(0, len(ids), WINDOWS_AT_ONCE):
                 block = slice(at, at + WINDOWS_AT_ONCE)
-                for n, item_id, distance in self.matches(length, ids[block]):
-                    key, match = (int(text[at + n]), item_id), (distance, int(first[at + n]), length)
+                for n, item_id, distance, words in self.matches(length, ids[block]):
+                    key, match = (int(text[at + n]), item_id), (distance, int(first[at + n]), words)
                     best[key] = min(best.get(key, match), match)
         hits: list[list[dict]] = [[] for _ in range(size)]
-        for (text_number, item_id), (distance, start, length) in sorted(best.items()):
-            hits[text_number].append({"item_id": item_id, "first_word": start, "n_words": length, "distance": distance})
+        for (text_number, item_id), (distance, start, words) in sorted(best.items()):
+            hits[text_number].append({"item_id": item_id, "first_word": start, "n_words": words, "distance": distance})
         return hits
 
-    def matches(self, length: int, windows: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Row, item and edit distance of the windows that meet an item and are close enough to it."""
+    def matches(self, length: int, windows: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Row, item, edit distance and matching words of the windows that meet an item and are close enough to it."""
         candidates = set()
-        for (keys, meeting), own in zip(self.met[length], self.walks[length].keys(windows)):
+        walked = np.maximum(windows[:, :length], 0)
+        for (keys, meeting), own in zip(self.met[length], self.walks[length].keys(walked)):
             for n in np.flatnonzero(np.isin(own, keys)).tolist():
                 candidates.update((n, item) for item in meeting[int(own[n])])
         for n, item in candidates:
             item_id, words = self.by_length[length][item]
-            distance = edit_distance(windows[n].tolist(), words, allowed_edits(length))
+            window = windows[n]
+            distance, matching = closest_beginning(words, window[window >= 0].tolist(), allowed_edits(length))
             if distance <= allowed_edits(length):
-                yield n, item_id, distance
+                yield n, item_id, distance, matching
 
 
 def searcher(benchmark: Benchmark):

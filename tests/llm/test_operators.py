@@ -237,6 +237,31 @@ def test_benchmark_items_are_found_despite_edits(spark, odd):
     assert decontaminate.drop_contaminated(odd, benchmark.limit(0)).count() == odd.count()
 
 
+@pytest.mark.parametrize("kind", ["removed together", "removed", "added together", "added", "replaced"])
+def test_copies_with_the_most_edits_are_found(kind):
+    rng = random.Random(8)
+    vocabulary = [f"w{n}" for n in range(400)]
+    items = [rng.choices(vocabulary, k=rng.randint(15, 40)) for _ in range(30)]
+    texts, most = [], []
+    for n in range(300):
+        copy = list(items[n % 30])
+        edits = decontaminate.allowed_edits(len(copy))
+        most.append(edits)
+        if kind.endswith("together"):
+            at = rng.randrange(5, len(copy) - edits - 5)
+            copy[at:at + edits * kind.startswith("removed")] = ["new"] * edits * kind.startswith("added")
+        else:
+            for at in sorted(rng.sample(range(len(copy)), edits), reverse=True):
+                copy[at:at + (kind != "added")] = [] if kind == "removed" else ["new"]
+        before, after = rng.choices(vocabulary, k=n % 7), rng.choices(vocabulary, k=n % 3 * 20)
+        texts.append(" ".join(before + copy + after))
+    found = decontaminate.Benchmark([(n, " ".join(item)) for n, item in enumerate(items)]).search(texts)
+    hits = [{h["item_id"]: h for h in own} for own in found]
+    assert np.mean([n % 30 in own for n, own in enumerate(hits)]) >= 0.97
+    assert all(own[n % 30]["distance"] <= most[n] for n, own in enumerate(hits) if n % 30 in own)
+    assert all(h["first_word"] + h["n_words"] <= len(text.split()) for text, own in zip(texts, found) for h in own)
+
+
 def test_held_out_texts_get_their_language(spark, odd, empty):
     common = {"en": "the of and that with this from have which water", "de": "der die und das nicht mit sich auch wird wasser",
               "fr": "les des une dans pour que avec leur cette eau", "es": "los las una por para que con del esta agua"}
