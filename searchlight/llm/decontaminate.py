@@ -18,13 +18,16 @@ Before that, windows are passed over that cannot match: each edit destroys at
 most three runs of three words, so a match has to keep a certain number of the
 items' runs.
 
-NULL and empty texts hold nothing. Items with fewer than ``MIN_WORDS`` words
-are too common to prove anything and are not searched. Equal items are all
-reported.
+Items with fewer than ``EDITED_WORDS`` words are found only as the exact sequence
+of their words. In scripts written without spaces, every character is a word.
+
+NULL and empty texts hold nothing. Equal items are all reported, also those
+without an id.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
@@ -38,7 +41,7 @@ from pyspark.sql import functions as F
 from searchlight.llm.blocks import in_small_batches, text_blocks
 
 MAX_EDITS = 0.2       # share of an item's words
-MIN_WORDS = 8
+EDITED_WORDS = 8      # shorter items have to match word for word
 RECALL = 0.99         # chance that a window with the most edits allowed meets its item
 KEY_PLACES = 2        # embedded places that form a key
 MOST_WALKS = 256
@@ -47,10 +50,14 @@ SPREAD = np.uint64(0x9E3779B97F4A7C15)  # an odd factor that turns small word id
 WINDOWS_AT_ONCE = 20_000
 BLOCK_CHARS = 20_000_000  # benchmark text sent to the workers at once; more is searched in further blocks
 PUNCTUATION = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
+UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 HIT = "array<struct<item_id: long, first_word: int, n_words: int, distance: int>>"
 
 
 def words_of(text: str) -> list[bytes]:
+    if not text.isascii():
+        text = UNSPACED.sub(r" \1 ", text)
     return text.lower().encode().translate(PUNCTUATION).split()
 
 
@@ -145,18 +152,34 @@ def chosen_walks(items: np.ndarray, words: int, recall: float = RECALL) -> Walks
     return walks
 
 
+def sequence_keys(ids: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit key for the ``length`` words from each place on."""
+    keys = np.zeros(max(0, len(ids) - length + 1), np.uint64)
+    for n in range(length):
+        keys = (keys ^ (keys >> np.uint64(29))) * SPREAD + ids[n:n + len(keys)].astype(np.uint64)
+    return keys
+
+
 class Benchmark:
-    """One block of items, ready for the search."""
+    """One block of items, ready for the search.
+
+    An item goes by whether it has an id, and by that id or else its number.
+    """
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int | None, str]]):
         self.word_ids: dict[bytes, int] = {}
-        by_length: dict[int, list[tuple[int, list[int]]]] = defaultdict(list)
-        for item_id, text in items:
-            words = words_of(text or "")
-            if len(words) >= MIN_WORDS:
-                by_length[len(words)].append(
-                    (item_id, [self.word_ids.setdefault(w, len(self.word_ids) + 1) for w in words]))
-        self.by_length = dict(by_length)
+        by_length: dict[int, list[tuple[tuple[bool, int], list[int]]]] = defaultdict(list)
+        for number, (item_id, text) in enumerate(items):
+            if words := words_of(text or ""):
+                by_length[len(words)].append(((item_id is not None, number if item_id is None else item_id),
+                                              [self.word_ids.setdefault(w, len(self.word_ids) + 1) for w in words]))
+        self.by_length = {length: found for length, found in by_length.items() if length >= EDITED_WORDS}
+        self.short: dict[int, tuple[np.ndarray, dict[int, list[tuple[bool, int]]]]] = {}
+        for length in by_length.keys() - self.by_length.keys():
+            meeting = defaultdict(list)
+            for item, ids in by_length[length]:
+                meeting[int(sequence_keys(np.array(ids), length)[0])].append(item)
+            self.short[length] = np.array(sorted(meeting), np.uint64), dict(meeting)
         runs = [run for found in self.by_length.values() for _, ids in found for run in zip(ids, ids[1:], ids[2:])]
         # A run falls on one of these marks. Two runs on one mark let more windows through, never fewer.
         self.marks = np.zeros(1 << max(10, (64 * len(runs)).bit_length()), bool)
@@ -181,12 +204,28 @@ class Benchmark:
     def mark(self, first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
         return ((first * 1_000_003 + second) * 1_000_033 + third) & (len(self.marks) - 1)
 
-    def windows(self, texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Windows that may match: the items' length, text numbers, first words and word ids (-1 after a text's end)."""
+    def split(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The word ids of all texts, 0 for words of no item, and the place after each text's last word."""
         split = [words_of(text) for text in texts]
         ends = np.cumsum([len(words) for words in split])
-        known = self.word_ids.get
-        ids = np.fromiter(map(known, chain.from_iterable(split), repeat(0)), np.int64, int(ends[-1]))
+        return np.fromiter(map(self.word_ids.get, chain.from_iterable(split), repeat(0)), np.int64, int(ends[-1])), ends
+
+    def short_items(self, ids: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, tuple[bool, int], int, int]]:
+        """Text number, item, first word and length of the first place of each short item in each text."""
+        for length, (keys, meeting) in self.short.items():
+            own = sequence_keys(ids, length)
+            item = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+            starts = np.flatnonzero(keys[item] == own)
+            text = np.searchsorted(ends, starts, side="right")
+            inside = starts + length <= ends[text]
+            starts, text = starts[inside], text[inside]
+            _, firsts = np.unique(text * len(keys) + item[starts], return_index=True)
+            for start, number in zip(starts[firsts].tolist(), text[firsts].tolist()):
+                for found in meeting[int(own[start])]:
+                    yield number, found, start - (int(ends[number - 1]) if number else 0), length
+
+    def windows(self, ids: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Windows that may match: the items' length, text numbers, first words and word ids (-1 after a text's end)."""
         runs = np.zeros(max(0, len(ids) - 2), np.int64)
         shared = np.zeros(len(runs) + 1, np.int64)  # runs of the benchmark before each word
         if len(runs):
@@ -217,25 +256,29 @@ class Benchmark:
     def search(self, texts: Iterable[str | None]) -> list[list[dict]]:
         """For each text the best window of each item that it holds."""
         found: dict[int, list[tuple[np.ndarray, ...]]] = defaultdict(list)
+        best: dict[tuple[int, tuple[bool, int]], tuple[int, int, int]] = {}
         size = 0
         for block in text_blocks(texts):
-            for length, text, first, ids in self.windows(block):
+            split = self.split(block)
+            for length, text, first, ids in self.windows(*split):
                 found[length].append((text + size, first, ids))
+            for number, item, start, length in self.short_items(*split):
+                key, match = (number + size, item), (0, start, length)
+                best[key] = min(best.get(key, match), match)
             size += len(block)
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for length, parts in found.items():
             text, first, ids = map(np.concatenate, zip(*parts))
             for at in range(0, len(ids), WINDOWS_AT_ONCE):
                 block = slice(at, at + WINDOWS_AT_ONCE)
-                for n, item_id, distance, words in self.matches(length, ids[block]):
-                    key, match = (int(text[at + n]), item_id), (distance, int(first[at + n]), words)
+                for n, item, distance, words in self.matches(length, ids[block]):
+                    key, match = (int(text[at + n]), item), (distance, int(first[at + n]), words)
                     best[key] = min(best.get(key, match), match)
         hits: list[list[dict]] = [[] for _ in range(size)]
-        for (text_number, item_id), (distance, start, words) in sorted(best.items()):
-            hits[text_number].append({"item_id": item_id, "first_word": start, "n_words": words, "distance": distance})
+        for (text_number, (has_id, item_id)), (distance, start, words) in sorted(best.items()):
+            hits[text_number].append({"item_id": item_id if has_id else None, "first_word": start, "n_words": words, "distance": distance})
         return hits
 
-    def matches(self, length: int, windows: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    def matches(self, length: int, windows: np.ndarray) -> Iterator[tuple[int, tuple[bool, int], int, int]]:
         """Row, item, edit distance and matching words of the windows that meet an item and are close enough to it."""
         candidates = set()
         walked = np.maximum(windows[:, :length], 0)
@@ -243,11 +286,11 @@ class Benchmark:
             for n in np.flatnonzero(np.isin(own, keys)).tolist():
                 candidates.update((n, item) for item in meeting[int(own[n])])
         for n, item in candidates:
-            item_id, words = self.by_length[length][item]
+            found, words = self.by_length[length][item]
             window = windows[n]
             distance, matching = closest_beginning(words, window[window >= 0].tolist(), allowed_edits(length))
             if distance <= allowed_edits(length):
-                yield n, item_id, distance, matching
+                yield n, found, distance, matching
 
 
 def searcher(benchmark: Benchmark):
@@ -264,7 +307,7 @@ def searcher(benchmark: Benchmark):
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with ``benchmark_hits``: for each item a text holds, its closest window."""
-    items = benchmark.where(F.col("text").isNotNull() & F.col("item_id").isNotNull()).select("item_id", "text")
+    items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = chars // BLOCK_CHARS + 1
     found = []

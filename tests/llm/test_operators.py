@@ -262,6 +262,18 @@ def test_copies_with_the_most_edits_are_found(kind):
     assert all(h["first_word"] + h["n_words"] <= len(text.split()) for text, own in zip(texts, found) for h in own)
 
 
+def test_short_items_and_items_without_id_are_found(spark):
+    long = "one two three four five six seven eight nine ten"
+    items = [(1, "Blue whales sing"), (None, long), (None, "paris"), (3, "水是生命之源我们每天都要喝水"), (4, "水是"), (5, " ")]
+    asked = ["all blue whales, sing!", "blue whales", "sing paris", f"x {long} y", "因为水是生命之源我们每天都要喝水。", "blue", "whales sing", None]
+    docs = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    hits = {i: [(h["item_id"], h["first_word"], h["n_words"]) for h in r["benchmark_hits"]]
+            for i, r in texts(decontaminate.find_benchmark_items(docs, benchmark)).items()}
+    assert hits == {0: [(1, 1, 3)], 1: [], 2: [(None, 1, 1)], 3: [(None, 1, 10)], 4: [(3, 2, 14), (4, 2, 2)], 5: [], 6: [], 7: []}
+    assert sorted(texts(decontaminate.drop_contaminated(docs, benchmark))) == [1, 5, 6, 7]
+
+
 def test_held_out_texts_get_their_language(spark, odd, empty):
     common = {"en": "the of and that with this from have which water", "de": "der die und das nicht mit sich auch wird wasser",
               "fr": "les des une dans pour que avec leur cette eau", "es": "los las una por para que con del esta agua"}
