@@ -10,6 +10,7 @@ returns the documents that it keeps with their columns unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from searchlight.llm import bpe, decontaminate, language, pii, simhash
 from searchlight.llm.jobs import RANKS_FILE, read, vocabulary
@@ -17,8 +18,14 @@ from searchlight.session import fresh_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Set ``lang`` to the predicted language; documents without any language go."""
-    found = language.identify(docs, language.train(docs))
+    """Set ``lang`` to the predicted language; documents without any letter go.
+
+    If no document has a label to learn from, ``lang`` stays as it is.
+    """
+    model = language.train(docs)
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model)
     return found.where(found["lang_pred"] != language.UNKNOWN).withColumn("lang", found["lang_pred"]).select(docs.columns)
 
 

@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from searchlight.llm import (blocks, bpe, chat, decontaminate, jobs, language, ngram_model, pii, quality, sharding,
                              simhash, token_counts)
 from tests.llm import plain
@@ -289,6 +290,13 @@ def test_held_out_texts_get_their_language(spark, odd, empty):
     assert language.identify(odd, language.train(empty)).where("lang_pred != 'und'").count() == 0
 
 
+def test_documents_stay_when_no_language_can_be_learned(spark, odd):
+    unlabelled = odd.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, unlabelled, "")
+    assert kept.columns == odd.columns and kept.where("lang IS NOT NULL").count() == 0
+    assert set(texts(kept)) == {i for i, text in enumerate(plain.ODD_TEXTS) if any(c.isalpha() for c in text or "")}
+
+
 def test_texts_travel_in_small_batches_unless_the_session_has_a_limit(spark):
     docs = spark.range(1)
     before = spark.conf.get(blocks.BATCH_BYTES_SETTING, None)
