@@ -39,7 +39,7 @@ FAMILIES = {
 UNKNOWN = "und"
 FEATURES = 1 << 14
 SNIPPET = 300            # characters in a training example, so that short texts are learned too
-DOCUMENTS_PER_LANGUAGE = 300  # expected number of documents in the training sample of a language
+DOCUMENTS_PER_LANGUAGE = 300  # expected number of distinct texts in the training sample of a language
 SCALE = 100.0            # frequencies of letter groups are small; this brings them near 1
 WHOLE = 1_000_000        # characters looked at at once
 
@@ -111,12 +111,12 @@ class LanguageModel:
 
 
 def training_sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """About ``per_language`` documents of each language, chosen by a hash of the text, as letter frequencies."""
+    """About ``per_language`` distinct texts of each language, chosen by a hash of the text, as letter frequencies."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = usable.groupBy("lang").count()
+    sizes = usable.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("count"))
     share = F.least(F.lit(1.0), F.lit(float(per_language)) / F.col("count"))
     chosen = usable.select("lang", "text").join(F.broadcast(sizes), "lang").where(
-        F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000)
+        F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000).select("lang", "text").distinct()
 
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = letter_table()

@@ -290,6 +290,12 @@ def test_held_out_texts_get_their_language(spark, odd, empty):
     assert language.identify(odd, language.train(empty)).where("lang_pred != 'und'").count() == 0
 
 
+def test_copies_of_a_text_are_learned_once(spark):
+    rows = [("en", f"the same text number {n % 3}") for n in range(900)] + [("de", "noch ein Text")]
+    sample = language.training_sample(spark.createDataFrame(rows, "lang string, text string"), 300)
+    assert sorted(r["lang"] for r in sample.collect()) == ["de", "en", "en", "en"]
+
+
 def test_documents_stay_when_no_language_can_be_learned(spark, odd):
     unlabelled = odd.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.identify_language(spark, unlabelled, "")
