@@ -28,30 +28,34 @@ _NUM_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
 def accepted_pages(pages: DataFrame) -> DataFrame:
     """The page that counts for each offset: HTTP 200 with a ``features`` array, latest fetch.
 
-    Returns ``(page_offset, fetched_at, features)`` with ``features`` parsed.
+    Of several good fetches at the same time one counts; a fetch without time counts if there is no other. Returns ``(page_offset, fetched_at, features)`` with ``features`` parsed.
     """
-    chosen = page_extents(pages).select(F.col("start").alias("page_offset"), "fetched_at")
+    chosen = page_extents(pages).select("start", F.col("fetched_at").alias("latest"), F.col("body_hash").alias("hash"))
     chosen, _ = broadcast_if_small(chosen)
-    return pages.where(F.col("http_status") == 200).join(chosen, ["page_offset", "fetched_at"], "left_semi").select(
+    same = F.col("page_offset").eqNullSafe(F.col("start")) & F.col("fetched_at").eqNullSafe(F.col("latest")) & (
+        F.xxhash64("body") == F.col("hash"))
+    # Only identical pages are left to be told apart.
+    found = pages.where(F.col("http_status") == 200).join(chosen, same, "left_semi").dropDuplicates(["page_offset"])
+    return found.select(
         "page_offset", "fetched_at", F.from_json("body", FEATURES_TYPE)["features"].alias("features"))
 
 
 def page_extents(pages: DataFrame) -> DataFrame:
-    """Feature range ``[start, end)`` of each accepted page and its fetch time.
+    """Feature range ``[start, end)`` of each accepted page, its fetch time and a hash of its body.
 
     Pages are counted where they are read; only counts are shuffled to choose
     the latest fetch, never page bodies.
     """
     parsed = pages.select(
-        "page_offset", "fetched_at",
+        "page_offset", "fetched_at", F.xxhash64("body").alias("body_hash"),
         F.when(F.col("http_status") == 200,
                F.size(F.from_json("body", "struct<features: array<string>>")["features"])).alias("features"),
     ).where(F.col("features") >= 0)
-    latest = Window.partitionBy("page_offset").orderBy(F.col("fetched_at").desc())
+    latest = Window.partitionBy("page_offset").orderBy(F.col("fetched_at").desc(), "body_hash")
     return (
         parsed.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1")
         .select(F.col("page_offset").alias("start"), (F.col("page_offset") + F.col("features")).alias("end"),
-                "fetched_at")
+                "fetched_at", "body_hash")
     )
 
 

@@ -43,6 +43,15 @@ def _page(offset, n, fetched, status=200, start_fid=0):
     return (offset, 500, fetched, status, json.dumps({"features": feats}))
 
 
+def test_one_page_counts_for_each_offset(spark):
+    body = lambda *names: '{"features": [' + ", ".join(f'{{"attributes": {{"NAME": "{n}"}}}}' for n in names) + "]}"
+    rows = [(0, None, 200, body("a", "b")), (2, "2024-01-01", 200, body("c")), (2, "2024-01-01", 200, body("d")),
+            (3, "2024-01-01", 200, body("e")), (3, "2024-01-01", 200, body("e")), (4, None, 200, body("f")), (4, "2024-01-01", 200, body("g"))]
+    pages = spark.createDataFrame(rows, "page_offset long, fetched_at string, http_status int, body string")
+    names = sorted(r[0] for r in boundary.features(pages).selectExpr("variant_get(attributes['NAME'], '$', 'string')").collect())
+    assert names in (["a", "b", "c", "e", "g"], ["a", "b", "d", "e", "g"])
+
+
 def test_coverage_gaps_and_latest_page(spark):
     import datetime as dt
     t = dt.datetime(2026, 1, 1)
