@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlight.llm import (bpe, chat, decontaminate, language, ngram_model, pii, quality, sharding, simhash,
-                             token_counts)
+                             token_alignment, token_counts)
 from searchlight.sources.tables import table_path
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECES_FILE = "piece_bpe_32k.model"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 BASE_KINDS = ("email", "ip", "card", "phone")
 SHARDS = 8
 
@@ -126,3 +127,11 @@ def documents_with_benchmark_items(spark: SparkSession, source_dir: str) -> Data
     docs = read(spark, source_dir, "documents").select("doc_id", "text")
     found = decontaminate.find_benchmark_items(docs, read(spark, source_dir, "benchmark"))
     return found.select("doc_id", F.explode("benchmark_hits").alias("hit")).select("doc_id", "hit.*")
+
+
+def document_token_alignment(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers cut every document, and how common the links between their tokens are in the corpus."""
+    groups = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    return token_alignment.align_documents(
+        read(spark, source_dir, "documents"), vocabulary(BYTE_LEVEL_FILE, tokenizer_dir), vocabulary(PIECES_FILE, tokenizer_dir),
+        groups).withColumnRenamed("groups", "groups_sha256")

@@ -77,7 +77,8 @@ def proposals(text: str) -> Iterator[tuple[str, int, int]]:
         for start, end in emails(text):
             yield "email", start, end
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             yield "ip", m.start(), m.end()
     for m in CARD.finditer(text):
         digits = NOT_DIGIT.sub("", m[0])
