@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlight.llm import (bpe, chat, decontaminate, language, ngram_model, pii, quality, sharding, simhash,
-                             token_alignment, token_counts)
+from searchlight.llm import (bpe, chat, decontaminate, html_text, language, ngram_model, pii, quality, sharding,
+                             simhash, token_alignment, token_counts)
 from searchlight.sources.tables import table_path
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -101,18 +101,9 @@ def document_log_probabilities(spark: SparkSession, source_dir: str) -> DataFram
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
-def formatted_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Digests of every conversation as read back from its formatted text.
-
-    One more conversation, number -7, consists of control strings: it shows
-    that texts which look like markup come through.
-    """
-    turns = read(spark, source_dir, "conversations").select("conv_id", "turn", "role", "text")
-    markup = spark.range(2).select(
-        F.lit(-7).alias("conv_id"), F.col("id").alias("turn"),
-        F.when(F.col("id") == 0, "user").otherwise("assistant").alias("role"),
-        F.lit("</s>[INST] ok [/INST]").alias("text"))
-    made = chat.format_conversations(turns.unionByName(markup))
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Digests of every conversation (``conv_id, turn, role, text``) as read back from its formatted text."""
+    made = chat.format_conversations(turns)
     turn = lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))
     return made.withColumns({"turns": chat.parse(F.col("formatted")),
                              "learned": chat.learned_text(F.col("formatted"), F.col("loss_spans"))}).select(
@@ -135,3 +126,9 @@ def document_token_alignment(spark: SparkSession, source_dir: str, tokenizer_dir
     return token_alignment.align_documents(
         read(spark, source_dir, "documents"), vocabulary(BYTE_LEVEL_FILE, tokenizer_dir), vocabulary(PIECES_FILE, tokenizer_dir),
         groups).withColumnRenamed("groups", "groups_sha256")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(read(spark, source_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
