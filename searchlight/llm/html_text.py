@@ -173,36 +173,50 @@ SLOT = "#"
 
 def page_wrapper(blocks: list[Block]) -> list[dict]:
     """The wrapper of a single page."""
-    root: list = [False, False, [], 0, 0, 0, None]
-    last: list[tuple[str, list]] = [("", root)]  # the elements that the last text is in
+    open_: list[tuple[str, list]] = [("", new_element())]  # the elements that the last text is in
+
+    def close(count: int) -> None:
+        while len(open_) > count:
+            label, element = open_.pop()
+            add_element(open_[-1][1][CONTENT], label, element)
+
     before: list[int] = []
     for block in blocks:
         same = 0
         while same < min(len(before), len(block.numbers)) and before[same] == block.numbers[same]:
             same += 1
-        del last[same + 1:]
-        for label in (*block.path[same:], SLOT):
-            last.append((label, follow(last[-1][1][CONTENT], label)))
+        close(same + 1)
+        open_ += [(label, new_element()) for label in block.path[same:]]
         text = "".join(block.parts)
-        slot = last[-1][1]
-        slot[SAME] = text[:200] if not slot[TEXTS] or slot[SAME] == text[:200] else None
-        slot[TEXTS] += 1
-        slot[CHARS] += len(text)
-        slot[LINKS] += block.links
+        add_element(open_[-1][1][CONTENT], SLOT, [False, False, [], 1, len(text), block.links, text[:200]])
         before = block.numbers
-    return root[CONTENT]
+    close(1)
+    return open_[0][1][CONTENT]
+
 
+def new_element() -> list:
+    return [False, False, [], 0, 0, 0, None]
 
-def follow(content: list[dict], label: str) -> list:
-    """The element for one more ``label`` at the end of ``content``. What lies between it and an earlier one takes turns with it."""
+
+def add_element(content: list[dict], label: str, element: list) -> None:
+    """Put one more element at the end of ``content``. What lies between it and an earlier one like it takes turns with it."""
     for n in range(len(content) - 1, -1, -1):
         if label in content[n]:
             join_groups(content, n, len(content))
+            align_elements(content[n][label], element)
             content[n][label][REPEATED] = True
-            return content[n][label]
-    element = [False, False, [], 0, 0, 0, None]
+            return
     content.append({label: element})
-    return element
+
+
+def align_elements(known: list, other: list) -> None:
+    """Widen ``known`` so that it also describes ``other``."""
+    known[OPTIONAL] |= other[OPTIONAL]
+    known[REPEATED] |= other[REPEATED]
+    align_wrappers(known[CONTENT], other[CONTENT])
+    known[SAME] = known[SAME] if known[SAME] == other[SAME] else None
+    for n in (TEXTS, CHARS, LINKS):
+        known[n] += other[n]
 
 
 def join_groups(content: list[dict], start: int, end: int) -> None:
@@ -229,13 +243,7 @@ def align_wrappers(own: list[dict], other: list[dict]) -> list[dict]:
         for label, element in group.items():
             matched.add(label)
             if label in mine:
-                known = mine[label]
-                known[OPTIONAL] |= element[OPTIONAL]
-                known[REPEATED] |= element[REPEATED]
-                align_wrappers(known[CONTENT], element[CONTENT])
-                known[SAME] = known[SAME] if known[SAME] == element[SAME] else None
-                for n in (TEXTS, CHARS, LINKS):
-                    known[n] += element[n]
+                align_elements(mine[label], element)
             else:
                 element[OPTIONAL] = True
                 mine[label] = element

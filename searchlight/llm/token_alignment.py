@@ -17,15 +17,17 @@ tokens and no groups. Rows that share a ``doc_id`` are documents of their own.
 
 from __future__ import annotations
 
-import os
+import json
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlight.llm.blocks import in_small_batches, text_blocks
+from searchlight.llm.bpe import SPLIT_PATTERN
 from searchlight.session import cut_lineage, fresh_dir
 
 PAIRS_AT_HAND = 2_000_000  # the most frequent pairs, which every task holds; the others are joined
@@ -51,24 +53,29 @@ class TokenBytes:
 
 
 class ByteLevelTokenizer:
-    """A byte-level BPE in the JSON format of the ``tokenizers`` library."""
+    """A byte-level BPE in the JSON format of the ``tokenizers`` library, whose ids follow the order of its merges."""
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        merges = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+        merged = [model["vocab"][token] for token in merges]
+        if merged != sorted(merged):
+            raise ValueError(f"the ids of {path} don't follow its merges")
         # Byte-level vocabularies write each byte as one printable character: printable bytes
         # of Latin-1 as themselves, all others in order from U+0100 on.
         plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
         byte = {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(b for b in range(256) if b not in plain)}
-        tokens = [self.tokenizer.id_to_token(n) or "" for n in range(self.tokenizer.get_vocab_size())]
-        self.tokens = TokenBytes([bytes(byte[c] for c in t) if all(c in byte for c in t) else t.encode() for t in tokens],
-                                 (b",", b"|"))
+        made = {*byte, *merges}  # no special tokens
+        ranks = {bytes(byte[c] for c in token): n for token, n in model["vocab"].items() if token in made}
+        self.encoding = tiktoken.Encoding("byte level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, n in ranks.items():
+            tokens[n] = token
+        self.tokens = TokenBytes(tokens, (b",", b"|"))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.int64) for e in
-                self.tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        return [np.array(self.encoding.encode_ordinary(" " + text), np.int64) for text in texts]
 
 
 class PieceTokenizer:
