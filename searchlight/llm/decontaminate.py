@@ -44,6 +44,7 @@ MAX_EDITS = 0.2       # share of an item's words
 EDITED_WORDS = 8      # shorter items have to match word for word
 RECALL = 0.99         # chance that a window with the most edits allowed meets its item
 KEY_PLACES = 2        # embedded places that form a key
+KEY_STEPS = 90        # keys come from these first steps; later ones of a long walk are rarely in step
 MOST_WALKS = 256
 TRIAL_COPIES = 100
 SPREAD = np.uint64(0x9E3779B97F4A7C15)  # an odd factor that turns small word ids into 64-bit ones
@@ -107,7 +108,7 @@ class Walks:
         rng = np.random.default_rng([seed, length])
         self.steps = 3 * length
         self.coins = rng.integers(0, 1 << 64, (walks, self.steps), dtype=np.uint64) | np.uint64(1)
-        self.places = np.sort(rng.integers(0, self.steps // 2, (walks, KEY_PLACES)), axis=1)
+        self.places = np.sort(rng.integers(0, min(self.steps // 2, KEY_STEPS), (walks, KEY_PLACES)), axis=1)
         self.mix = rng.integers(1, 1 << 63, KEY_PLACES, dtype=np.uint64) | np.uint64(1)
 
     def keep(self, walks: int) -> None:
@@ -160,6 +161,16 @@ def sequence_keys(ids: np.ndarray, length: int) -> np.ndarray:
     return keys
 
 
+def crowded(places: np.ndarray, least: int, width: int) -> np.ndarray:
+    """Starts of all stretches of ``width`` with at least so many of the sorted ``places``. Words may end before they do."""
+    first, last = places[:max(0, len(places) - least + 1)], places[least - 1:]
+    close = last - first < width
+    low, high = np.maximum(last[close] - width + 1, 0), first[close]
+    low[1:] = np.maximum(low[1:], high[:-1] + 1)
+    sizes = np.maximum(high - low + 1, 0)
+    return np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 class Benchmark:
     """One block of items, ready for the search.
 
@@ -181,16 +192,17 @@ class Benchmark:
                 meeting[int(sequence_keys(np.array(ids), length)[0])].append(item)
             self.short[length] = np.array(sorted(meeting), np.uint64), dict(meeting)
         runs = [run for found in self.by_length.values() for _, ids in found for run in zip(ids, ids[1:], ids[2:])]
-        # A run falls on one of these marks. Two runs on one mark let more windows through, never fewer.
-        self.marks = np.zeros(1 << max(10, (64 * len(runs)).bit_length()), bool)
-        if runs:
-            self.marks[self.mark(*np.array(runs, np.int64).T)] = True
+        # A run falls on one of these marks. Each has a bit for the lengths of the items with such a run. Runs or
+        # lengths that share a mark or bit let more windows through, never fewer.
+        self.marks = np.zeros(1 << max(10, (16 * len(runs)).bit_length()), np.uint64)
+        self.bit = {length: np.uint64(n % 64) for n, length in enumerate(sorted(self.by_length))}
         self.walks, self.met = {}, {}
-        # By length, the most runs that an item owes to repetition.
-        self.repeats = {length: max(length - 2 - len(set(zip(ids, ids[1:], ids[2:]))) for _, ids in found)
-                        for length, found in self.by_length.items()}
-        self.runs_of = {length: np.unique([self.mark(*run) + 1 for _, ids in found for run in zip(ids, ids[1:], ids[2:])])
-                        for length, found in self.by_length.items()}
+        self.repeats = {}  # by length, the most runs of an item that don't add a mark
+        for length, found in self.by_length.items():
+            table = np.array([ids for _, ids in found], np.int64)
+            own = np.sort(self.mark(table[:, :-2], table[:, 1:-1], table[:, 2:]), axis=1)
+            self.marks[own] |= np.uint64(1) << self.bit[length]
+            self.repeats[length] = int((np.diff(own, axis=1) == 0).sum(axis=1).max())
         for length, found in self.by_length.items():
             table = np.array([ids for _, ids in found], np.int64)
             self.walks[length] = chosen_walks(table, len(self.word_ids))
@@ -226,28 +238,28 @@ class Benchmark:
 
     def windows(self, ids: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Windows that may match: the items' length, text numbers, first words and word ids (-1 after a text's end)."""
-        runs = np.zeros(max(0, len(ids) - 2), np.int64)
-        shared = np.zeros(len(runs) + 1, np.int64)  # runs of the benchmark before each word
-        if len(runs):
-            place = self.mark(ids[:-2], ids[1:-1], ids[2:])
-            held = self.marks[place] & (ids[:-2] > 0) & (ids[1:-1] > 0) & (ids[2:] > 0)
-            runs = np.where(held, place + 1, 0)
-            np.cumsum(held, out=shared[1:])
-        runs = np.append(runs, 0)
+        place = self.mark(ids[:-2], ids[1:-1], ids[2:])
+        marked = np.where((ids[:-2] > 0) & (ids[1:-1] > 0) & (ids[2:] > 0), self.marks[place], np.uint64(0))
+        known = np.flatnonzero(marked)
+        lengths = marked[known]
+        runs = np.zeros(len(ids) + 1, np.int64)
         for length in self.by_length:
             edits = allowed_edits(length)
-            least, width = length - 2 - 3 * edits, length + edits
-            # Words of a copy may have been added or removed, also where the text ends.
-            last = np.minimum(np.arange(len(shared)) + width - 2, len(shared) - 1)
-            starts = np.flatnonzero(shared[last] - shared >= least)
+            least, width = length - 2 - 3 * edits - self.repeats[length], length + edits
+            # Only runs of items of this length count. First they are counted with all repeats.
+            held = known[lengths >> self.bit[length] & np.uint64(1) > 0]
+            starts = crowded(held, least, width - 2) if least > 0 else np.arange(len(ids))
+            if not len(starts):
+                continue
             text = np.searchsorted(ends, starts, side="right")
             inside = starts + length - edits <= np.append(ends, 0)[text]
             starts, text = starts[inside], text[inside]
-            # Only runs of items of this length count, and each once, however often a text repeats it.
+            # Then each counts once, however often a text repeats it.
             places = starts[:, None] + np.arange(width)
-            own = runs[np.minimum(places[:, :-2], len(runs) - 1)]
-            own = np.where((places[:, 2:] < ends[text][:, None]) & np.isin(own, self.runs_of[length]), own, 0)
-            varied = (np.diff(np.sort(own, axis=1), axis=1, prepend=0) != 0).sum(axis=1) >= least - self.repeats[length]
+            runs[held] = place[held] + 1
+            own = np.where(places[:, 2:] < ends[text][:, None], runs[np.minimum(places[:, :-2], len(runs) - 1)], 0)
+            runs[held] = 0
+            varied = (np.diff(np.sort(own, axis=1), axis=1, prepend=0) != 0).sum(axis=1) >= least
             starts, text, places = starts[varied], text[varied], places[varied]
             if len(starts):
                 held = np.where(places < ends[text][:, None], ids[np.minimum(places, len(ids) - 1)], -1)
