@@ -129,52 +129,69 @@ def summary_columns(wkt: str | Column) -> dict[str, Column]:
 # Point in polygon
 # --------------------------------------------------------------------------
 
-def ring_edges(rings: str | Column) -> Column:
-    """Each ring as its bounding box and edge list, closing open rings.
+def coordinate_rings(rings: str | Column) -> Column:
+    """Rings given as coordinate pairs, as rings of points."""
+    return F.transform(_c(rings), lambda ring: F.transform(ring, lambda p: F.struct(F.get(p, 0).alias("x"), F.get(p, 1).alias("y"))))
 
-    ``array<struct<x0, x1, y0, y1, edges: array<struct<ax, ay, by, dx, dy,
-    x0, x1, y0, y1>>>>``: per edge its start, end latitude, deltas and
-    bounds, so the containment test does the least work per edge.
+
+def ring_slabs(rings: str | Column) -> Column:
+    """Each ring as its bounding box and its edges, sorted into horizontal slabs; open rings are closed.
+
+    ``array<struct<x0, x1, y0, y1, height, slabs: array<array<struct<ax, ay, bx,
+    by, ...>>>>>``. An edge is in every slab that it touches, so a test of a point
+    looks only at the edges near its latitude. The number of slabs is the root
+    of the number of edges.
     """
-    def edges(r):
-        shifted = F.concat(F.slice(r, 2, F.size(r) - 1), F.array(F.get(r, 0)))
-        edge_list = F.zip_with(
-            r, shifted,
-            lambda a, b: F.struct(
-                a["x"].alias("ax"), a["y"].alias("ay"), b["y"].alias("by"),
-                (b["x"] - a["x"]).alias("dx"), (b["y"] - a["y"]).alias("dy"),
-                F.least(a["x"], b["x"]).alias("x0"), F.greatest(a["x"], b["x"]).alias("x1"),
-                F.least(a["y"], b["y"]).alias("y0"), F.greatest(a["y"], b["y"]).alias("y1"),
-            ),
-        )
-        return F.struct(
-            F.array_min(F.transform(r, lambda p: p["x"])).alias("x0"),
-            F.array_max(F.transform(r, lambda p: p["x"])).alias("x1"),
-            F.array_min(F.transform(r, lambda p: p["y"])).alias("y0"),
-            F.array_max(F.transform(r, lambda p: p["y"])).alias("y1"),
-            edge_list.alias("edges"),
-        )
-    return F.transform(_c(rings), edges)
+    def boxed(r):
+        x, y = F.transform(r, lambda p: p["x"]), F.transform(r, lambda p: p["y"])
+        edges = F.zip_with(r, F.concat(F.slice(r, 2, F.size(r) - 1), F.array(F.get(r, 0))), lambda a, b: F.struct(
+            a["x"].alias("ax"), a["y"].alias("ay"), b["x"].alias("bx"), b["y"].alias("by")))
+        return F.struct(F.array_min(x).alias("x0"), F.array_max(x).alias("x1"), F.array_min(y).alias("y0"),
+                        F.array_max(y).alias("y1"), F.ceil(F.sqrt(F.size(r))).cast("int").alias("n"), edges.alias("edges"))
+
+    def measured(g):
+        height = (g["y1"] - g["y0"]) / g["n"]
+        return F.struct(g.alias("g"), F.when(height > 0, height).otherwise(F.lit(1.0)).alias("height"))
+
+    def numbered(m):
+        g = m["g"]
+        slab = lambda y: F.floor((y - g["y0"]) / m["height"]).cast("int")
+        return F.struct(g.alias("g"), m["height"].alias("height"), F.transform(g["edges"], lambda e: F.struct(
+            e["ax"].alias("ax"), e["ay"].alias("ay"), e["bx"].alias("bx"), e["by"].alias("by"),
+            slab(F.least(e["ay"], e["by"])).alias("low"), slab(F.greatest(e["ay"], e["by"])).alias("high"))).alias("edges"))
+
+    def sorted_in(m):
+        g = m["g"]
+        slabs = F.transform(F.sequence(F.lit(0), g["n"]),
+                            lambda i: F.filter(m["edges"], lambda e: (e["low"] <= i) & (e["high"] >= i)))
+        return F.struct(g["x0"].alias("x0"), g["x1"].alias("x1"), g["y0"].alias("y0"), g["y1"].alias("y1"),
+                        m["height"].alias("height"), slabs.alias("slabs"))
+
+    # One step after the other, so that what is known of a ring isn't computed again for each edge.
+    made = F.filter(_c(rings), lambda r: F.size(r) > 0)
+    for step in (boxed, measured, numbered, sorted_in):
+        made = F.transform(made, step)
+    return made
 
 
 def _ring_state_sql(ring: str, px: str, py: str) -> str:
     """``struct(n, on)`` for one ring: edge crossings of a ray towards +x, and whether the point is on an edge.
 
-    One pass over the edges with the half-open crossing rule, written without
-    division; rings whose box excludes the point are skipped. The cross
-    product is only evaluated for edges that straddle the ray or whose box
-    holds the point.
+    One pass over the edges in the point's slab with the half-open crossing
+    rule, written without division; rings whose box excludes the point are
+    skipped. The slab is found as for the edges, so rounding can't part them.
     """
-    cross = f"(e.dx * ({py} - e.ay) - ({px} - e.ax) * e.dy)"
-    step = (f"struct(s.n + IF((e.ay > {py}) != (e.by > {py}) AND {cross} * e.dy > 0, 1, 0) AS n, "
-            f"s.on OR ({px} BETWEEN e.x0 AND e.x1 AND {py} BETWEEN e.y0 AND e.y1 AND {cross} = 0) AS on)")
+    cross = f"((e.bx - e.ax) * ({py} - e.ay) - ({px} - e.ax) * (e.by - e.ay))"
+    step = (f"struct(s.n + IF((e.ay > {py}) != (e.by > {py}) AND {cross} * (e.by - e.ay) > 0, 1, 0) AS n, "
+            f"s.on OR ({px} BETWEEN least(e.ax, e.bx) AND greatest(e.ax, e.bx) "
+            f"AND {py} BETWEEN least(e.ay, e.by) AND greatest(e.ay, e.by) AND {cross} = 0) AS on)")
+    slab = f"get({ring}.slabs, CAST(floor(({py} - {ring}.y0) / {ring}.height) AS INT))"
     return (f"IF({px} BETWEEN {ring}.x0 AND {ring}.x1 AND {py} BETWEEN {ring}.y0 AND {ring}.y1, "
-            f"aggregate({ring}.edges, struct(0 AS n, false AS on), (s, e) -> {step}), "
-            f"struct(0 AS n, false AS on))")
+            f"aggregate({slab}, struct(0 AS n, false AS on), (s, e) -> {step}), struct(0 AS n, false AS on))")
 
 
 def contains_sql(edges: str, px: str, py: str, rule: str = "shells") -> str:
-    """SQL predicate: point ``(px, py)`` strictly inside the area whose rings are ``edges`` (see ``ring_edges``).
+    """SQL predicate: point ``(px, py)`` strictly inside the area whose rings are ``edges`` (see ``ring_slabs``).
 
     ``shells``: inside if strictly inside any ring (a nested ring does not cut
     a hole). ``even_odd``: inside if strictly inside an odd number of rings
@@ -189,7 +206,16 @@ def contains_sql(edges: str, px: str, py: str, rule: str = "shells") -> str:
     raise ValueError(f"unknown containment rule {rule!r}")
 
 
-def make_point(lon: str | Column, lat: str | Column) -> Column:
-    """Point struct, longitude first; NULL if either coordinate is NULL."""
-    lo, la = _c(lon), _c(lat)
-    return F.when(lo.isNotNull() & la.isNotNull(), F.struct(lo.alias("x"), la.alias("y")))
+def distance_to_rings(x: Column, y: Column, rings: str | Column) -> Column:
+    """Shortest straight line from a point to any edge of any ring, on the plane."""
+    def to_edge(a, b):
+        dx, dy = b["x"] - a["x"], b["y"] - a["y"]
+        length = dx * dx + dy * dy
+        along = F.when(length > 0, ((x - a["x"]) * dx + (y - a["y"]) * dy) / length).otherwise(0.0)
+        t = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
+        return F.hypot(a["x"] + t * dx - x, a["y"] + t * dy - y)
+
+    def to_ring(r):
+        return F.array_min(F.zip_with(r, F.concat(F.slice(r, 2, F.size(r) - 1), F.array(F.get(r, 0))), to_edge))
+
+    return F.array_min(F.transform(_c(rings), to_ring))

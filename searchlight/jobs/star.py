@@ -16,6 +16,7 @@ from searchlight.operators.quality import run_suite
 from searchlight.operators.spatial import spatial_join as join_points
 from searchlight.plans import loads, marts, staging
 from searchlight.session import cut_lineage, fresh_dir
+from searchlight.sources import boundary
 from searchlight.sources.tables import RawTables
 
 log = logging.getLogger(__name__)
@@ -37,16 +38,18 @@ class StarInputs:
     def stg_stop_search(self) -> DataFrame:
         return self._once("stg_stop_search", lambda: staging.stg_stop_search(self.raw.stop_records))
 
+    def features(self) -> DataFrame:
+        # Parsed and stored once; staging rows and polygons are cheap projections.
+        return self._once("features", lambda: boundary.features(self.raw.boundary_pages))
+
     def area_staging(self) -> DataFrame:
-        # The parsed features are materialised inside the load; the rows here
-        # are a cheap projection of them.
-        return self._once("area_staging", lambda: loads.boundary_load(self.raw.boundary_pages))
+        return self._once("area_staging", lambda: boundary.staged_features(self.features()))
 
     def stg_lsoa(self) -> DataFrame:
         return self._once("stg_lsoa", lambda: staging.stg_lsoa(self.area_staging()))
 
     def areas(self) -> DataFrame:
-        return self._once("areas", lambda: staging.stg_lsoa_geometry(self.area_staging()))
+        return self._once("areas", lambda: boundary.area_polygons(self.features()))
 
     def stg_demographics(self) -> DataFrame:
         return self._once("stg_demographics",

@@ -25,6 +25,8 @@ adaptive execution splits skewed partitions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,31 +34,16 @@ from searchlight.functions import geometry as G
 from searchlight.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small, broadcast_limit, cut_lineage
 
 # An area covers at most about this many grid cells in each direction.
-MAX_CELLS_ACROSS = 32
+MAX_CELLS_ACROSS = 2
 
 
 def area_index(areas: DataFrame, code_col: str, rings_col: str) -> DataFrame:
     """Areas with ring geometry as ``(code, edges, min_x, min_y, max_x, max_y)``."""
     with_rings = areas.where(F.col(rings_col).isNotNull() & (F.size(rings_col) > 0))
-    pts = F.flatten(F.col(rings_col))
-    return with_rings.select(
-        F.col(code_col).alias("_code"),
-        G.ring_edges(rings_col).alias("_edges"),
-        F.array_min(F.transform(pts, lambda p: p["x"])).alias("_min_x"),
-        F.array_min(F.transform(pts, lambda p: p["y"])).alias("_min_y"),
-        F.array_max(F.transform(pts, lambda p: p["x"])).alias("_max_x"),
-        F.array_max(F.transform(pts, lambda p: p["y"])).alias("_max_y"),
-    )
-
-
-def typical_cell_size(index: DataFrame, default: float = 0.01) -> float:
-    """Grid cell size near the median area extent, so most areas cover a few cells."""
-    row = index.select(
-        F.percentile_approx(F.greatest(F.col("_max_x") - F.col("_min_x"), F.col("_max_y") - F.col("_min_y")), 0.5)
-        .alias("m")
-    ).first()
-    size = row["m"] if row is not None else None
-    return float(size) if size and size > 0 else default
+    bound = lambda agg, field: agg(F.transform("_edges", lambda ring: ring[field]))
+    return with_rings.select(F.col(code_col).alias("_code"), G.ring_slabs(rings_col).alias("_edges")).select(
+        "_code", "_edges", bound(F.array_min, "x0").alias("_min_x"), bound(F.array_min, "y0").alias("_min_y"),
+        bound(F.array_max, "x1").alias("_max_x"), bound(F.array_max, "y1").alias("_max_y"))
 
 
 def _cell(coord: str, size: float):
@@ -66,6 +53,11 @@ def _cell(coord: str, size: float):
     return F.floor(F.col(coord) / (F.lit(size) * F.pow(F.lit(2.0), F.col("_level"))))
 
 
+def _level(extent, size: float):
+    """The finest level at which an extent covers no more than ``MAX_CELLS_ACROSS`` cells."""
+    return F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(extent, F.lit(size)) / (MAX_CELLS_ACROSS * size)))).cast("int")
+
+
 def distinct_points(points: DataFrame, lon: str, lat: str) -> DataFrame:
     """Distinct usable coordinates ``(_lon, _lat)``; partial aggregation collapses repeats map-side."""
     return (
@@ -90,21 +82,26 @@ def point_areas(
     ``distinct`` may pass the distinct ``(_lon, _lat)`` already computed
     (for example in the same pass as other aggregates of the stops).
     """
-    size = cell_size or typical_cell_size(index)
     # Stored once, so that the row ids below stay the same for both uses.
     index = cut_lineage(index.withColumn("_area", F.monotonically_increasing_id()))
     extent = F.greatest(F.col("_max_x") - F.col("_min_x"), F.col("_max_y") - F.col("_min_y"))
-    level = F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(extent, F.lit(size)) / (MAX_CELLS_ACROSS * size)))).cast("int")
-    boxes = index.drop("_edges").withColumn("_level", level)
-    levels = [r["_level"] for r in boxes.select("_level").distinct().collect()]
+    edges = F.aggregate("_edges", F.lit(0), lambda n, ring: n + F.aggregate(ring["slabs"], F.lit(0), lambda m, slab: m + F.size(slab)))
+    # All that the plan depends on, in one pass over the areas.
+    found = index.agg(F.percentile_approx(extent, 0.5).alias("typical"), F.max(extent).alias("largest"),
+                      F.count(F.lit(1)).alias("areas"), F.sum(edges).alias("edges")).first()
+    size = cell_size or found["typical"] or 0.01
+    levels = range(max(0, math.ceil(math.log2(max(found["largest"] or size, size) / (MAX_CELLS_ACROSS * size)))) + 1)
     cells = (
-        boxes.withColumn("_cx", F.explode(F.sequence(_cell("_min_x", size), _cell("_max_x", size))))
+        index.drop("_edges").withColumn("_level", _level(extent, size))
+        .withColumn("_cx", F.explode(F.sequence(_cell("_min_x", size), _cell("_max_x", size))))
         .withColumn("_cy", F.explode(F.sequence(_cell("_min_y", size), _cell("_max_y", size))))
     )
-    cells, _ = broadcast_if_small(cells, broadcast_rows)
+    limit = broadcast_limit(index.sparkSession, broadcast_rows)
+    if found["areas"] * (MAX_CELLS_ACROSS + 1) ** 2 <= limit:
+        cells = F.broadcast(cells)
     # Edges are what takes the room: the limit applies to them, not to areas.
     edges = index.select("_area", "_edges")
-    if (index.agg(F.sum(F.size("_edges"))).first()[0] or 0) <= broadcast_limit(index.sparkSession, broadcast_rows):
+    if (found["edges"] or 0) <= limit:
         edges = F.broadcast(edges)
     pts = distinct if distinct is not None else distinct_points(points, lon, lat)
     # The containment test is CPU-bound (a pass over every candidate ring's
@@ -112,7 +109,7 @@ def point_areas(
     # pack them into a handful of tasks; spread them over every core instead.
     spark = pts.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    distinct_pts = pts.repartition(tasks).withColumn("_level", F.explode(F.array(*map(F.lit, levels or [0])))) \
+    distinct_pts = pts.repartition(tasks).withColumn("_level", F.explode(F.array(*map(F.lit, levels)))) \
         .withColumn("_cx", _cell("_lon", size)).withColumn("_cy", _cell("_lat", size))
     inside = F.expr(G.contains_sql("_edges", "_lon", "_lat", rule))
     in_box = F.col("_lon").between(F.col("_min_x"), F.col("_max_x")) & F.col("_lat").between(

@@ -28,16 +28,16 @@ _NUM_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"
 def accepted_pages(pages: DataFrame) -> DataFrame:
     """The page that counts for each offset: HTTP 200 with a ``features`` array, latest fetch.
 
-    Of several good fetches at the same time one counts; a fetch without time counts if there is no other. Returns ``(page_offset, fetched_at, features)`` with ``features`` parsed.
+    Of several good fetches at the same time one counts; a fetch without time
+    counts if there is no other. Returns ``(page_offset, fetched_at, features)``.
+    Each body is parsed once and stored; choosing a page moves only its keys.
     """
-    chosen = page_extents(pages).select("start", F.col("fetched_at").alias("latest"), F.col("body_hash").alias("hash"))
-    chosen, _ = broadcast_if_small(chosen)
-    same = F.col("page_offset").eqNullSafe(F.col("start")) & F.col("fetched_at").eqNullSafe(F.col("latest")) & (
-        F.xxhash64("body") == F.col("hash"))
-    # Only identical pages are left to be told apart.
-    found = pages.where(F.col("http_status") == 200).join(chosen, same, "left_semi").dropDuplicates(["page_offset"])
-    return found.select(
-        "page_offset", "fetched_at", F.from_json("body", FEATURES_TYPE)["features"].alias("features"))
+    parsed = cut_lineage(pages.where(F.col("http_status") == 200).select(
+        "page_offset", "fetched_at", F.monotonically_increasing_id().alias("_page"), F.xxhash64("body").alias("_hash"),
+        F.from_json("body", FEATURES_TYPE)["features"].alias("features")).where(F.col("features").isNotNull()))
+    latest = F.max_by("_page", F.struct("fetched_at", "_hash", "_page"))
+    chosen, _ = broadcast_if_small(parsed.groupBy("page_offset").agg(latest.alias("_page")).select("_page"))
+    return parsed.join(chosen, "_page", "left_semi").select("page_offset", "fetched_at", "features")
 
 
 def page_extents(pages: DataFrame) -> DataFrame:
@@ -109,15 +109,24 @@ def attribute_schema(feats: DataFrame) -> list[tuple[str, str]]:
     return out
 
 
+def area_polygons(feats: DataFrame) -> DataFrame:
+    """``(lsoa_code, lsoa_polygon)`` of features with rings, straight from their coordinates."""
+    code = F.get(F.map_values(F.map_filter("attributes", lambda k, v: F.upper(k) == "LSOA21CD")), 0)
+    return feats.where(F.size("geometry.rings") > 0).select(
+        F.variant_get(code, "$", "string").alias("lsoa_code"), G.coordinate_rings("geometry.rings").alias("lsoa_polygon"))
+
+
 def area_staging(pages: DataFrame) -> DataFrame:
-    """Typed area staging rows from landed pages.
+    """Typed area staging rows from landed pages (see ``staged_features``)."""
+    return staged_features(features(pages))
+
+
+def staged_features(feats: DataFrame) -> DataFrame:
+    """Typed area staging rows from features.
 
     Attribute names are normalised (upper case, ``__`` and space to ``_``),
     types inferred, and the geometry written as WKT in ``GEOMETRY_WKT``.
     """
-    # Parsed once and materialised: the key scan, the type scan and the
-    # projection below all read the same features.
-    feats = cut_lineage(features(pages))
     schema = attribute_schema(feats)
     cols = [F.variant_get(F.col("attributes")[k], "$", "string").cast(t).alias(attribute_name(k)) for k, t in schema]
     wkt = G.geometry_to_wkt(F.col("geometry.rings"), F.col("geometry.x"), F.col("geometry.y"))
