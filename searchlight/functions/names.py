@@ -27,8 +27,3 @@ def rename_all(df: DataFrame, rule) -> DataFrame:
             raise ValueError(f"columns {seen[n]!r} and {old!r} both normalise to {n!r}")
         seen[n] = old
     return df.toDF(*new)
-
-
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename by ``mapping``; other columns pass through unchanged."""
-    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})

@@ -16,7 +16,9 @@ from searchlight.operators import incremental as inc
 from searchlight.plans import ingest, loads, repair
 from searchlight.session import fresh_dir
 from searchlight.sources import boundary, landed
+from searchlight.sources.files import read_csv_or_empty
 from searchlight.sources.tables import RAW_TABLES, RawTables
+from searchlight.sources.versions import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -65,14 +67,25 @@ def load_state_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     return repair.repair_load_state(raw.stop_records, raw.load_ledger, ENDPOINT, fresh_dir(spark, "repaired"))
 
 
-def stop_store(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> ingest.RawStopStore:
+def stop_store(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+               ledger_csv: str | None = None) -> ingest.RawStopStore:
     """The raw stop table: the stored rows of ``source_dir`` and what was loaded into ``warehouse`` since.
 
-    Without ``warehouse`` a run starts from the stored rows alone, in a fresh folder.
+    Without ``warehouse`` a run starts from the stored rows alone, in a fresh
+    folder. ``ledger_csv`` takes the place of the stored ledger; if there is no
+    such file, nothing counts as loaded.
     """
     raw = RawTables(spark, source_dir)
     path = f"{warehouse.rstrip('/')}/raw_stops" if warehouse else fresh_dir(spark, "raw-stops")
-    return ingest.RawStopStore(spark, raw.stop_records, raw.load_ledger, path)
+    ledger = read_csv_or_empty(spark, ledger_csv) if ledger_csv else raw.load_ledger
+    return ingest.RawStopStore(spark, raw.stop_records, ledger, path)
+
+
+def raw_stop_compaction(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load what is pending, merge the files of all loads, and return the raw stop table as it is read from then on."""
+    raw, store = RawTables(spark, source_dir), stop_store(spark, source_dir, warehouse)
+    ingest.incremental_load(store, raw.forces, raw.stop_batches, START_MONTH, AS_OF, ENDPOINT)
+    return store.compact().read()
 
 
 def stop_incremental_load(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -95,42 +108,34 @@ def boundary_page_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return boundary.coverage_gaps(RawTables(spark, source_dir).boundary_pages)
 
 
-def boundary_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def boundary_load(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Replace the area staging table from landed boundary pages.
 
     The landed pages are known to miss an offset range; the job reports the
     gaps and replaces the table anyway (explicitly allowed), since the
     areas it has are needed downstream.
     """
-    pages = RawTables(spark, source_dir).boundary_pages
-    stored, report = loads.replace_area_staging(pages, f"{fresh_dir(spark, 'warehouse')}/area_staging",
-                                                allow_gaps=True)
-    log.info("area staging: %s", report)
-    return stored
+    return loads.replace_area_staging(RawTables(spark, source_dir).boundary_pages, warehouse or fresh_dir(spark, "warehouse"),
+                                      allow_gaps=True)
+
 
+def _replace(spark: SparkSession, warehouse: str | None, table: str, rows: DataFrame) -> DataFrame:
+    return Warehouse(spark, warehouse or fresh_dir(spark, "warehouse")).replace(table, rows)[0]
 
-def population_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Overwrite the population staging table with worksheet rows summed over age bands."""
-    rows = loads.population_load(RawTables(spark, source_dir).population_sheet)
-    stored = loads.replace_table(rows, f"{fresh_dir(spark, 'warehouse')}/population_staging")
-    loads.table_report(stored)
-    return stored
 
+def population_load(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Replace the population staging table with worksheet rows summed over age bands."""
+    return _replace(spark, warehouse, "population_staging", loads.population_load(RawTables(spark, source_dir).population_sheet))
 
-def deprivation_load(spark: SparkSession, source_dir: str) -> DataFrame:
+
+def deprivation_load(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Replace the deprivation staging table with normalised headers and inferred types."""
-    rows = loads.deprivation_load(RawTables(spark, source_dir).deprivation_sheet)
-    stored = loads.replace_table(rows, f"{fresh_dir(spark, 'warehouse')}/deprivation_staging")
-    loads.table_report(stored)
-    return stored
-
-
-def area_lookup_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Overwrite the old-to-new area code lookup staging table, unchanged."""
-    rows = loads.area_lookup_load(RawTables(spark, source_dir).area_code_lookup)
-    stored = loads.replace_table(rows, f"{fresh_dir(spark, 'warehouse')}/area_lookup_staging")
-    loads.table_report(stored)
-    return stored
+    return _replace(spark, warehouse, "deprivation_staging", loads.deprivation_load(RawTables(spark, source_dir).deprivation_sheet))
+
+
+def area_lookup_load(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Replace the old-to-new area code lookup staging table, unchanged."""
+    return _replace(spark, warehouse, "area_lookup_staging", loads.area_lookup_load(RawTables(spark, source_dir).area_code_lookup))
 
 
 def table_shape(spark: SparkSession, source_dir: str) -> DataFrame:

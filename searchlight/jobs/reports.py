@@ -1,4 +1,8 @@
-"""Runnable analytical reports."""
+"""Runnable analytical reports.
+
+Reports on the star schema read the marts of ``warehouse``, if it is given and
+holds them, instead of building them.
+"""
 
 from __future__ import annotations
 
@@ -7,55 +11,55 @@ from pyspark.sql import DataFrame, SparkSession
 from searchlight.functions.casts import wallclock_timestamp
 from searchlight.jobs.star import StarInputs
 from searchlight.plans import reports as R
-from searchlight.plans.loads import replace_table
 from searchlight.session import fresh_dir
 from searchlight.sources.tables import RawTables
+from searchlight.sources.versions import Warehouse
 
 
-def _in(spark: SparkSession, source_dir: str) -> StarInputs:
-    return StarInputs(spark, source_dir)
+def _in(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> StarInputs:
+    return StarInputs(spark, source_dir, warehouse=warehouse)
 
 
-def force_area_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+def force_area_coverage(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Per force: eligible stops, areas reached, and the busiest area's share."""
-    s = _in(spark, source_dir)
+    s = _in(spark, source_dir, warehouse)
     return R.force_area_coverage(s.fact_stop_search(), s.dimensions()["forces_dim"])
 
 
-def hotspot_areas_top_k(spark: SparkSession, source_dir: str) -> DataFrame:
+def hotspot_areas_top_k(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each force's ten areas with the most eligible stops."""
-    s = _in(spark, source_dir)
+    s = _in(spark, source_dir, warehouse)
     return R.hotspot_areas_top_k(s.fact_stop_search(), s.dimensions()["forces_dim"])
 
 
-def force_boundary_crossings(spark: SparkSession, source_dir: str) -> DataFrame:
+def force_boundary_crossings(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Stops that a force made where another force makes most of them."""
-    s = _in(spark, source_dir)
+    s = _in(spark, source_dir, warehouse)
     return R.force_boundary_crossings(s.fact_stop_search(), s.dimensions()["forces_dim"])
 
 
-def ethnicity_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+def ethnicity_agreement(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Officer-recorded ethnicity within each self-described broad group."""
-    s = _in(spark, source_dir)
+    s = _in(spark, source_dir, warehouse)
     return R.ethnicity_agreement(s.fact_stop_search(), s.dimensions()["sde_dim_ss"], s.dimensions()["ode_dim"])
 
 
 def dashboard_summary(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Stops, arrests and finds with every subtotal, stored as a table that replaces the last one."""
-    s = _in(spark, source_dir)
+    s = _in(spark, source_dir, warehouse)
     summary = R.dashboard_summary(s.fact_stop_search(), s.dimensions())
-    return replace_table(summary, f"{warehouse or fresh_dir(spark, 'warehouse')}/dashboard_summary")
+    return Warehouse(spark, warehouse or fresh_dir(spark, "warehouse")).replace("dashboard_summary", summary)[0]
 
 
-def approx_area_stop_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_area_stop_quantiles(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Approximate median, 90th and 99th percentile of eligible stops per area, per force."""
-    s = _in(spark, source_dir)
+    s = _in(spark, source_dir, warehouse)
     return R.approx_area_stop_quantiles(s.fact_stop_search(), s.dimensions()["forces_dim"])
 
 
-def stops_by_age_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+def stops_by_age_gender(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Eligible stops by force, age range and gender."""
-    s = _in(spark, source_dir)
+    s = _in(spark, source_dir, warehouse)
     return R.stops_by_age_gender(s.fact_stop_search(), s.dimensions()["forces_dim"])
 
 
@@ -69,41 +73,41 @@ def street_point_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.street_point_hotspots(_in(spark, source_dir).stg_stop_search())
 
 
-def stops_per_area_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+def stops_per_area_rate(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Eligible stops per 1,000 residents for every area."""
-    s = _in(spark, source_dir)
+    s = _in(spark, source_dir, warehouse)
     return R.stops_per_area_rate(s.fact_lsoa(), s.fact_stop_search(), s.stg_demographics())
 
 
-def stop_rate_by_ethnicity(spark: SparkSession, source_dir: str) -> DataFrame:
+def stop_rate_by_ethnicity(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Stop rate per 1,000 residents by broad ethnic group and its ratio to the White group's."""
-    s = _in(spark, source_dir)
+    s = _in(spark, source_dir, warehouse)
     d = s.dimensions()
     return R.stop_rate_by_ethnicity(s.fact_stop_search(), d["sde_dim_ss"], s.fact_demographics(), d["sde_dim_demo"])
 
 
-def stops_by_deprivation_decile(spark: SparkSession, source_dir: str) -> DataFrame:
+def stops_by_deprivation_decile(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Eligible stops, areas and stops per area by deprivation decile."""
-    s = _in(spark, source_dir)
+    s = _in(spark, source_dir, warehouse)
     return R.stops_by_deprivation_decile(s.fact_imd(), s.fact_stop_search())
 
 
-def imd_population_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def imd_population_profile(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Population by deprivation decile and broad ethnic group, with shares of the decile."""
-    s = _in(spark, source_dir)
+    s = _in(spark, source_dir, warehouse)
     return R.imd_population_profile(s.fact_demographics(), s.fact_imd(), s.dimensions()["sde_dim_demo"])
 
 
-def stop_rate_deprivation_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+def stop_rate_deprivation_correlation(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Spearman correlation between area stop rate and deprivation rank."""
-    s = _in(spark, source_dir)
+    s = _in(spark, source_dir, warehouse)
     rates = R.stops_per_area_rate(s.fact_lsoa(), s.fact_stop_search(), s.stg_demographics())
     return R.stop_rate_deprivation_correlation(rates, s.fact_imd())
 
 
-def stops_by_old_area_code(spark: SparkSession, source_dir: str) -> DataFrame:
+def stops_by_old_area_code(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Eligible stop counts re-keyed to the earlier area codes."""
-    s = _in(spark, source_dir)
+    s = _in(spark, source_dir, warehouse)
     return R.stops_by_old_area_code(s.fact_stop_search(), s.raw.area_code_lookup)
 
 
@@ -174,22 +178,22 @@ def arrest_rate_by_ethnicity(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.arrest_rate_by_ethnicity(_in(spark, source_dir).stg_stop_search())
 
 
-def deprivation_stop_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def deprivation_stop_trend(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Eligible stops per deprivation decile and month of the stop."""
-    s = _in(spark, source_dir)
+    s = _in(spark, source_dir, warehouse)
     return R.deprivation_stop_trend(s.fact_stop_search(), s.fact_imd())
 
 
-def area_adjusted_disparity(spark: SparkSession, source_dir: str) -> DataFrame:
+def area_adjusted_disparity(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Stops of each broad ethnic group against those expected from where its people live."""
-    s = _in(spark, source_dir)
+    s = _in(spark, source_dir, warehouse)
     d = s.dimensions()
     return R.area_adjusted_disparity(s.fact_stop_search(), d["sde_dim_ss"], s.fact_demographics(), d["sde_dim_demo"])
 
 
-def district_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def district_profile(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Stops, residents, stop rate and deprivation of every local authority district."""
-    s = _in(spark, source_dir)
+    s = _in(spark, source_dir, warehouse)
     return R.district_profile(s.fact_lsoa(), s.fact_stop_search(), s.stg_demographics(), s.fact_imd(),
                               s.raw.area_code_lookup)
 
@@ -197,3 +201,9 @@ def district_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def ethnicity_crosswalk_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether ethnicity ids still agree between stops, broad groups and census labels."""
     return R.ethnicity_crosswalk_check(_in(spark, source_dir).dimensions()["sde_dim_demo"])
+
+
+def unmatched_stop_nearest_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nearest area of every stop location that lies in none, and its distance in degrees."""
+    s = _in(spark, source_dir)
+    return R.unmatched_stop_nearest_area(s.stg_stop_search(), s.areas())

@@ -1,8 +1,9 @@
 """Runnable jobs of the star schema: staging views, dimensions and facts.
 
 Every job takes a session and the folder holding the raw tables and returns
-a DataFrame. Jobs that store a table write it under the session's shared
-folder (``spark.checkpoint.dir``), in a fresh folder per run.
+a DataFrame. Jobs that store tables take a ``warehouse`` folder that later runs
+can go on from; without it they write to a fresh folder under the session's
+shared folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -11,23 +12,36 @@ import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from searchlight.jobs import ingest
 from searchlight.operators.quality import run_suite
 from searchlight.operators.spatial import spatial_join as join_points
 from searchlight.plans import loads, marts, staging
+from searchlight.plans.ingest import incremental_load as load_pending
 from searchlight.session import cut_lineage, fresh_dir
 from searchlight.sources import boundary
+from searchlight.sources.files import force_ids, preview
 from searchlight.sources.tables import RawTables
+from searchlight.sources.versions import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 class StarInputs:
-    """Staged inputs of one source folder, each built once per instance."""
+    """Staged inputs and marts of one source folder, each built once per instance.
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    ``stops`` takes the place of the folder's raw stops. Marts that the
+    ``warehouse`` holds are read from there instead of being built.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, stops: DataFrame | None = None, warehouse: str | None = None):
         self.spark = spark
         self.raw = RawTables(spark, source_dir)
+        self.stops = stops
+        self.tables = Warehouse(spark, warehouse) if warehouse else None
+        # All marts come from one release, also if another is published meanwhile.
+        self.stored = self.tables.release()[1] if self.tables else {}
         self._memo: dict[str, object] = {}
 
     def _once(self, key, build):
@@ -35,8 +49,12 @@ class StarInputs:
             self._memo[key] = build()
         return self._memo[key]
 
+    def _mart(self, name, build):
+        return self._once(name, lambda: self.tables.read(name, self.stored) if name in self.stored else build())
+
     def stg_stop_search(self) -> DataFrame:
-        return self._once("stg_stop_search", lambda: staging.stg_stop_search(self.raw.stop_records))
+        return self._once("stg_stop_search", lambda: staging.stg_stop_search(
+            self.raw.stop_records if self.stops is None else self.stops))
 
     def features(self) -> DataFrame:
         # Parsed and stored once; staging rows and polygons are cheap projections.
@@ -63,21 +81,24 @@ class StarInputs:
         return self._once("summary", lambda: marts.stop_summary(self.stg_stop_search()))
 
     def dimensions(self) -> dict[str, DataFrame]:
+        dims = [*marts.STOP_DIMENSIONS, "sde_dim_demo"]
+        if self.stored.keys() >= set(dims):
+            return {name: self._mart(name, None) for name in dims}
         return self._once("dims", lambda: marts.dimensions(self.stg_stop_search(), summary=self.stop_summary()))
 
     def fact_stop_search(self) -> DataFrame:
-        return self._once("fact_stop_search", lambda: marts.fact_stop_search(
+        return self._mart("fact_stop_search", lambda: marts.fact_stop_search(
             self.stg_stop_search(), self.areas(), self.dimensions(),
             points=marts.summary_points(self.stop_summary())))
 
     def fact_lsoa(self) -> DataFrame:
-        return self._once("fact_lsoa", lambda: marts.fact_lsoa(self.stg_lsoa()))
+        return self._mart("fact_lsoa", lambda: marts.fact_lsoa(self.stg_lsoa()))
 
     def fact_demographics(self) -> DataFrame:
-        return self._once("fact_demographics", lambda: marts.fact_demographics(self.stg_demographics()))
+        return self._mart("fact_demographics", lambda: marts.fact_demographics(self.stg_demographics()))
 
     def fact_imd(self) -> DataFrame:
-        return self._once("fact_imd", lambda: marts.fact_imd(self.stg_imd()))
+        return self._mart("fact_imd", lambda: marts.fact_imd(self.stg_imd()))
 
     def marts(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
         """The named marts, or all. Only these are prepared."""
@@ -130,9 +151,9 @@ sde_dim_demo = _dimension_job("sde_dim_demo")
 # --- facts -------------------------------------------------------------------
 
 def fact_stop_search(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per eligible stop and containing area; the fact table is written, replacing the last one."""
+    """One row per eligible stop and containing area, written as a table of its own."""
     fact = StarInputs(spark, source_dir).fact_stop_search()
-    return loads.replace_table(fact, f"{fresh_dir(spark, 'warehouse')}/fact_stop_search")
+    return Warehouse(spark, fresh_dir(spark, "warehouse")).replace("fact_stop_search", fact)[0]
 
 
 def fact_lsoa(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -176,33 +197,57 @@ MART_ORDER = [
 ]
 
 
-def build_star_schema(inputs: StarInputs, warehouse: str) -> tuple[DataFrame, DataFrame]:
-    """Build staging views, dimensions and facts in dependency order and write the marts.
+def publish_marts(inputs: StarInputs, tables: Warehouse) -> tuple[dict[str, int], DataFrame]:
+    """Write all eleven marts, test them, and let them replace the earlier ones at the same moment.
 
-    Dimensions and facts are rebuilt together in every run, so fact keys
-    always match the dimension ids. Returns ``(model row counts, check
-    results)``; the data tests run over the written marts.
+    Dimensions and facts are rebuilt together in every run, so fact keys always
+    match the dimension ids. Returns the row counts and the test results; a
+    failed test is reported and doesn't hold back the marts.
     """
-    spark = inputs.spark
-    counts = []
+    built = inputs.marts()
+    written = {name: tables.write(name, built[name]) for name in MART_ORDER}
+    folders = {name: [folder] for name, (folder, _) in written.items()}
+    checks = cut_lineage(run_suite({name: tables.read(name, folders) for name in MART_ORDER}))
+    for row in checks.where("failures > 0").collect():
+        log.warning("data test failed: %s", row.asDict())
+    tables.publish(folders)
+    return {name: count for name, (_, count) in written.items()}, checks
+
+
+def star_schema_build(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Build and write the eleven marts, run the data tests, and return each model's row count."""
+    inputs, counts = StarInputs(spark, source_dir), {}
     for name in ("stg_stop_search", "stg_lsoa", "stg_demographics", "stg_imd"):
-        view = getattr(inputs, name)()
         # Staging models are published as views, marts as tables.
+        view = getattr(inputs, name)()
         view.createOrReplaceTempView(name)
-        counts.append((name, view.count()))
-    built = inputs.marts()
-    written: dict[str, DataFrame] = {}
-    for name in MART_ORDER:
-        written[name] = loads.replace_table(built[name], f"{warehouse}/{name}")
-        counts.append((name, written[name].count()))
-    checks = cut_lineage(run_suite(written))
-    summary = spark.createDataFrame(counts, "model string, rows bigint")
-    return summary, checks
+        counts[name] = view.count()
+    marts_written, _ = publish_marts(inputs, Warehouse(spark, warehouse or fresh_dir(spark, "warehouse")))
+    return spark.createDataFrame(list((counts | marts_written).items()), "model string, rows bigint")
 
 
-def star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build and write the eleven marts, run the data tests, and return each model's row count."""
-    summary, checks = build_star_schema(StarInputs(spark, source_dir), fresh_dir(spark, "warehouse"))
-    for row in checks.where("failures > 0").collect():
-        log.warning("data test failed: %s", row.asDict())
-    return summary
+def monthly_warehouse_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+                              ledger_csv: str | None = None, force_list: str | None = None) -> DataFrame:
+    """The monthly run: load pending stop batches, rebuild all marts from everything loaded so far, and test them.
+
+    Returns ``(model, rows, failed_tests)``. The next run on the same
+    ``warehouse`` goes on from this one's raw stops and ledger, and reports given
+    the same folder read the marts. The report on each loaded batch and the missing
+    ranges of the boundary pages are kept there as ``load_report`` and
+    ``boundary_gaps``. ``ledger_csv``: see ``ingest.stop_store``. ``force_list`` is a
+    landed JSON list of forces that takes the place of the stored one.
+    """
+    warehouse = warehouse or fresh_dir(spark, "warehouse")
+    raw, tables = RawTables(spark, source_dir), Warehouse(spark, warehouse)
+    store = ingest.stop_store(spark, source_dir, warehouse, ledger_csv)
+    forces = force_ids(spark, force_list) if force_list else raw.forces
+    loaded = load_pending(store, forces, raw.stop_batches, ingest.START_MONTH, ingest.AS_OF, ingest.ENDPOINT)
+    if tables.append("load_report", loaded):
+        log.info("loaded, among others: %s", [r.asDict() for r in preview(loaded, ["force", "month"]).collect()])
+    gaps, missing = tables.replace("boundary_gaps", boundary.coverage_gaps(raw.boundary_pages))
+    if missing:
+        log.warning("areas are missing: %s", [g.asDict() for g in gaps.collect()])
+    rows, checks = publish_marts(StarInputs(spark, source_dir, stops=store.read()), tables)
+    counts = spark.createDataFrame(list(rows.items()), "model string, rows bigint")
+    return checks.groupBy("model").agg(F.count_if(F.col("failures") > 0).alias("failed_tests")) \
+        .join(F.broadcast(counts), "model").select("model", "rows", "failed_tests")

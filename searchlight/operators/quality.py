@@ -8,8 +8,7 @@ Four kinds, each returning its violations (no rows means a pass):
   NULL part exempting the row;
 * ``relationships``: non-NULL child values absent from the parent column.
 
-Every test is an aggregate with map-side partial aggregation; parent key
-sets are broadcast only after a size check.
+Every test is an aggregate with map-side partial aggregation.
 """
 
 from __future__ import annotations
@@ -20,8 +19,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchlight.session import DEFAULT_BROADCAST_ROWS, broadcast_all_if_small
-
 
 @dataclass(frozen=True)
 class DataTest:
@@ -102,34 +99,6 @@ def orphan_values(child: DataFrame, tests: list[DataTest], marts: dict[str, Data
     return counts.join(reduce(DataFrame.unionByName, keys), ["column", "value"], "left_anti")
 
 
-def relationship_failures(child: DataFrame, tests: list[DataTest], marts: dict[str, DataFrame],
-                          broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                          parents: list[DataFrame] | None = None) -> DataFrame:
-    """Failure counts of several relationship tests of one child in a single pass over it.
-
-    Each parent key set is joined on with a marker column; one aggregate
-    then counts, per test, the child rows whose non-NULL value found no
-    parent. Returns ``(model, test, column, failures)``.
-    """
-    out = child.select(*sorted({t.column for t in tests}))
-    aggs = []
-    if parents is None:
-        parents = broadcast_all_if_small(_marked_parents(tests, marts), broadcast_rows)
-    for i, (t, keys) in enumerate(zip(tests, parents)):
-        out = out.join(keys, out[t.column] == keys[f"_pk{i}"], "left")
-        aggs.append(F.count(F.when(F.col(t.column).isNotNull() & F.col(f"_hit{i}").isNull(), 1)).alias(f"f{i}"))
-    counts = out.agg(*aggs)
-    rows = [F.struct(F.lit(t.model).alias("model"), F.lit(t.test).alias("test"),
-                     F.lit(t.column).alias("column"), F.col(f"f{i}").cast("bigint").alias("failures"))
-            for i, t in enumerate(tests)]
-    return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
-
-
-def _marked_parents(tests: list[DataTest], marts: dict[str, DataFrame]) -> list[DataFrame]:
-    return [marts[t.parent].select(F.col(t.field).alias(f"_pk{i}")).distinct().withColumn(f"_hit{i}", F.lit(True))
-            for i, t in enumerate(tests)]
-
-
 def failures(test: DataTest, marts: dict[str, DataFrame]) -> DataFrame:
     """One row ``(model, test, column, failures)`` for a non-relationship test."""
     df = marts[test.model]
@@ -145,25 +114,39 @@ def failures(test: DataTest, marts: dict[str, DataFrame]) -> DataFrame:
                     F.lit(test.column).alias("column"), F.col("failures").cast("bigint"))
 
 
-def run_suite(marts: dict[str, DataFrame], tests: list[DataTest] = DECLARED_TESTS,
-              broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Failure count of every test: ``(model, test, column, failures)``; 0 is a pass."""
-    parts = []
-    by_child: dict[str, list[DataTest]] = {}
-    for t in tests:
-        if t.test == "relationships":
-            by_child.setdefault(t.model, []).append(t)
-        else:
-            parts.append(failures(t, marts))
-    # Every parent key set of every child is size-checked in one job.
-    marked = {model: _marked_parents(rel_tests, marts) for model, rel_tests in by_child.items()}
-    flat = broadcast_all_if_small([p for ps in marked.values() for p in ps], broadcast_rows)
-    pos = 0
-    for model, rel_tests in by_child.items():
-        sized = flat[pos:pos + len(rel_tests)]
-        pos += len(rel_tests)
-        parts.append(relationship_failures(marts[model], rel_tests, marts, broadcast_rows, parents=sized))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def tested_values(mart: DataFrame, name: str, tests: list[DataTest]) -> DataFrame | None:
+    """``(test, value, rows, parent)``: what one mart gives to each numbered test, as tested rows or as parent keys."""
+    tagged = []
+    for n, t in enumerate(tests):
+        if t.model == name:
+            value = composite_key(mart) if t.test == "unique_composite" else F.col(t.column).cast("string")
+            tagged.append(F.struct(F.lit(n).alias("test"), value.alias("value"), F.lit(1).cast("long").alias("rows"),
+                                   F.lit(False).alias("parent")))
+        if t.parent == name:
+            tagged.append(F.struct(F.lit(n).alias("test"), F.col(t.field).cast("string").alias("value"),
+                                   F.lit(0).cast("long").alias("rows"), F.lit(True).alias("parent")))
+    return mart.select(F.inline(F.array(*tagged))) if tagged else None
+
+
+def run_suite(marts: dict[str, DataFrame], tests: list[DataTest] = DECLARED_TESTS) -> DataFrame:
+    """Failure count of every test: ``(model, test, column, failures)``; 0 is a pass.
+
+    Every mart is read once. One aggregation counts the rows of each value in
+    each test, and tells whether the parent has the value; all four kinds of
+    test follow from these counts without a join.
+    """
+    parts = [tested_values(marts[name], name, tests) for name in dict.fromkeys(n for t in tests for n in (t.model, t.parent) if n)]
+    counts = reduce(DataFrame.unionByName, parts).groupBy("test", "value").agg(
+        F.sum("rows").alias("rows"), F.max("parent").alias("parent"))
+    number = lambda kind: [n for n, t in enumerate(tests) if t.test.startswith(kind)]
+    known = F.col("value").isNotNull()
+    failed = F.when(F.col("test").isin(number("not_null")), F.when(~known, F.col("rows"))) \
+        .when(F.col("test").isin(number("unique")), (known & (F.col("rows") > 1)).cast("long")) \
+        .otherwise(F.when(known & ~F.col("parent"), F.col("rows")))
+    names = F.array(*[F.struct(F.lit(t.model).alias("model"), F.lit(t.test).alias("test"), F.lit(t.column).alias("column"))
+                      for t in tests])
+    # A row for each test, also when its marts are empty.
+    every = counts.sparkSession.range(len(tests)).select(F.col("id").cast("int").alias("test"), F.lit(0).cast("long").alias("failures"))
+    return counts.select("test", F.coalesce(failed, F.lit(0)).alias("failures")).unionByName(every) \
+        .groupBy("test").agg(F.sum("failures").alias("failures")) \
+        .select(F.get(names, F.col("test")).alias("t"), "failures").select("t.*", "failures")

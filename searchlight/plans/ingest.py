@@ -9,7 +9,13 @@ with an empty batch is written as a single tombstone row, so one partition
 write both replaces and empties it. Nothing already stored is copied, so a
 load costs what it loads, not the size of the table.
 
+``compact`` merges the files of all loads so far into one table, from which later
+loads are again kept apart. Readers see the merged table once it is complete;
+the files it was made of stay, for those still reading them.
+
 The ledger works the same way: the base ledger plus appended rows.
+
+One process at a time may load into a store or compact it.
 """
 
 from __future__ import annotations
@@ -23,6 +29,7 @@ from pyspark.sql import functions as F
 from searchlight.operators import incremental as inc
 from searchlight.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small, cut_lineage
 from searchlight.sources import landed
+from searchlight.sources.versions import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -38,8 +45,11 @@ class RawStopStore:
         self.base = base
         self.base_ledger = base_ledger
         self.path = path.rstrip("/")
-        self.delta_path = f"{self.path}/delta"
         self.ledger_path = f"{self.path}/ledger"
+        self.tables = Warehouse(spark, self.path)
+        current = self.tables.release()[1]
+        self.merged_path = f"{self.path}/{current['merged'][0]}" if current else None
+        self.delta_path = f"{self.path}/{current['delta'][0] if current else 'delta'}"
 
     # -- reading ------------------------------------------------------------
 
@@ -54,13 +64,25 @@ class RawStopStore:
         if not self._exists(self.delta_path):
             return None
         # With its own types given, Spark does not read a force id like 007 as a number.
+        # Files of different loads can have different columns.
         found = self.spark.read.option("mergeSchema", "true").parquet(self.delta_path)
         types = ", ".join(f"`{c}` {'string' if c in PAIR else t}" for c, t in found.dtypes)
         return self.spark.read.schema(types).parquet(self.delta_path)
 
-    def read(self, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-        """Current raw rows: base rows of pairs the delta does not replace, then delta rows."""
+    def loaded(self, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame | None:
+        """The rows of all loads with their tombstones: merged ones that no later load replaces, then the delta."""
         delta = self.delta()
+        if self.merged_path is None:
+            return delta
+        merged = self.spark.read.parquet(self.merged_path)
+        if delta is None:
+            return merged
+        replaced, _ = broadcast_if_small(delta.select(*PAIR).distinct(), broadcast_rows)
+        return merged.join(replaced, PAIR, "left_anti").unionByName(delta, allowMissingColumns=True)
+
+    def read(self, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+        """Current raw rows: base rows of pairs that no load replaces, then loaded rows."""
+        delta = self.loaded(broadcast_rows)
         if delta is None:
             return self.base
         replaced, _ = broadcast_if_small(delta.select(*PAIR).distinct(), broadcast_rows)
@@ -72,7 +94,7 @@ class RawStopStore:
 
     def columns(self) -> list[str]:
         cols = list(self.base.columns) if self.base is not None else list(PAIR)
-        delta = self.delta()
+        delta = self.loaded()
         if delta is not None:
             cols += [c for c in delta.columns if c not in cols and c != TOMBSTONE]
         return cols
@@ -108,6 +130,20 @@ class RawStopStore:
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*PAIR).parquet(self.delta_path))
 
+    def compact(self) -> "RawStopStore":
+        """Merge the files of all loads; returns the store as readers see it from then on.
+
+        The base is not rewritten, so the cost is that of the loaded rows. A run
+        that stops before the end changes nothing.
+        """
+        loaded = self.loaded()
+        if loaded is None or not self._exists(self.delta_path):
+            return self
+        # Few files of a good size, each with neighbouring months, whatever the number of loads.
+        folder, _ = self.tables.write("merged", loaded.hint("rebalance", "month").sortWithinPartitions("month", "force_name"))
+        self.tables.publish({"merged": [folder], "delta": [self.tables.new_folder("delta")]})
+        return RawStopStore(self.spark, self.base, self.base_ledger, self.path)
+
     def append_ledger(self, rows: DataFrame, run: str | None = None) -> None:
         """Append ledger rows as one run; rewriting the same ``run`` replaces it (idempotent replay)."""
         run = run or f"load-{uuid.uuid4().hex[:12]}"

@@ -1,8 +1,8 @@
 """Loaders that turn landed inputs into the staging tables of the warehouse.
 
-Each loader returns the rows it would store; ``replace_table`` then writes
-them, replacing the previous version in full, and ``table_report`` gives the
-row and column counts a loader prints.
+Each loader returns the rows it would store; jobs then store them as a new version
+of their table (see ``sources.versions``), which counts and reports them as they
+are written.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, Shor
 
 from searchlight.functions.names import header_name, rename_all
 from searchlight.sources import boundary
+from searchlight.sources.versions import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -23,20 +24,6 @@ class CoverageGapError(RuntimeError):
     """Raised when the area staging table would be replaced from pages with gaps."""
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` as Parquet, replacing any previous version, and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def table_report(df: DataFrame) -> dict:
-    """Row count, column count and column names, as the loaders report them."""
-    rows = df.count()
-    report = {"rows": rows, "columns": len(df.columns), "column_names": list(df.columns)}
-    log.info("loaded %(rows)d rows, %(columns)d columns: %(column_names)s", report)
-    return report
-
-
 # ---------------------------------------------------------------------------
 # Boundary pages
 # ---------------------------------------------------------------------------
@@ -46,18 +33,18 @@ def boundary_load(pages: DataFrame) -> DataFrame:
     return boundary.area_staging(pages)
 
 
-def replace_area_staging(pages: DataFrame, path: str, allow_gaps: bool = False) -> tuple[DataFrame, dict]:
-    """Replace the area staging table at ``path`` from landed pages.
+def replace_area_staging(pages: DataFrame, warehouse: str, allow_gaps: bool = False) -> DataFrame:
+    """Replace the table ``area_staging`` of a warehouse from landed pages.
 
     Refuses while the accepted pages leave offset gaps, unless
     ``allow_gaps``: a partial load would silently drop areas.
     """
-    gaps = boundary.coverage_gaps(pages).collect()
+    gaps = ", ".join(f"[{g['gap_start']}, {g['gap_end']})" for g in boundary.coverage_gaps(pages).collect())
     if gaps and not allow_gaps:
-        raise CoverageGapError(f"boundary pages leave {len(gaps)} gap(s): " +
-                               ", ".join(f"[{g['gap_start']}, {g['gap_end']})" for g in gaps))
-    stored = replace_table(boundary_load(pages), path)
-    return stored, table_report(stored)
+        raise CoverageGapError(f"boundary pages leave gaps: {gaps}")
+    if gaps:
+        log.warning("areas are missing at feature offsets %s", gaps)
+    return Warehouse(pages.sparkSession, warehouse).replace("area_staging", boundary_load(pages))[0]
 
 
 # ---------------------------------------------------------------------------

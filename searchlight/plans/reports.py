@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from searchlight.functions.labels import CENSUS_LABEL_IDS
 from searchlight.operators.ranking import spearman
+from searchlight.operators.nearest import nearest_areas
 from searchlight.operators.spatial import area_index, point_areas
 from searchlight.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small, cut_lineage
 
@@ -361,6 +362,18 @@ def location_quality_by_force(stg: DataFrame, areas: DataFrame,
                           (F.col("stops") - F.col("no_location") - F.col("no_area")) / F.col("stops"))
 
 
+def unmatched_stop_nearest_area(stg: DataFrame, areas: DataFrame,
+                                broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Locations in no area with their stops, and the area whose edge is nearest: ``lon, lat, stops, lsoa_code, distance``."""
+    points = cut_lineage(stg.where(F.col("lon").isNotNull() & F.col("lat").isNotNull() & ~F.isnan("lon") & ~F.isnan("lat"))
+                         .groupBy("lon", "lat").agg(_count().cast("bigint").alias("stops")))
+    distinct = points.select(F.col("lon").alias("_lon"), F.col("lat").alias("_lat"))
+    inside = point_areas(points, "lon", "lat", area_index(areas, "lsoa_code", "lsoa_polygon"), "shells", None, broadcast_rows, distinct)
+    outside = points.join(inside, (F.col("lon") == F.col("_lon")) & (F.col("lat") == F.col("_lat")), "left_anti")
+    return nearest_areas(outside, "lon", "lat", areas, "lsoa_code", "lsoa_polygon", broadcast_rows) \
+        .select("lon", "lat", "stops", F.col("nearest").alias("lsoa_code"), "distance")
+
+
 # SQL stating the expected result (DuckDB dialect, raw tables as views) for the reports that
 # read the staged stops only; the tests compare the Spark results with these.
 _STAGED_SQL = r"""

@@ -26,16 +26,6 @@ def read_csv_or_empty(spark: SparkSession, path: str, schema: str = LEDGER_CSV_S
     return spark.read.schema(schema).option("header", "true").csv(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a CSV folder, with a header and no index column."""
-    df.write.mode("overwrite").option("header", "true").csv(path)
-
-
-def append_table(df: DataFrame, path: str) -> None:
-    """Append to a Parquet table, creating it from the frame's schema when absent."""
-    df.write.mode("append").parquet(path)
-
-
 def preview(df: DataFrame, key: str | list[str], n: int = 5) -> DataFrame:
     """The first ``n`` rows by ``key``: a deterministic head of a load."""
     keys = [key] if isinstance(key, str) else key

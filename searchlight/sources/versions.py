@@ -80,6 +80,13 @@ class Warehouse:
             raise RuntimeError(f"another process has published release {number + 1} of {self.path}")
         return number + 1
 
+    def append(self, table: str, rows: DataFrame) -> int:
+        """Add ``rows`` to ``table``, which comes into being with the first ones; returns their number."""
+        folder, count = self.write(table, rows)
+        if count or not self.holds(table):
+            self.publish({table: [*self.release()[1].get(table, []), folder]})
+        return count
+
     def replace(self, table: str, rows: DataFrame) -> tuple[DataFrame, int]:
         """Store ``rows`` as the new version of ``table``; returns it read back, and its number of rows."""
         folder, count = self.write(table, rows)

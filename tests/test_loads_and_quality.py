@@ -123,9 +123,6 @@ def test_small_file_sources(spark, scratch):
     missing = files.read_csv_or_empty(spark, os.path.join(scratch, "no-ledger.csv"))
     assert missing.count() == 0 and missing.columns == ["month", "force", "endpoint", "timestamp"]
     ledger = spark.createDataFrame([("2024-01", "a-force", "stop_search", None)], files.LEDGER_CSV_SCHEMA)
-    files.write_csv(ledger, os.path.join(scratch, "ledger"))
-    files.append_table(ledger, os.path.join(scratch, "t"))
-    files.append_table(ledger, os.path.join(scratch, "t"))
+    ledger.write.option("header", "true").csv(os.path.join(scratch, "ledger"))
     assert files.read_csv_or_empty(spark, os.path.join(scratch, "ledger")).count() == 1
-    assert spark.read.parquet(os.path.join(scratch, "t")).count() == 2
     assert [r.force for r in files.preview(ledger, "month").collect()] == ["a-force"]
