@@ -4,6 +4,7 @@ import math
 import random
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from searchlight.operators.clustering import dbscan
 from searchlight.operators.graph import connected_components, k_nearest
@@ -60,6 +61,42 @@ def test_dbscan_core_border_noise(spark):
     assert got == {"a": ("a", True), "b": ("a", True), "c": ("a", False), "e": ("e", True)}
 
 
+def plain_clusters(pts, eps, least):
+    """Clusters by comparing all points."""
+    near = {p[0]: [q for q in pts if math.dist(p[1:3], q[1:3]) <= eps] for p in pts}
+    core = {i for i, around in near.items() if sum(q[3] for q in around) >= least}
+    cluster = {i: i for i in core}
+    for _ in core:
+        new = {i: min(cluster[q[0]] for q in near[i] if q[0] in core) for i in core}
+        if new == cluster:
+            break
+        cluster = new
+    found = {i: (c, True) for i, c in cluster.items()}
+    for p in pts:
+        to_core = [(math.dist(p[1:3], q[1:3]), q[0]) for q in near[p[0]] if q[0] in core]
+        if p[0] not in core and to_core:
+            found[p[0]] = (cluster[min(to_core)[1]], False)
+    return found
+
+
+def test_dbscan_matches_all_pairs(spark):
+    rnd = random.Random(8)
+    # Dense heaps next to each other, some exactly eps apart, and scattered points.
+    pts = [(x + rnd.choice([0, 1, 2, 3]) / 8, y + rnd.choice([0, 1, 2, 3]) / 8) for x, y in
+           [(0, 0), (1.25, 0), (2.75, 0.5), (5, 5), (6.5, 5)] for _ in range(40)]
+    pts += [(rnd.uniform(-2, 9), rnd.uniform(-2, 9)) for _ in range(120)]
+    pts = [(i, x, y, rnd.randint(1, 3)) for i, (x, y) in enumerate(dict.fromkeys(pts))]
+    df = spark.createDataFrame([(i, float(x), float(y), w) for i, x, y, w in pts], "id int, x double, y double, w long")
+    for eps, least in ((1.0, 12), (0.5, 6)):
+        assert {r.id: (r.cluster, r.core) for r in dbscan(df, eps, least).collect()} == plain_clusters(pts, eps, least)
+
+
+def test_dbscan_lists_no_pairs_of_a_dense_cell(spark):
+    # 100,000 points in one cell would give 5 billion pairs.
+    df = spark.range(100_000).select("id", (F.rand(1) / 4).alias("x"), (F.rand(2) / 4).alias("y"), F.lit(1).alias("w"))
+    assert dbscan(df, 1.0, 50).groupBy("cluster", "core").count().collect() == [(0, True, 100_000)]
+
+
 def test_connected_components_long_chain(spark):
     n = 64
     ids = [f"v{i:03d}" for i in range(n)]
