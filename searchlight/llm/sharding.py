@@ -7,8 +7,9 @@ leaf is one shard of the target size. The dimensions are the language and the
 length of the text. Both are the same for copies, which so share a shard.
 
 A cut may fall inside a single value, such as a language with a third of all
-documents. It then goes on by a hash of the text, and only inside a single text
-with very many copies by a hash of the row.
+documents. It then goes on by two hashes of the text, and only inside a single text
+with very many copies by a hash of the row. Copies that are labelled with different
+languages are different documents to the tree.
 
 Only small metadata rows are read repeatedly; the texts are read once.
 NULL texts weigh nothing but their separator. Repeated rows are documents of
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from searchlight.session import cut_lineage
 
 BINS = 4096  # positions along a dimension, and hash values within one position
+UNDIVIDED = 100  # copies of a text with less than this part of a node's bytes stay together
 ROWS_PER_SLOT_BUCKET = 100_000
 
 
@@ -35,15 +37,14 @@ def metadata(docs: DataFrame) -> DataFrame:
         "doc_id", size.alias("size"), F.crc32(F.coalesce(text, F.lit(b""))).alias("text_crc32"),
         F.array(place("lang"),
                 F.least(F.lit(BINS - 1), F.floor(F.log2(size) * 128)).cast("int")).alias("places"),
-        place("text", F.lit("text")).alias("text_bin"),
-        place("doc_id", F.lit("row")).alias("row_bin"),
+        F.array(place("text", F.lit("text")), place("text", F.lit("more of the text")), place("doc_id", F.lit("row"))).alias("bins"),
         F.lit(0).alias("node"))  # the first shard of the node that a row is in; all start at the root
 
 
 def cut_points(rows: DataFrame) -> DataFrame:
     """``(node, axis, cut)`` for each node with several shards.
 
-    ``cut`` is the last (place, text_bin, row_bin) of the left half. It is
+    ``cut`` is the last (place, text bins, row bin) of the left half. It is
     found digit by digit: each step sums bytes per bin among the rows that
     the digits so far leave open.
     """
@@ -51,23 +52,27 @@ def cut_points(rows: DataFrame) -> DataFrame:
         F.sum("size").alias("total"),
         F.array(*[(F.max(F.col("places")[a]) - F.min(F.col("places")[a])) for a in range(2)]).alias("widths"))
     nodes = cut_lineage(spread.select(
-        "node", (F.array_position("widths", F.array_max("widths")) - 1).cast("int").alias("axis"),
+        "node", "total", (F.array_position("widths", F.array_max("widths")) - 1).cast("int").alias("axis"),
         (F.col("total") * F.floor(F.col("shards") / 2) / F.col("shards")).alias("wanted")))
-    digits = [F.get("places", F.col("axis")), F.col("text_bin"), F.col("row_bin")]
+    digits = [F.get("places", F.col("axis")), *[F.get("bins", F.lit(n)) for n in range(3)]]
     for k, digit in enumerate(digits):
         open_rows = rows.join(F.broadcast(nodes), "node")
         for j in range(k):
             open_rows = open_rows.where(digits[j] == F.col(f"d{j}"))
-        kept = ["node", "axis", *[f"d{j}" for j in range(k)]]
+        kept = ["node", "axis", "total", *[f"d{j}" for j in range(k)], *(["text_bytes", "text_wanted"] if k == 3 else [])]
         sums = open_rows.groupBy(*kept, "wanted", digit.alias("bin")).agg(F.sum("size").alias("bytes"))
         upto = F.sum("bytes").over(Window.partitionBy("node").orderBy("bin"))
         before = sums.withColumn("before", upto - F.col("bytes")).where(F.col("before") <= F.col("wanted"))
         nodes = cut_lineage(before.groupBy(*kept, "wanted").agg(F.max(F.struct("bin", "before", "bytes")).alias("last"))
                             .select(*kept, F.col("last.bin").alias(f"d{k}"), "last.bytes",
                                     (F.col("wanted") - F.col("last.before")).alias("wanted")))
-    # The last bin goes to the side that it makes more equal.
-    nodes = nodes.withColumn("d2", F.when(2 * F.col("wanted") < F.col("bytes"), F.col("d2") - 1).otherwise(F.col("d2")))
-    return nodes.select("node", "axis", F.struct("d0", "d1", "d2").alias("cut"))
+        if k == 2:
+            nodes = nodes.withColumns({"text_bytes": F.col("bytes"), "text_wanted": F.col("wanted")})
+    # The last bin goes to the side that it makes more equal. So does a text, unless its copies weigh much.
+    nodes = nodes.withColumn("d3", F.when(2 * F.col("wanted") < F.col("bytes"), F.col("d3") - 1).otherwise(F.col("d3")))
+    nodes = nodes.withColumn("d3", F.when(F.col("text_bytes") > F.col("total") / UNDIVIDED, F.col("d3"))
+                             .when(2 * F.col("text_wanted") < F.col("text_bytes"), -1).otherwise(BINS))
+    return nodes.select("node", "axis", F.struct("d0", "d1", "d2", "d3").alias("cut"))
 
 
 def kd_tree(rows: DataFrame, shards: int) -> DataFrame:
@@ -77,8 +82,7 @@ def kd_tree(rows: DataFrame, shards: int) -> DataFrame:
     widest = shards
     while widest > 1:
         cuts = cut_points(placed.where(F.col("shards") > 1))
-        here = F.struct(F.get("places", F.col("axis")).alias("d0"), F.col("text_bin").alias("d1"),
-                        F.col("row_bin").alias("d2"))
+        here = F.struct(F.get("places", F.col("axis")).alias("d0"), *[F.get("bins", F.lit(n)).alias(f"d{n + 1}") for n in range(3)])
         half = F.floor(F.col("shards") / 2).cast("int")
         right = F.coalesce(here > F.col("cut"), F.lit(False))
         placed = placed.join(F.broadcast(cuts), "node", "left").select(

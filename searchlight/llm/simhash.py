@@ -211,6 +211,17 @@ def saved(df: DataFrame, parts: int) -> DataFrame:
     return cut_lineage(df.coalesce(parts))
 
 
+def join_spread(rows: DataFrame, side: DataFrame, key: str, total: int) -> DataFrame:
+    """``rows`` joined with ``side``, whose ``n`` says how many rows of about ``total`` have its key.
+
+    The keys of more than a hundredth of the rows, which can only be few, meet them
+    by broadcast, so that no task gets all rows of one.
+    """
+    common = side.where(F.col("n") > total // 100).drop("n")
+    others = rows.join(F.broadcast(common.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(common), key).unionByName(others.join(side.drop("n"), key))
+
+
 def tie(links: DataFrame, parts: int) -> DataFrame:
     """``(id, label)``: the smallest member of its component for every other vertex of the links.
 
@@ -224,13 +235,14 @@ def tie(links: DataFrame, parts: int) -> DataFrame:
     state = None
     while state != (state := links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("id", "label"))).first()):
         both = links.unionByName(links.select(F.col("label").alias("id"), F.col("id").alias("label")))
-        least = both.groupBy("id").agg(F.min("label").alias("least"))
-        large = both.where(F.col("label") > F.col("id")).join(least, "id") \
+        least = both.groupBy("id").agg(F.min("label").alias("least"), F.count(F.lit(1)).alias("n"))
+        large = join_spread(both.where(F.col("label") > F.col("id")), least, "id", 2 * state[0]) \
             .select(F.col("label").alias("id"), F.least("id", "least").alias("label")).distinct()
-        least = large.groupBy("id").agg(F.min("label").alias("least"))
-        small = large.join(least, "id").where(F.col("label") != F.col("least")) \
+        large = saved(large, parts)
+        least = large.groupBy("id").agg(F.min("label").alias("least"), F.count(F.lit(1)).alias("n"))
+        small = join_spread(large, least, "id", state[0]).where(F.col("label") != F.col("least")) \
             .select(F.col("label").alias("id"), F.col("least").alias("label"))
-        links = saved(small.unionByName(least.withColumnRenamed("least", "label")).distinct(), parts)
+        links = saved(small.unionByName(least.select("id", F.col("least").alias("label"))).distinct(), parts)
     return links
 
 
@@ -255,12 +267,14 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, parts: int =
 def grouped(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
     """``(doc_id, text_hash, fp, first)`` of every row; ``first`` is the smallest (no_id, doc_id, text_hash) it is linked to."""
     marked = cut_lineage(in_small_batches(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprints(words)("text").alias("fp")))
-    parts = marked.count() // ROWS_PER_FILE + 1
+    rows = marked.count()
+    parts = rows // ROWS_PER_FILE + 1
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
-    prints = saved(marked.groupBy("fp").agg(F.min(row).alias("first")), parts)
+    prints = saved(marked.groupBy("fp").agg(F.min(row).alias("first"), F.count(F.lit(1)).alias("n")), parts)
     labelled = link_fingerprints(prints.select("fp"), max_bits, parts)
     first = labelled.join(prints, "fp").groupBy("label").agg(F.min("first").alias("first"))
-    return marked.join(saved(labelled.join(first, "label").select("fp", "first"), parts), "fp")
+    known = labelled.join(first, "label").join(prints.select("fp", "n"), "fp").select("fp", "first", "n")
+    return join_spread(marked, saved(known, parts), "fp", rows)
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -1,6 +1,7 @@
 """Page texts, token alignment and hard negatives against plain versions. All pages, texts and vectors are made up."""
 
 import os
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from searchlight.llm import hard_negatives, html_text, jobs, token_alignment
+from searchlight.llm import hard_negatives, html_text, jobs, sharding, token_alignment
 
 PAGE = ("<html><head><title>t</title></head><body><header>Site</header><nav><ul><li><a href=/>Home</a><li><a href=/n>News</a></ul></nav>"
         "<article class='post id-{n}'><h1>Title {n}</h1>{body}<div class='share-box'>Share</div></article>"
@@ -131,3 +132,15 @@ def test_tree_leaves_out_far_subtrees():
     visits = tree.visits(rows[:50], np.zeros(50), tree.radius(rows[:50], low))
     assert all(visits[i, leaf[j]] for i, j in zip(*np.nonzero(scores >= low[:, None])))
     assert visits.mean() < 0.5
+
+
+def test_copies_share_a_shard(spark):
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text number "), (F.col("id") % 20_000)).alias("text"),
+                                      F.lit("en").alias("lang"))
+    placed = sharding.shard_documents(docs, shards=8)
+    shards = placed.join(docs, "doc_id").groupBy("text").agg(F.count_distinct("shard").alias("n"), F.max("size").alias("size"),
+                                                             F.first("text_crc32").alias("crc"))
+    assert shards.where("n > 1").count() == 0
+    assert all(r["size"] == len(r["text"]) + 1 and r["crc"] == zlib.crc32(r["text"].encode()) for r in shards.limit(500).collect())
+    sizes = [r["s"] for r in placed.groupBy("shard").agg(F.sum("size").alias("s")).collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.05 * min(sizes)
