@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searchlight.functions.casts import wallclock_timestamp
 from searchlight.jobs.star import StarInputs
+from searchlight.plans import repair, staging, stop_patterns
 from searchlight.plans import reports as R
 from searchlight.session import fresh_dir
 from searchlight.sources.tables import RawTables
@@ -207,3 +208,22 @@ def unmatched_stop_nearest_area(spark: SparkSession, source_dir: str) -> DataFra
     """The nearest area of every stop location that lies in none, and its distance in degrees."""
     s = _in(spark, source_dir)
     return R.unmatched_stop_nearest_area(s.stg_stop_search(), s.areas())
+
+
+def stop_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Searches made at one place in quick succession, as incidents; batches loaded twice count once."""
+    raw = repair.without_repeated_loads(RawTables(spark, source_dir).stop_records)
+    return stop_patterns.stop_incidents(staging.stg_stop_search(raw))
+
+
+def stop_map_tiles(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Stops and arrests per map tile, stored by zoom level as a table that replaces the last one."""
+    tiles = stop_patterns.stop_map_tiles(_in(spark, source_dir).stg_stop_search())
+    stored, _ = Warehouse(spark, warehouse or fresh_dir(spark, "warehouse")).replace("stop_map_tiles", tiles, ("zoom",))
+    return stored.select(tiles.columns)
+
+
+def daylight_disparity_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per ethnic group, vehicle stops in daylight against those in darkness at the same time of day."""
+    raw = RawTables(spark, source_dir).stop_records
+    return stop_patterns.daylight_disparity(staging.stg_stop_search(raw, keep=("datetime",)))

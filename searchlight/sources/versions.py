@@ -59,10 +59,10 @@ class Warehouse:
         """A folder below the warehouse for one more version of ``table``, not yet in use."""
         return f"data/{table}/{uuid.uuid4().hex[:12]}"
 
-    def write(self, table: str, rows: DataFrame) -> tuple[str, int]:
-        """Store ``rows`` without publishing them; returns their folder and number, counted as they are written."""
+    def write(self, table: str, rows: DataFrame, by: tuple[str, ...] = ()) -> tuple[str, int]:
+        """Store ``rows``, parted by the columns ``by``, without publishing them; returns their folder and number."""
         folder, written = self.new_folder(table), Observation()
-        rows.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(f"{self.path}/{folder}")
+        rows.observe(written, F.count(F.lit(1)).alias("rows")).write.partitionBy(*by).parquet(f"{self.path}/{folder}")
         count = written.get["rows"]
         log.info("%s: wrote %d rows, %d columns: %s", table, count, len(rows.columns), rows.columns)
         return folder, count
@@ -87,8 +87,8 @@ class Warehouse:
             self.publish({table: [*self.release()[1].get(table, []), folder]})
         return count
 
-    def replace(self, table: str, rows: DataFrame) -> tuple[DataFrame, int]:
-        """Store ``rows`` as the new version of ``table``; returns it read back, and its number of rows."""
-        folder, count = self.write(table, rows)
+    def replace(self, table: str, rows: DataFrame, by: tuple[str, ...] = ()) -> tuple[DataFrame, int]:
+        """Store ``rows``, parted by the columns ``by``, as the new version of ``table``; returns it read back, and its number of rows."""
+        folder, count = self.write(table, rows, by)
         self.publish({table: [folder]})
         return self.read(table), count
