@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from searchlight.llm.blocks import in_small_batches
 from searchlight.session import cut_lineage
 
-# Families of common languages, by ISO 639-1 code. Any other language is a family of its own.
+# Families of languages, by ISO 639-1 code. All other languages are compared as one family, so the number of
+# comparisons stays far below one for every two languages.
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "fy", "is", "lb", "nl", "no", "sv"),
     "romance": ("ca", "es", "fr", "gl", "it", "oc", "pt", "ro"),
@@ -35,7 +36,17 @@ FAMILIES = {
     "uralic": ("et", "fi", "hu"),
     "indo_aryan": ("bn", "gu", "hi", "mr", "ne", "pa", "ur"),
     "semitic": ("am", "ar", "he", "mt"),
+    "celtic": ("br", "cy", "ga", "gd", "gv", "kw"),
+    "baltic": ("lt", "lv"),
+    "iranian": ("fa", "ku", "ps", "tg"),
+    "turkic": ("az", "ba", "kk", "ky", "tk", "tr", "tt", "ug", "uz"),
+    "dravidian": ("kn", "ml", "ta", "te"),
+    "austronesian": ("id", "jv", "mg", "mi", "ms", "sm", "su", "tl"),
+    "niger_congo": ("ig", "ln", "rn", "rw", "sn", "st", "sw", "tn", "wo", "xh", "yo", "zu"),
+    "sino_tibetan": ("bo", "dz", "my", "zh"),
+    "tai": ("lo", "th"),
 }
+OTHER = "other"
 UNKNOWN = "und"
 FEATURES = 1 << 14
 SNIPPET = 300            # characters in a training example, so that short texts are learned too
@@ -45,7 +56,7 @@ WHOLE = 1_000_000        # characters looked at at once
 
 
 def family_of(language: str) -> str:
-    return next((name for name, members in FAMILIES.items() if language in members), language)
+    return next((name for name, members in FAMILIES.items() if language in members), OTHER)
 
 
 def letter_table() -> np.ndarray:

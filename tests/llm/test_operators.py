@@ -290,6 +290,14 @@ def test_held_out_texts_get_their_language(spark, odd, empty):
     assert language.identify(odd, language.train(empty)).where("lang_pred != 'und'").count() == 0
 
 
+def test_languages_outside_the_known_families_are_told_apart(spark):
+    words = {"en": "water house with that", "el": "νερό σπίτι με αυτό", "ka": "წყალი სახლი ეს რომ", "vi": "nước nhà với rằng"}
+    model = language.train(spark.createDataFrame([(lang, text) for lang, text in words.items() for _ in range(3)], "lang string, text string"))
+    assert model.families == {"germanic": ["en"], "other": ["el", "ka", "vi"]} and len(model.duels) == 1 + 3
+    got = language.identify(spark.createDataFrame(list(words.items()), "truth string, text string"), model).collect()
+    assert all(r["lang_pred"] == r["truth"] for r in got)
+
+
 def test_copies_of_a_text_are_learned_once(spark):
     rows = [("en", f"the same text number {n % 3}") for n in range(900)] + [("de", "noch ein Text")]
     sample = language.training_sample(spark.createDataFrame(rows, "lang string, text string"), 300)
