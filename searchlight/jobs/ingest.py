@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlight.operators import incremental as inc
-from searchlight.plans import ingest, loads, repair
-from searchlight.session import fresh_dir
+from searchlight.plans import ingest, loads, repair, vetting
+from searchlight.session import cut_lineage, fresh_dir
 from searchlight.sources import boundary, landed
 from searchlight.sources.files import read_csv_or_empty
 from searchlight.sources.tables import RAW_TABLES, RawTables
@@ -55,6 +55,22 @@ def pending_work(spark: SparkSession, source_dir: str) -> DataFrame:
     return inc.pending_work(raw.forces, raw.load_ledger, START_MONTH, AS_OF, ENDPOINT)
 
 
+def pending_batch_vetting(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Per pending batch, how many of its records can't be staged and how many of its labels are new.
+
+    The records at fault and the new labels are stored as the tables
+    ``bad_records`` and ``new_labels``. Nothing is loaded.
+    """
+    raw, store = RawTables(spark, source_dir), stop_store(spark, source_dir, warehouse)
+    tables = Warehouse(spark, warehouse or fresh_dir(spark, "vetting"))
+    pending = inc.pending_work(raw.forces, store.ledger(), START_MONTH, AS_OF, ENDPOINT)
+    chosen = cut_lineage(landed.chosen_files(raw.stop_batches, pending).where(F.col("records") > 0))
+    vetted = vetting.vetted_records(raw.stop_batches, chosen)
+    bad, _ = tables.replace("bad_records", vetted.where("fault IS NOT NULL").select("batch_id", "record_no", "fault"))
+    new, _ = tables.replace("new_labels", vetting.new_labels(vetted, store.read()))
+    return vetting.vetting_report(chosen, bad, new)
+
+
 def ledger_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Force-months where raw stop rows and the load ledger disagree."""
     raw = RawTables(spark, source_dir)

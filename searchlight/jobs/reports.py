@@ -7,10 +7,11 @@ holds them, instead of building them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from searchlight.functions.casts import wallclock_timestamp
 from searchlight.jobs.star import StarInputs
-from searchlight.plans import repair, staging, stop_patterns
+from searchlight.plans import peers, repair, staging, stop_patterns
 from searchlight.plans import reports as R
 from searchlight.session import fresh_dir
 from searchlight.sources.tables import RawTables
@@ -199,6 +200,18 @@ def district_profile(spark: SparkSession, source_dir: str, warehouse: str | None
                               s.raw.area_code_lookup)
 
 
+def district_peers(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Each district's stop rate against that of the districts most like it in deprivation, ethnic mix and density."""
+    s = _in(spark, source_dir, warehouse)
+    profile = R.district_profile(s.fact_lsoa(), s.fact_stop_search(), s.stg_demographics(), s.fact_imd(), s.raw.area_code_lookup)
+    mapped = s.fact_lsoa().where("rings > 0").select("lsoa_code")
+    sizes = s.area_staging().groupBy(F.col("LSOA21CD").alias("lsoa_code")).agg(F.max("SHAPE_AREA").alias("size")) \
+        .join(mapped, "lsoa_code", "left_semi")
+    deprivation = s.raw.deprivation_sheet.selectExpr("lsoa_code_2021 AS lsoa_code", "imd_score AS score")
+    return peers.district_peers(peers.district_features(
+        profile, s.raw.area_code_lookup, deprivation, sizes, s.fact_demographics(), s.dimensions()["sde_dim_demo"]))
+
+
 def ethnicity_crosswalk_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether ethnicity ids still agree between stops, broad groups and census labels."""
     return R.ethnicity_crosswalk_check(_in(spark, source_dir).dimensions()["sde_dim_demo"])

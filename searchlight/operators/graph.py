@@ -10,10 +10,15 @@
   Each point looks at the cells around its own; when the k-th candidate is
   not provably nearer than anything outside the searched block, the point
   is searched again over a block twice as wide, until every point is exact.
+* ``nearest_in_space``: the same for any number of coordinates. Here the cells
+  double in size, so a lonely point never looks at more than its neighbouring cells.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,3 +94,34 @@ def k_nearest(points: DataFrame, k: int) -> DataFrame:
         if todo.isEmpty():
             return found
         reach *= 2
+
+
+def nearest_in_space(points: DataFrame, coordinates: Sequence[str], k: int, decimals: int = 9) -> DataFrame:
+    """Exact ``k`` nearest other points (all if fewer): ``(id, nbr, dist)``, ties broken by ``nbr`` ascending.
+
+    Distances are rounded to ``decimals`` before they are compared.
+    """
+    size = points.agg(F.count(F.lit(1)).alias("n"), F.greatest(
+        F.lit(0.0), *[F.max(c) - F.min(c) for c in coordinates]).alias("extent")).first()
+    cell = max(size["extent"] / max(size["n"] / k, 1) ** (1 / len(coordinates)), 10.0 ** -decimals)
+    todo, parts = points, []
+    while True:
+        at = [F.floor(F.col(c) / cell) for c in coordinates]
+        cells = [f"_cell{i}" for i in range(len(at))]
+        probes = reduce(lambda rows, c: rows.withColumn(c, F.explode(F.sequence(F.col(c) - 1, F.col(c) + 1))),
+                        cells, todo.withColumns(dict(zip(cells, at))))
+        others = points.select(F.col("id").alias("nbr"), *[F.col(c).alias(f"_{c}") for c in coordinates],
+                               *[a.alias(c) for a, c in zip(at, cells)])
+        apart = F.sqrt(reduce(lambda a, b: a + b, [(F.col(c) - F.col(f"_{c}")) ** 2 for c in coordinates]))
+        near = probes.join(others, cells).where("id <> nbr").select("id", "nbr", F.round(apart, decimals).alias("dist"))
+        top = near.withColumn("_rank", F.row_number().over(Window.partitionBy("id").orderBy("dist", "nbr"))).where(F.col("_rank") <= k)
+        if cell > size["extent"]:  # neighbouring cells now hold every point
+            return reduce(DataFrame.unionByName, parts, top.drop("_rank"))
+        # Points outside the neighbouring cells are at least a cell away.
+        top = cut_lineage(top)
+        sure = top.where((F.col("_rank") == k) & (F.col("dist") < cell - 10.0 ** -decimals)).select("id")
+        parts.append(top.join(sure, "id", "left_semi").drop("_rank"))
+        todo = cut_lineage(todo.join(sure, "id", "left_anti"))
+        if todo.isEmpty():
+            return reduce(DataFrame.unionByName, parts)
+        cell *= 2
