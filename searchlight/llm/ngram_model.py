@@ -7,9 +7,9 @@ factor of two. The probability of a word is a mixture of its share among the
 words that followed its predecessor and its smoothed share among all words.
 
 The filter holds every counted word and pair, so it grows with the corpus. It
-consists of segments, each filled from the keys of one range. Readers hold one
-block of segments at a time, of about ``BLOCK_BYTES``, and go through all blocks
-for each run of texts.
+consists of segments, each filled from the keys of one range. Readers gather the
+tokens of many texts, sort what they ask by segment, and then go through the filter
+once, holding one block of segments of about ``BLOCK_BYTES`` at a time.
 
 Beside the model's score stands an exact unigram score. The most frequent
 words are looked up in each task; the remaining ones are joined with their
@@ -23,7 +23,7 @@ rows are scored and counted each.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -43,7 +43,8 @@ BLOCK_BYTES = 32_000_000   # segments of the filter that a reader holds at once
 BITS_PER_ENTRY = 12
 HASHES = 4
 TOKENS_AT_ONCE = 3_000_000
-CHARS_AT_ONCE = 4_000_000  # characters scored in one pass over the filter
+TOKENS_IN_PASS = 6_000_000  # tokens scored in one pass over the filter
+PROBES_AT_ONCE = 1_000_000
 ODD = 0x9E3779B97F4A7C15
 
 
@@ -157,14 +158,13 @@ def build_segments(counted: DataFrame) -> DataFrame:
     return counted.groupBy("segment").applyInPandas(build, "segment long, bits binary, key array<long>, n array<long>")
 
 
-def filter_blocks(filled: Iterator[tuple[int, bytes]], segments: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Segments joined to blocks: where each segment starts, its bits (0 if it is in another block), and the packed bits."""
+def filter_blocks(filled: Iterator[tuple[int, bytes]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Segments joined to blocks: their numbers, where each starts, its bits, and the packed bits of all."""
 
     def joined() -> tuple[np.ndarray, ...]:
-        starts, bits = np.zeros(segments, np.uint64), np.zeros(segments, np.uint64)
-        numbers, lengths = [number for number, _ in held], np.array([len(packed) * 8 for _, packed in held])
-        starts[numbers], bits[numbers] = np.cumsum(lengths) - lengths, lengths
-        return starts, bits, np.frombuffer(b"".join(packed for _, packed in held), np.uint8)
+        lengths = np.array([len(packed) * 8 for _, packed in held], np.uint64)
+        return (np.array([number for number, _ in held]), np.cumsum(lengths) - lengths, lengths,
+                np.frombuffer(b"".join(packed for _, packed in held), np.uint8))
 
     held: list[tuple[int, bytes]] = []
     size = 0
@@ -186,21 +186,28 @@ def one_by_one(blocks: list[Broadcast]) -> Iterator[tuple[np.ndarray, ...]]:
 
 
 def read_counts(blocks: Iterator[tuple[np.ndarray, ...]], keys: np.ndarray, segments: int) -> np.ndarray:
-    """Estimated counts: in the block of each key, probe one level after the other until a bit is missing."""
-    level = np.zeros(len(keys), np.int64)
-    segment = segment_of(keys, segments)
-    for starts, bits, packed in blocks:
-        alive, tried = np.flatnonzero(bits[segment]), 0
-        own = segment[alive]
-        key, start, size = keys[alive], starts[own], bits[own]
-        while len(alive):
-            level[alive] = tried
-            tried += 1
-            for hash_number in range(HASHES):
-                place = start + filter_places(key, tried, hash_number, size)
-                hit = (packed[place >> np.uint64(3)] >> (~place & np.uint64(7)).astype(np.uint8)) & np.uint8(1) > 0
-                alive, key, start, size = alive[hit], key[hit], start[hit], size[hit]
-    return np.where(level <= 1, level, np.exp2(level - 1) * math.sqrt(2))
+    """Estimated counts: in the segment of each key, probe one level after the other until a bit is missing."""
+    order = np.argsort(keys)
+    asked = keys[order]
+    edges = np.searchsorted(segment_of(asked, segments), np.arange(segments + 1))
+    level = np.zeros(len(keys), np.uint8)
+    for numbers, starts, bits, packed in blocks:
+        first, n = edges[numbers], edges[numbers + 1] - edges[numbers]
+        for part in np.array_split(np.arange(len(numbers)), n.sum() // PROBES_AT_ONCE + 1):
+            own, tried = np.repeat(part, n[part]), 0
+            alive = np.arange(len(own)) + np.repeat(first[part] - np.cumsum(n[part]) + n[part], n[part])
+            key, start, size = asked[alive], starts[own], bits[own]
+            while len(alive):
+                level[alive] = tried
+                tried += 1
+                for hash_number in range(HASHES):
+                    place = start + filter_places(key, tried, hash_number, size)
+                    hit = (packed[place >> np.uint64(3)] >> (~place & np.uint64(7)).astype(np.uint8)) & np.uint8(1) > 0
+                    alive, key, start, size = alive[hit], key[hit], start[hit], size[hit]
+    estimates = np.concatenate(([0.0, 1.0], np.exp2(np.arange(1, 255)) * math.sqrt(2)))
+    counts = np.empty(len(keys))
+    counts[order] = estimates[level]
+    return counts
 
 
 def score_block(hashes: np.ndarray, ends: np.ndarray, known: np.ndarray, logs: np.ndarray,
@@ -224,6 +231,29 @@ def score_block(hashes: np.ndarray, ends: np.ndarray, known: np.ndarray, logs: n
         "rest": [hashes[a:b][~found[a:b]].view(np.int64) for a, b in zip(starts, ends)]})
 
 
+def score_texts(batches: Iterator[pd.Series], known: np.ndarray, logs: np.ndarray,
+                blocks: Callable[[], Iterator[tuple[np.ndarray, ...]]], segments: int, whole: float) -> Iterator[pd.DataFrame]:
+    """Scores of all texts in their order. ``blocks`` is called once for about every ``TOKENS_IN_PASS`` tokens."""
+    split = Tokens()
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    size = 0
+
+    def scored() -> pd.DataFrame:
+        before = np.cumsum([0] + [len(hashes) for hashes, _ in held])
+        return score_block(np.concatenate([hashes for hashes, _ in held]),
+                           np.concatenate([ends + n for (_, ends), n in zip(held, before)]), known, logs, blocks(), segments, whole)
+
+    for texts in batches:
+        for block in text_blocks(texts):
+            held.append(split(block))
+            size += len(held[-1][0])
+            if size >= TOKENS_IN_PASS:
+                yield scored()
+                held, size = [], 0
+    if held:
+        yield scored()
+
+
 def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     """``(doc_id, n_tokens, n_known, train_tokens, base_score, score)`` of all ``docs``.
 
@@ -241,15 +271,11 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     keys = frequent["key"].to_numpy("int64").view(np.uint64)
     order = np.argsort(keys)
     exact = sc.broadcast((keys[order], np.log10((frequent["n"].to_numpy("float64")[order] + 0.5) / whole)))
-    blocks = [sc.broadcast(block) for block in filter_blocks(filled.select("segment", "bits").toLocalIterator(), segments)]
+    blocks = [sc.broadcast(block) for block in filter_blocks(filled.select("segment", "bits").toLocalIterator())]
 
     @F.pandas_udf("n_tokens long, n_known long, base_score double, score double, rest array<long>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        split = Tokens()
-        known, logs = exact.value
-        for texts in batches:
-            yield pd.concat([score_block(*split(block), known, logs, one_by_one(blocks), segments, whole)
-                             for block in text_blocks(texts, CHARS_AT_ONCE)])
+        yield from score_texts(batches, *exact.value, lambda: one_by_one(blocks), segments, whole)
 
     scored = cut_lineage(docs.select("doc_id", score("text").alias("s"))
                          .select("doc_id", "s.*").withColumn("row", F.monotonically_increasing_id()))

@@ -3,8 +3,10 @@
 import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -146,11 +148,12 @@ def test_scores(odd, empty):
 @pytest.mark.parametrize("block_bytes", [1, 2000, 1 << 30])
 def test_filter_counts_are_right_to_a_factor_of_two(monkeypatch, block_bytes):
     monkeypatch.setattr(ngram_model, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(ngram_model, "PROBES_AT_ONCE", 500)
     rows = [(random.Random(n).getrandbits(63) - (1 << 62), n % 90 + 1) for n in range(3000)]
     keys, counts = np.array([k for k, _ in rows]).view(np.uint64), np.array([n for _, n in rows])
     own = ngram_model.segment_of(keys, 7)
     filled = [(s, ngram_model.fill_segment(keys[own == s], counts[own == s])) for s in set(own.tolist())]
-    read = lambda asked: ngram_model.read_counts(ngram_model.filter_blocks(filled, 7), asked, 7)
+    read = lambda asked: ngram_model.read_counts(ngram_model.filter_blocks(filled), asked, 7)
     got = read(keys)
     assert all(g >= n / 2 for g, (_, n) in zip(got, rows))
     assert np.mean([g > 2 * n for g, (_, n) in zip(got, rows)]) < 0.05
@@ -158,6 +161,40 @@ def test_filter_counts_are_right_to_a_factor_of_two(monkeypatch, block_bytes):
     assert np.mean(read(unseen) > 0) < 0.03
 
 
+def test_each_block_of_the_filter_is_read_once_for_many_texts(monkeypatch):
+    rng = random.Random(3)
+    batches = [pd.Series([" ".join(rng.choices("abcdefghij", k=rng.randrange(30))) for _ in range(50)]) for _ in range(20)]
+    everything = [t for batch in batches for t in batch]
+    # The plain model: exact counts, known to readers as the middle of their power of two.
+    words = [[*t.split(), "</s>"] for t in everything]
+    single, pair = Counter(w for ws in words for w in ws), Counter(p for ws in words for p in zip(["<s>", *ws], ws))
+    seen = lambda n: n if n < 2 else 2 ** (n.bit_length() - 1) * math.sqrt(2)
+    whole, weight = 9999.0, ngram_model.PAIR_WEIGHT
+    want = [sum(math.log10(weight * min(seen(pair[a, b]) / seen(single["</s>" if a == "<s>" else a]), 1)
+                           + (1 - weight) * (seen(single[b]) + 0.5) / whole) for a, b in zip(["<s>", *ws], ws)) for ws in words]
+
+    hashes, ends = ngram_model.Tokens()(everything)
+    keys, counts = np.unique(np.concatenate((hashes, ngram_model.pair_keys(ngram_model.predecessors(hashes, ends), hashes))), return_counts=True)
+    own = ngram_model.segment_of(keys, 40)
+    monkeypatch.setattr(ngram_model, "BLOCK_BYTES", 1)
+    filled = [(s, ngram_model.fill_segment(keys[own == s], counts[own == s])) for s in sorted(set(own.tolist()), reverse=True)]
+    reads = Counter()
+
+    def blocks():
+        for block in ngram_model.filter_blocks(filled):
+            reads.update(block[0].tolist())
+            yield block
+
+    for tokens, passes in ((1 << 30, 1), (len(hashes) // 3, 3)):
+        monkeypatch.setattr(ngram_model, "TOKENS_IN_PASS", tokens)
+        reads.clear()
+        got = pd.concat(ngram_model.score_texts(iter(batches), hashes[:0], np.zeros(0), blocks, 40, whole))
+        assert got["n_tokens"].tolist() == list(map(len, words))
+        assert np.mean(np.isclose(got["score"], want)) > 0.8  # a filter can take a key for a more frequent one
+        assert got["score"].sum() == pytest.approx(sum(want), rel=0.01)
+        assert len(reads) == len(filled) and set(reads.values()) <= {passes, passes + 1}
+
+
 def test_pairs_seen_once_count_however_the_filter_is_split(spark, monkeypatch):
     words = [f"w{n}" for n in range(2000)]
     docs = spark.createDataFrame([(0, " ".join(words)), (1, " ".join(words[::-1]))], "doc_id long, text string")
