@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from searchlight.operators import incremental as inc
 from searchlight.operators.clustering import dbscan
 from searchlight.operators.graph import connected_components, k_nearest
 from searchlight.operators.spatial import area_index, point_areas
-from searchlight.session import cut_lineage
+from searchlight.session import cut_lineage, fresh_dir
 from searchlight.sources import landed
 
 
@@ -116,8 +116,12 @@ def arrest_outcome_classifier(stg_with_month: DataFrame, train_until: str = "202
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL_FEATURES], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.05, elasticNetParam=0.0,
                             maxIter=50)
-    model = Pipeline(stages=[*idx, ohe, vec, lr]).fit(train)
-    scored = model.transform(test)
+    *encoders, fitted = Pipeline(stages=[*idx, ohe, vec, lr]).fit(train).stages
+    # A fitted regression carries its training summary and with it the session, which can't be sent to tasks
+    # once any write in it has been observed. A stored one is the same model without the summary.
+    stored = fresh_dir(stg_with_month.sparkSession, "arrest-model")
+    fitted.save(stored)
+    scored = PipelineModel([*encoders, LogisticRegressionModel.load(stored)]).transform(test)
     auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
                                         metricName="areaUnderROC").evaluate(scored)
     n_train = train.count()

@@ -3,10 +3,12 @@
 import math
 import os
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from searchlight.jobs import models, reports
 from searchlight.jobs.star import StarInputs
+from searchlight.plans import models as model_plans
 
 
 def test_distinct_street_estimates_within_five_percent(spark, sf_mid):
@@ -45,6 +47,19 @@ def test_arrest_classifier_beats_chance_on_held_out_months(spark, sf_mid):
     assert r.auc >= 0.58
 
 
+def test_arrest_classifier_runs_after_an_observed_write(spark):
+    written = Observation()
+    spark.range(3).observe(written, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+    assert written.get == {"rows": 3}
+    # Made-up stops: searches for drugs end in arrest, searches for tools don't.
+    stops = spark.range(80).select(
+        F.when(F.col("id") < 60, "2025-06").otherwise("2026-02").alias("month"), F.lit(True).alias("involved_person"),
+        F.when(F.col("id") % 2 == 0, "Arrest").otherwise("Caution").alias("outcome"),
+        F.when(F.col("id") % 2 == 0, "drugs").otherwise("tools").alias("search_object"),
+        F.lit("18-24").alias("age_range"), F.lit("2025-06-01 10:00:00").cast("timestamp_ntz").alias("search_date"))
+    assert model_plans.arrest_outcome_classifier(stops).collect() == [(60, 20, 0.5, 1.0)]
+
+
 def test_forecast_error_on_landed_months(spark, data_root):
     f = models.monthly_stop_forecast(spark, os.path.join(data_root, "sf0.1"))
     assert f.where("forecast < 0").count() == 0
