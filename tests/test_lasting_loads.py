@@ -83,6 +83,15 @@ def test_labels_meet_by_simple_case_folding(spark):
     assert found == {"ſtop", "STOP ", "µ", "μ"}
 
 
+def test_labels_are_folded_once_each_not_per_stop(spark):
+    rows = spark.createDataFrame([("Arrest",), ("arrest ",), ("Caution",), (None,)], "outcome string")
+    report = reports.label_variants(rows, ["outcome"])
+    assert sorted(map(tuple, report.collect())) == [("outcome", "arrest", "Arrest", 1), ("outcome", "arrest", "arrest ", 1)]
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Aggregate [column_name"):].split("\n", 1)[1]
+    assert "Generate explode" in below and "regexp_replace" not in below
+
+
 def test_one_area_a_thousand_cells_wide(spark):
     square = lambda x, y, side: [[{"x": a, "y": b} for a, b in
                                   ((x, y), (x + side, y), (x + side, y + side), (x, y + side), (x, y))]]
