@@ -44,7 +44,7 @@ BITS_PER_ENTRY = 12
 HASHES = 4
 TOKENS_AT_ONCE = 3_000_000
 TOKENS_IN_PASS = 6_000_000  # tokens scored in one pass over the filter
-PROBES_AT_ONCE = 1_000_000
+PROBES_AT_ONCE = 250_000
 ODD = 0x9E3779B97F4A7C15
 
 
@@ -84,6 +84,12 @@ def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
 
 
+def smallest_keys(segments: int) -> np.ndarray:
+    """The smallest key that each segment can hold."""
+    first = (np.arange(segments, dtype=np.uint64) << np.uint64(32)) + np.uint64(segments - 1)
+    return first // np.uint64(segments) << np.uint64(32)
+
+
 def count_ngrams(texts: DataFrame, segments: int) -> DataFrame:
     """``(segment, pair, keys, counts)``: words (``pair`` false) and neighbouring words (true) with their counts.
 
@@ -188,15 +194,15 @@ def one_by_one(blocks: list[Broadcast]) -> Iterator[tuple[np.ndarray, ...]]:
 def read_counts(blocks: Iterator[tuple[np.ndarray, ...]], keys: np.ndarray, segments: int) -> np.ndarray:
     """Estimated counts: in the segment of each key, probe one level after the other until a bit is missing."""
     order = np.argsort(keys)
-    asked = keys[order]
-    edges = np.searchsorted(segment_of(asked, segments), np.arange(segments + 1))
+    keys = keys[order]  # frees the unsorted keys, unless the caller needs them
+    edges = np.append(np.searchsorted(keys, smallest_keys(segments)), len(keys))
     level = np.zeros(len(keys), np.uint8)
     for numbers, starts, bits, packed in blocks:
         first, n = edges[numbers], edges[numbers + 1] - edges[numbers]
         for part in np.array_split(np.arange(len(numbers)), n.sum() // PROBES_AT_ONCE + 1):
             own, tried = np.repeat(part, n[part]), 0
             alive = np.arange(len(own)) + np.repeat(first[part] - np.cumsum(n[part]) + n[part], n[part])
-            key, start, size = asked[alive], starts[own], bits[own]
+            key, start, size = keys[alive], starts[own], bits[own]
             while len(alive):
                 level[alive] = tried
                 tried += 1
@@ -205,22 +211,21 @@ def read_counts(blocks: Iterator[tuple[np.ndarray, ...]], keys: np.ndarray, segm
                     hit = (packed[place >> np.uint64(3)] >> (~place & np.uint64(7)).astype(np.uint8)) & np.uint8(1) > 0
                     alive, key, start, size = alive[hit], key[hit], start[hit], size[hit]
     estimates = np.concatenate(([0.0, 1.0], np.exp2(np.arange(1, 255)) * math.sqrt(2)))
-    counts = np.empty(len(keys))
-    counts[order] = estimates[level]
-    return counts
+    unsorted = np.empty_like(level)
+    unsorted[order] = level
+    return estimates[unsorted]
 
 
 def score_block(hashes: np.ndarray, ends: np.ndarray, known: np.ndarray, logs: np.ndarray,
-                blocks: Iterator[tuple[np.ndarray, ...]], segments: int, whole: float) -> pd.DataFrame:
-    """Scores of some texts. ``rest`` holds the tokens whose exact counts are not at hand."""
+                single: np.ndarray, pair: np.ndarray, whole: float) -> pd.DataFrame:
+    """Scores of some texts, from the estimated counts of each token and of its pair with the one before.
+
+    ``rest`` holds the tokens whose exact counts are not at hand.
+    """
     starts = np.concatenate(([0], ends[:-1]))
     place = np.searchsorted(known, hashes)
     found = np.append(known, START)[place] == hashes
     base = np.where(found, np.append(logs, 0.0)[place], 0.0)
-    distinct, back = np.unique(hashes, return_inverse=True)
-    pairs = pair_keys(predecessors(hashes, ends), hashes)
-    counts = read_counts(blocks, np.concatenate((distinct, pairs)), segments)
-    single, pair = counts[:len(distinct)][back], counts[len(distinct):]
     context = np.roll(single, 1)
     context[starts] = single[ends[0] - 1]  # texts begin as often as they end
     share = np.minimum(pair / np.maximum(context, 1.0), 1.0)
@@ -233,25 +238,33 @@ def score_block(hashes: np.ndarray, ends: np.ndarray, known: np.ndarray, logs: n
 
 def score_texts(batches: Iterator[pd.Series], known: np.ndarray, logs: np.ndarray,
                 blocks: Callable[[], Iterator[tuple[np.ndarray, ...]]], segments: int, whole: float) -> Iterator[pd.DataFrame]:
-    """Scores of all texts in their order. ``blocks`` is called once for about every ``TOKENS_IN_PASS`` tokens."""
+    """Scores of all texts in their order. ``blocks`` is called once for about every ``TOKENS_IN_PASS`` tokens.
+
+    Only the keys of a whole pass are held together; everything else is made for one block of texts at a time.
+    """
     split = Tokens()
     held: list[tuple[np.ndarray, np.ndarray]] = []
     size = 0
 
-    def scored() -> pd.DataFrame:
-        before = np.cumsum([0] + [len(hashes) for hashes, _ in held])
-        return score_block(np.concatenate([hashes for hashes, _ in held]),
-                           np.concatenate([ends + n for (_, ends), n in zip(held, before)]), known, logs, blocks(), segments, whole)
+    def scored() -> Iterator[pd.DataFrame]:
+        distinct = np.unique(np.concatenate([np.unique(hashes) for hashes, _ in held]))
+        counts = read_counts(blocks(), np.concatenate(
+            [distinct, *(pair_keys(predecessors(hashes, ends), hashes) for hashes, ends in held)]), segments)
+        at = len(distinct)
+        for hashes, ends in held:
+            single = counts[np.searchsorted(distinct, hashes)]
+            yield score_block(hashes, ends, known, logs, single, counts[at:at + len(hashes)], whole)
+            at += len(hashes)
 
     for texts in batches:
         for block in text_blocks(texts):
             held.append(split(block))
             size += len(held[-1][0])
             if size >= TOKENS_IN_PASS:
-                yield scored()
+                yield from scored()
                 held, size = [], 0
     if held:
-        yield scored()
+        yield from scored()
 
 
 def score_documents(docs: DataFrame, training: Column) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -195,6 +196,19 @@ def test_each_block_of_the_filter_is_read_once_for_many_texts(monkeypatch):
         assert len(reads) == len(filled) and set(reads.values()) <= {passes, passes + 1}
 
 
+def test_scoring_many_texts_needs_little_memory_for_each_token():
+    batches = [pd.Series([" ".join(map(str, range(n, n + 1000))) for n in range(at, at + 100)]) for at in range(0, 1500, 100)]
+    tracemalloc.start()
+    try:
+        tokens = sum(part["n_tokens"].sum() for part in ngram_model.score_texts(
+            iter(batches), np.zeros(0, np.uint64), np.zeros(0), lambda: iter(()), 40, 9999.0))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert tokens == 1_501_500
+    assert peak / tokens < 60  # bytes
+
+
 def test_pairs_seen_once_count_however_the_filter_is_split(spark, monkeypatch):
     words = [f"w{n}" for n in range(2000)]
     docs = spark.createDataFrame([(0, " ".join(words)), (1, " ".join(words[::-1]))], "doc_id long, text string")
